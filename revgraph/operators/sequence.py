@@ -51,3 +51,33 @@ def time_bucket(ts: Column, rev_id: Column) -> Column:
     """Bucket key monotone in ``(ts nulls last, rev_id)``."""
     return F.when(ts.isNotNull(), F.floor(F.unix_micros(ts) / F.lit(_DAY_MICROS))).otherwise(
         F.lit(_NULL_TIME_BASE) + F.shiftright(rev_id, 20))
+
+
+def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "pos",
+                      partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the 0-based position of each row in the total ``order``.
+
+    A range repartition sorts the rows across many tasks (boundaries come
+    from a sample, so a heavy key range is split).  Each row then gets its
+    index inside its sorted partition; the result is checkpointed so both
+    passes below see the same partitions.  Per-partition counts are one row
+    per partition, a table whose size is bounded by the partition count,
+    summed in one small task and broadcast back as offsets.
+    ``order`` must be a total order (unique keys), or positions among equal
+    keys are arbitrary.
+    """
+    from revgraph.session import cut_lineage
+
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    tagged = cut_lineage(ranged.withColumn("_part", F.spark_partition_id())
+                               .withColumn("_mid", F.monotonically_increasing_id()))
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"),
+                                         F.min("_mid").alias("_first"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", "_first",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (tagged.join(F.broadcast(offsets), "_part")
+                  .withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first"))
+                              .cast("bigint"))
+                  .drop("_part", "_mid", "_first", "_offset"))

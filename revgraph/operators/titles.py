@@ -14,7 +14,8 @@ from revgraph.functions.titles import (
 USER_PREFIX = "User:"
 
 
-def prepare_titles(lines: DataFrame, default_kind: str = "article") -> DataFrame:
+def prepare_titles(lines: DataFrame, default_kind: str = "article",
+                   keep: Iterable[str] = ()) -> DataFrame:
     """Clean raw list lines into ``(list_name, title, kind, excluded)`` rows.
 
     Per line: strip white space; a leading ``-`` marks an exclusion and is
@@ -22,7 +23,8 @@ def prepare_titles(lines: DataFrame, default_kind: str = "article") -> DataFrame
     kind ``category`` and is written ``Category:``; a ``user:`` prefix gives
     kind ``user`` and is removed; otherwise the list's default kind applies and
     category titles get their ``Category:`` prefix.  Blank titles are dropped
-    and repeated titles collapse.
+    and repeated titles collapse.  ``keep`` names extra columns carried along
+    (and part of the distinct row).
     """
     kinds = F.create_map(*[F.lit(x) for pair in LIST_DEFAULT_KIND.items() for x in pair])
     text = strip_space(F.col("value"))
@@ -39,7 +41,7 @@ def prepare_titles(lines: DataFrame, default_kind: str = "article") -> DataFrame
     title = F.when(kind == "category", F.concat(F.lit(CATEGORY_PREFIX), body)).otherwise(body)
     excluded = marked | F.col("list_name").isin(*EXCLUSION_LISTS)
     return (lines.select("list_name", body.alias("_body"), title.alias("title"),
-                         kind.alias("kind"), excluded.alias("excluded"))
+                         kind.alias("kind"), excluded.alias("excluded"), *keep)
                  .where(F.length(strip_space(F.col("_body"))) > 0)
                  .drop("_body")
                  .distinct())
