@@ -22,7 +22,8 @@ def target_pages(targets: DataFrame) -> DataFrame:
 
 def stored_revisions(store: DataFrame, pages: DataFrame) -> DataFrame:
     """Store rows of the given pages, unchanged (pairs stored twice stay twice)."""
-    return store.join(pages.select("page_id").distinct(), "page_id", "left_semi")
+    return store.join(pages.select("page_id").distinct(), "page_id", "left_semi").select(
+        *store.columns)
 
 
 def stored_keys(store: DataFrame, pages: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def sync_status(pages: DataFrame, source_keys: DataFrame, store_keys: DataFrame)
 def missing_rows(source_rows: DataFrame, store: DataFrame) -> DataFrame:
     """Source rows (already one per key) whose key the store does not hold."""
     held = store.select(*STORE_KEY).distinct()
-    return source_rows.join(held, list(STORE_KEY), "left_anti")
+    return source_rows.join(held, list(STORE_KEY), "left_anti").select(*source_rows.columns)
 
 
 def pages_without_revisions(pages: DataFrame, landed: DataFrame) -> DataFrame:
