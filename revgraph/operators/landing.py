@@ -20,9 +20,13 @@ LANDING_COLUMNS = ("page_id", "page_title", "rev_id", "parent_id", "iso_ts", "us
 _FLAG_SOURCE = {"is_anon": "anon", "is_hidden": "userhidden"}
 
 
-def revision_landing(raw: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+def revision_landing(raw: DataFrame, columns: Iterable[str] | None = None,
+                     key: tuple[str, ...] = ("rev_id",)) -> DataFrame:
     """One row per ``rev_id``: its earliest landed copy, presence flags as booleans.
 
+    ``key`` may widen the grain, for example to ``(page_id, rev_id)`` where a
+    revision id landed under two pages must be kept under each.
+
     Copies tied on ``landed_at`` resolve to the greatest row compared column by
     column in table order, nulls lowest.  The choice is one aggregation keyed
     by ``rev_id`` (partial aggregation collapses exact repeats map-side).
@@ -37,7 +41,7 @@ def revision_landing(raw: DataFrame, columns: Iterable[str] | None = None) -> Da
     if unknown:
         raise ValueError(f"not landing columns: {sorted(unknown)}")
     # landed_at leads the ordering, so tied copies share it: it never widens the prefix.
-    sources = ({_FLAG_SOURCE.get(c, c) for c in wanted} | {"rev_id"}) - {"landed_at"}
+    sources = ({_FLAG_SOURCE.get(c, c) for c in wanted} | set(key)) - {"landed_at"}
     last = max(RAW_REVISION_COLUMNS.index(c) for c in sources)
     prefix = [c for c in RAW_REVISION_COLUMNS[: last + 1] if c != "landed_at"]
     order = F.struct(
@@ -45,13 +49,13 @@ def revision_landing(raw: DataFrame, columns: Iterable[str] | None = None) -> Da
         *[F.col(c) for c in prefix],
         F.col("landed_at"),
     )
-    best = raw.groupBy("rev_id").agg(F.max(order).alias("_best"))
+    best = raw.groupBy(*key).agg(F.max(order).alias("_best"))
     out = []
     for c in wanted:
         if c in _FLAG_SOURCE:
             out.append(F.col(f"_best.{_FLAG_SOURCE[c]}").isNotNull().alias(c))
-        elif c == "rev_id":
-            out.append(F.col("rev_id"))
+        elif c in key:
+            out.append(F.col(c))
         else:
             out.append(F.col(f"_best.{c}").alias(c))
     return best.select(*out)

@@ -90,7 +90,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternating large-star and small-star rounds (Kiveris et al., 2014) shrink
     every component to a star around its minimum in a logarithmic number of
     rounds; each round is a few aggregations and joins, checkpointed, and the
-    loop stops when a round leaves the edge set unchanged.
+    loop stops when a round leaves the edge set unchanged.  An edge with an
+    unknown (null) endpoint connects nothing; the null vertex stands alone.
     """
     current = cut_lineage(edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
                           .where(F.col("u") != F.col("v")).distinct())
@@ -107,8 +108,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labelled = (vertices.join(lowest, vertices["vertex"] == lowest["u"], "left")
                         .select("vertex", F.least(F.col("vertex"), F.coalesce("m", "vertex"))
                                 .alias("component")))
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labelled.join(sizes, "component").select("vertex", "component", "size")
+    sizes = labelled.groupBy(F.col("component").alias("_c")).agg(
+        F.count(F.lit(1)).alias("size"))
+    joined = labelled.join(sizes, F.col("component").eqNullSafe(F.col("_c")))
+    return joined.select("vertex", "component", "size")
 
 
 def editor_page_tenure(revisions: DataFrame) -> DataFrame:

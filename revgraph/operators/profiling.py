@@ -16,9 +16,12 @@ QUANTILE_ACCURACY = 10_000
 
 
 def editor_identity():
-    """One editor: kind plus id, other_anon editors told apart by name."""
-    return F.concat_ws(":", F.col("editor_kind"),
-                       editor_key(F.col("editor_kind"), F.col("user_id"), F.col("user_name")))
+    """One editor: kind plus id, other_anon editors told apart by name.
+
+    A struct, so an editor whose id is unknown still counts as one editor.
+    """
+    return F.struct(F.col("editor_kind"),
+                    editor_key(F.col("editor_kind"), F.col("user_id"), F.col("user_name")))
 
 
 def page_history_stats(revisions: DataFrame) -> DataFrame:
@@ -68,7 +71,7 @@ def approx_size_quantiles(revisions: DataFrame) -> DataFrame:
 def page_editor_sketches(revisions: DataFrame) -> DataFrame:
     """``(page_id, sketch)``: an HLL sketch of the distinct editors of each page."""
     return revisions.groupBy("page_id").agg(
-        F.hll_sketch_agg(editor_identity(), SKETCH_LG_K).alias("sketch"))
+        F.hll_sketch_agg(F.to_json(editor_identity()), SKETCH_LG_K).alias("sketch"))
 
 
 def approx_distinct_editors(closure: DataFrame, page_members: DataFrame,

@@ -30,7 +30,8 @@ def revision_diff_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["page_id", "page_title", "rev_id", "parent_id", "iso_ts", "user_name", "raw_user_id",
             "comment", "content", "diff"]
     targets = inp.tables.sync_targets.select("page_id").distinct()
-    revs = inp.landing(cols).join(targets, "page_id", "left_semi")
+    raw = inp.tables.raw_revisions.join(targets, "page_id", "left_semi")
+    revs = land.revision_landing(raw, cols, key=("page_id", "rev_id"))
     return (targets.join(revs, "page_id", "left")
                    .select("page_id", F.col("rev_id").isNotNull().alias("has_revisions"),
                            *cols[1:]))

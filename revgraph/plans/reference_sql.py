@@ -138,10 +138,14 @@ def _with(*ctes: str) -> str:
 
 REVISION_LANDING_SQL = _with(LANDING_CTE) + "SELECT * FROM landing"
 
+_CONTRIB_COLS = ("page_id", "user_id", "page_title", "user_name", "iso_ts", "size", "ns",
+                 "comment", "anon", "userhidden")
 CONTRIBUTION_LANDING_SQL = (
-    "SELECT DISTINCT page_id, page_title, rev_id, iso_ts, user_name, user_id AS raw_user_id,"
+    "SELECT page_id, page_title, rev_id, iso_ts, user_name, user_id AS raw_user_id,"
     " anon IS NOT NULL AS is_anon, userhidden IS NOT NULL AS is_hidden, size, ns, comment"
-    " FROM contributions")
+    " FROM (SELECT *, row_number() OVER (PARTITION BY rev_id ORDER BY "
+    + ", ".join(f"{c} DESC NULLS LAST" for c in _CONTRIB_COLS) + ") AS _rn FROM contributions)"
+    " WHERE _rn = 1")
 
 REVISION_NORMALIZE_SQL = (
     _with(LANDING_CTE) + f"SELECT rev_id, page_id, iso_ts, {_ts()} AS ts,"
@@ -199,8 +203,12 @@ CONTRIBUTION_CONSISTENCY_SQL = (
     + "], lambda x: x IS NOT NULL) AS diff_fields FROM landing l JOIN c ON l.rev_id = c.rev_id)"
     " WHERE len(diff_fields) > 0")
 
+# Earliest copy per (page_id, rev_id) among the revisions of sync-target pages.
+TARGET_LANDING_CTE = LANDING_CTE.replace("PARTITION BY rev_id", "PARTITION BY page_id, rev_id").replace(
+    "FROM raw_revisions)", "FROM raw_revisions WHERE page_id IN (SELECT page_id FROM sync_targets))")
+
 REVISION_DIFF_LANDING_SQL = (
-    _with(LANDING_CTE, "t AS (SELECT DISTINCT page_id FROM sync_targets)")
+    _with(TARGET_LANDING_CTE, "t AS (SELECT DISTINCT page_id FROM sync_targets)")
     + "SELECT t.page_id, l.rev_id IS NOT NULL AS has_revisions, l.page_title, l.rev_id,"
     " l.parent_id, l.iso_ts, l.user_name, l.raw_user_id, l.comment, l.content, l.diff FROM t"
     " LEFT JOIN landing l ON l.page_id = t.page_id")
@@ -369,7 +377,7 @@ EDITOR_CONTRIBUTION_EXPORT_SQL = (
 
 # The resolved name replaces user_name; the raw name is kept for matching.
 EDITOR_CONTRIBUTION_EXPORT_SQL = EDITOR_CONTRIBUTION_EXPORT_SQL.replace(
-    "cl AS (SELECT DISTINCT page_id,", "cl AS (SELECT DISTINCT user_name AS user_name_raw, page_id,")
+    "cl AS (SELECT page_id,", "cl AS (SELECT user_name AS user_name_raw, page_id,")
 
 MOST_EDITED_ARTICLES_SQL = (
     "WITH h AS (" + REVISION_HISTORY_SQL + "), p AS (SELECT seed, page_id, arg_max(page_title,"
@@ -449,8 +457,9 @@ EDITOR_COEDIT_EDGES_SQL = (
 
 NETWORK_COMPONENTS_SQL = (
     _with(LANDING_CTE, _cleaned_cte(), f"pe AS ({_PE})",
-          "e AS (SELECT page AS a, editor AS b FROM pe UNION SELECT editor, page FROM pe)",
-          "v AS (SELECT DISTINCT a AS vertex FROM e)",
+          "e AS (SELECT page AS a, editor AS b FROM pe WHERE editor IS NOT NULL UNION SELECT"
+          " editor, page FROM pe WHERE editor IS NOT NULL)",
+          "v AS (SELECT page AS vertex FROM pe UNION SELECT editor FROM pe)",
           "lab(vertex, label) AS (SELECT vertex, vertex FROM v UNION SELECT e.b, l.label FROM lab"
           " l JOIN e ON e.a = l.vertex)",
           "c AS (SELECT vertex, min(label) AS component FROM lab GROUP BY vertex)")
@@ -537,9 +546,8 @@ SYNC_STATUS_SQL = (
     " sync_targets) t)")
 
 DIFF_STORE_SYNC_SQL = (
-    _with(LANDING_CTE) + f"SELECT {_STORE_PROJECTION} FROM landing WHERE page_id IN (SELECT"
-    " page_id FROM sync_targets) AND (page_id, rev_id) NOT IN (SELECT (page_id, rev_id) FROM"
-    " revision_store)")
+    _with(TARGET_LANDING_CTE) + f"SELECT {_STORE_PROJECTION} FROM landing l WHERE NOT EXISTS"
+    " (SELECT 1 FROM revision_store s WHERE s.page_id = l.page_id AND s.rev_id = l.rev_id)")
 
 DIFF_STORE_STREAM_SYNC_SQL = DIFF_STORE_SYNC_SQL
 
@@ -553,7 +561,7 @@ STREAMING_REVISION_CLEAN_SQL = (
 PAGE_HISTORY_STATS_SQL = (
     _with(LANDING_CTE, _cleaned_cte())
     + "SELECT page_id, arg_max(page_title, rev_id) AS page_title, count(*) AS n_revisions,"
-    " count(DISTINCT editor_kind || ':' || " + _editor_key() + ") AS n_editors,"
+    " count(DISTINCT (editor_kind, " + _editor_key() + ")) AS n_editors,"
     " count(*) FILTER (WHERE editor_kind IN ('ipv4', 'masked_ip', 'other_anon', 'conversion'))"
     " AS n_anon, count(*) FILTER (WHERE editor_kind = 'hidden') AS n_hidden, min(ts) AS"
     " first_ts, max(ts) AS last_ts, min(size) AS min_size, max(size) AS max_size FROM cleaned"

@@ -22,13 +22,14 @@ def _targets(inp: Inputs) -> DataFrame:
 
 
 def source_rows(inp: Inputs, pages: DataFrame) -> DataFrame:
-    """Landed revisions of the given pages, one per key, as store rows.
+    """Landed revisions of the given pages, one per ``(page_id, rev_id)``, as store rows.
 
-    The page filter runs on the raw records, before the per-revision
-    choice of the earliest copy, so only target pages are shuffled.
+    The page filter runs on the raw records, before the choice of the
+    earliest copy of each key, so only target pages are shuffled.
     """
     raw = inp.tables.raw_revisions.join(pages, "page_id", "left_semi")
-    return land.to_store_rows(land.revision_landing(raw, STORE_SOURCE_COLUMNS))
+    return land.to_store_rows(land.revision_landing(raw, STORE_SOURCE_COLUMNS,
+                                                    key=("page_id", "rev_id")))
 
 
 def _source_keys(inp: Inputs, pages: DataFrame) -> DataFrame:

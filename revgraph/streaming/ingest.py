@@ -1,8 +1,8 @@
 """Structured Streaming ingest of landed revisions: a clean table and the store sync.
 
-Both jobs read landed rows with a fixed schema, transform them with
-stateless column expressions, and keep each revision once with a key-only
-deduplication state.  There is deliberately no watermark: history arrives
+Both jobs read landed rows with a fixed schema, keep each revision once with
+a one-flag-per-key state (the first landed copy wins), and transform the
+kept rows with stateless column expressions.  There is deliberately no watermark: history arrives
 years late, and a lateness cut-off would drop back-filled revisions.  Keys
 already stored before the stream starts are removed by a join with the
 store's key set, so the state only ever holds keys this stream itself has
@@ -15,9 +15,13 @@ For very large key sets configure the RocksDB state store provider
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from revgraph.operators import landing as land
 from revgraph.schemas import RAW_REVISIONS
@@ -42,6 +46,42 @@ def landed_revision_stream(spark: SparkSession, path: str, max_files_per_trigger
     return reader.parquet(path)
 
 
+def _copy_rank(row: pd.Series, columns: Sequence[str]) -> tuple:
+    """Sort key of one landed copy: earliest arrival first, then the greatest row.
+
+    Columns compare in table order with nulls lowest, the rule the batch
+    landing table uses for copies that arrived at the same time.
+    """
+    ranked = [-pd.Timestamp(row["landed_at"]).value]
+    for c in columns:
+        v = row[c]
+        ranked.append((0,) if v is None or (not isinstance(v, str) and pd.isna(v)) else (1, v))
+    return tuple(ranked)
+
+
+def first_landed_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's first landed copy, emitted once across all micro-batches.
+
+    The state per key is a single flag: once a copy has been emitted, later
+    replays of the key produce nothing.  Landed rows stream in arrival
+    order, so the earliest copy is in the key's first micro-batch; among the
+    copies there the earliest arrival wins, ties going to the greatest row.
+    """
+    columns = [c for c in stream.columns if c not in ("landed_at", *key)]
+    schema = stream.schema
+
+    def pick(key_values, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True)
+        if state.exists:
+            return
+        best = max(range(len(rows)), key=lambda i: _copy_rank(rows.iloc[i], columns))
+        state.update((True,))
+        yield rows.iloc[[best]][schema.fieldNames()]
+
+    return stream.groupBy(*key).applyInPandasWithState(
+        pick, schema, "emitted boolean", "append", GroupStateTimeout.NoTimeout)
+
+
 def _typed(stream: DataFrame) -> DataFrame:
     """Presence flags read as booleans, as in the batch landing table."""
     return (stream.withColumn("is_anon", F.col("anon").isNotNull())
@@ -53,14 +93,10 @@ CLEAN_COLUMNS = ("rev_id", "page_id", "page_title", "parent_id", "ts", "epoch",
 
 
 def clean_revision_stream(stream: DataFrame, salt: str = "") -> DataFrame:
-    """Each landed revision once, normalised and with resolved editors.
-
-    Replays carry the same values as the first copy (only their arrival
-    differs), so keeping the first copy seen per ``rev_id`` gives the row of
-    its first landing.
-    """
-    cleaned = land.resolve_editors(land.normalize_revisions(_typed(stream)), salt)
-    return cleaned.select(*CLEAN_COLUMNS).dropDuplicates(["rev_id"])
+    """Each landed revision once, from its first landed copy, normalised and resolved."""
+    first = first_landed_copies(stream, ["rev_id"])
+    cleaned = land.resolve_editors(land.normalize_revisions(_typed(first)), salt)
+    return cleaned.select(*CLEAN_COLUMNS)
 
 
 def store_sync_stream(stream: DataFrame, targets: DataFrame, store: DataFrame) -> DataFrame:
@@ -68,13 +104,15 @@ def store_sync_stream(stream: DataFrame, targets: DataFrame, store: DataFrame) -
 
     ``targets`` and ``store`` are static tables; the stream is joined with
     the target pages and with the store's distinct keys (stateless
-    stream-static joins), then deduplicated by key.
+    stream-static joins), then each ``(page_id, rev_id)`` keeps its first
+    landed copy.
     """
     pages = targets.select("page_id").distinct()
     held = store.select("page_id", "rev_id").distinct().withColumn("_held", F.lit(True))
-    rows = land.to_store_rows(_typed(stream).join(pages, "page_id", "left_semi"))
-    fresh = rows.join(held, ["page_id", "rev_id"], "left").where(F.col("_held").isNull())
-    return fresh.drop("_held").dropDuplicates(["page_id", "rev_id"])
+    wanted = stream.join(pages, "page_id", "left_semi")
+    fresh = (wanted.join(held, ["page_id", "rev_id"], "left").where(F.col("_held").isNull())
+                   .drop("_held"))
+    return land.to_store_rows(_typed(first_landed_copies(fresh, ["page_id", "rev_id"])))
 
 
 def run_to_parquet(df: DataFrame, path: str, checkpoint: str, available_now: bool = True,
