@@ -1,8 +1,9 @@
 """Structured Streaming ingest of landed revisions: a clean table and the store sync.
 
-Both jobs read landed rows with a fixed schema, keep each revision once with
-a one-flag-per-key state (the first landed copy wins), and transform the
-kept rows with stateless column expressions.  There is deliberately no watermark: history arrives
+Both jobs read landed rows with a fixed schema, keep each revision once (its
+first landed copy, chosen inside each micro-batch; a key-only state drops
+keys seen in earlier batches), and transform the kept rows with stateless
+column expressions.  There is deliberately no watermark: history arrives
 years late, and a lateness cut-off would drop back-filled revisions.  Keys
 already stored before the stream starts are removed by a join with the
 store's key set, so the state only ever holds keys this stream itself has
@@ -21,7 +22,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from revgraph.operators import landing as land
 from revgraph.schemas import RAW_REVISIONS
@@ -46,40 +46,39 @@ def landed_revision_stream(spark: SparkSession, path: str, max_files_per_trigger
     return reader.parquet(path)
 
 
-def _copy_rank(row: pd.Series, columns: Sequence[str]) -> tuple:
-    """Sort key of one landed copy: earliest arrival first, then the greatest row.
+def best_copies(frame: pd.DataFrame, key: Sequence[str], columns: Sequence[str]) -> pd.DataFrame:
+    """Of each key's copies in ``frame``, the earliest landed, ties to the greatest row.
 
     Columns compare in table order with nulls lowest, the rule the batch
     landing table uses for copies that arrived at the same time.
     """
-    ranked = [-pd.Timestamp(row["landed_at"]).value]
-    for c in columns:
-        v = row[c]
-        ranked.append((0,) if v is None or (not isinstance(v, str) and pd.isna(v)) else (1, v))
-    return tuple(ranked)
+    if frame.empty:
+        return frame
+    order = [*key, "landed_at", *columns]
+    ascending = [True] * (len(key) + 1) + [False] * len(columns)
+    ranked = frame.sort_values(order, ascending=ascending, na_position="last", kind="stable")
+    return ranked.drop_duplicates(subset=list(key), keep="first")
 
 
 def first_landed_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's first landed copy, emitted once across all micro-batches.
 
-    The state per key is a single flag: once a copy has been emitted, later
-    replays of the key produce nothing.  Landed rows stream in arrival
-    order, so the earliest copy is in the key's first micro-batch; among the
-    copies there the earliest arrival wins, ties going to the greatest row.
+    Within a micro-batch the rows are clustered by key and every task keeps
+    the best copy of each of its keys with one vectorised pandas sort
+    (Arrow batches, no per-key Python call).  Across micro-batches a
+    key-only deduplication state drops keys already emitted.  Landed rows
+    stream in arrival order, so a key's earliest copy is in its first batch.
     """
     columns = [c for c in stream.columns if c not in ("landed_at", *key)]
     schema = stream.schema
 
-    def pick(key_values, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            return
-        best = max(range(len(rows)), key=lambda i: _copy_rank(rows.iloc[i], columns))
-        state.update((True,))
-        yield rows.iloc[[best]][schema.fieldNames()]
+    def per_task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = list(frames)
+        if parts:
+            yield best_copies(pd.concat(parts, ignore_index=True), key, columns)
 
-    return stream.groupBy(*key).applyInPandasWithState(
-        pick, schema, "emitted boolean", "append", GroupStateTimeout.NoTimeout)
+    clustered = stream.repartition(*key)
+    return clustered.mapInPandas(per_task, schema).dropDuplicates(list(key))
 
 
 def _typed(stream: DataFrame) -> DataFrame:
