@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from revgraph.functions.titles import normalize_title
-from revgraph.session import cut_lineage
+from revgraph.session import StepTables, cut_lineage
 
 PATH_COUNT = DecimalType(38, 0)
+# The subcategory edge table is broadcast to every level's join when it has at
+# most this many rows (two titles each); larger graphs use a shuffle join on
+# the parent, for which the edges are already partitioned.
+MAX_BROADCAST_EDGES = 200_000
 
 
 def category_members(links: DataFrame) -> DataFrame:
@@ -75,10 +79,13 @@ def walk_edges(members: DataFrame, exclusions: DataFrame | None) -> DataFrame:
     """Subcategory edges of the filtered graph, materialised once per traversal.
 
     Hash-partitioned by ``parent`` before the checkpoint, so each level's join
-    only moves the (small) frontier; the checkpoint keeps the partitioning.
+    only moves the (small) frontier.  When the counted edge table is small
+    enough it is marked for broadcast instead.
     """
-    edges = subcat_edges(exclusion_filter(members, exclusions))
-    return cut_lineage(edges.repartition("parent"))
+    edges = cut_lineage(subcat_edges(exclusion_filter(members, exclusions)).repartition("parent"))
+    if edges.count() <= MAX_BROADCAST_EDGES:
+        return F.broadcast(edges)
+    return edges
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -100,7 +107,8 @@ def category_closure(members: DataFrame, seeds: DataFrame, depth: int,
     if depth < 0:
         return level0.where(F.lit(False))
     edges = walk_edges(members, exclusions)
-    frontier = cut_lineage(level0)
+    steps = StepTables()
+    frontier, _ = steps.add(level0)
     parts = [frontier]
     for level in range(1, depth + 1):
         reached = (frontier.join(edges, frontier["category"] == edges["parent"])
@@ -108,12 +116,12 @@ def category_closure(members: DataFrame, seeds: DataFrame, depth: int,
         known = _union(parts).select("seed", "category")
         fresh = (reached.join(known, ["seed", "category"], "left_anti")
                         .withColumn("min_depth", F.lit(level)))
-        fresh = cut_lineage(fresh)
-        if fresh.isEmpty():
+        fresh, any_fresh = steps.add(fresh)
+        if not any_fresh:
             break
         parts.append(fresh)
         frontier = fresh
-    return _union(parts)
+    return steps.finish(_union(parts))
 
 
 def category_articles(members: DataFrame, seeds: DataFrame, depth: int,
@@ -152,19 +160,20 @@ def article_path_counts(members: DataFrame, seeds: DataFrame, depth: int,
         walks = schema_probe.where(F.lit(False))
     else:
         edges = walk_edges(members, exclusions)
-        frontier = cut_lineage(schema_probe)
+        steps = StepTables()
+        frontier, _ = steps.add(schema_probe)
         parts = [frontier]
         for _ in range(1, depth + 1):
             step = (frontier.join(edges, frontier["category"] == edges["parent"])
                             .groupBy("seed", F.col("child").alias("category"))
                             .agg(F.sum("n").cast(PATH_COUNT).alias("n")))
-            step = cut_lineage(step)
-            if step.isEmpty():
+            step, any_step = steps.add(step)
+            if not any_step:
                 break
             parts.append(step)
             frontier = step
-        walks = _union(parts).groupBy("seed", "category").agg(
-            F.sum("n").cast(PATH_COUNT).alias("n"))
+        walks = steps.finish(_union(parts).groupBy("seed", "category").agg(
+            F.sum("n").cast(PATH_COUNT).alias("n")))
     pages = (page_members(graph).groupBy("category", "page_id")
                                 .agg(F.count(F.lit(1)).alias("copies"),
                                      F.max("page_title").alias("page_title")))
@@ -196,6 +205,7 @@ def unrepeated_articles(members: DataFrame, seeds: DataFrame, depth: int,
     edges = walk_edges(members, exclusions)
     need = closure.groupBy("category").agg(F.min("min_depth").alias("d"))
     unique = None
+    steps = StepTables()
     for r in range(0, max(depth, -1) + 1):
         cats = need.where(F.col("d") <= depth - r).select("category")
         own = own_pages.join(cats, "category", "left_semi")
@@ -208,14 +218,15 @@ def unrepeated_articles(members: DataFrame, seeds: DataFrame, depth: int,
             current = (own.unionByName(below).groupBy("category", "page_id")
                           .agg(F.count(F.lit(1)).alias("k"))
                           .where(F.col("k") == 1).drop("k"))
-        unique = cut_lineage(current)
+        unique, _ = steps.add(current)
     roots = live_seeds(seeds, exclusions)
     if unique is None:
         return roots.select("seed", F.lit(None).cast("bigint").alias("page_id"),
                             F.lit(None).cast("string").alias("page_title")).where(F.lit(False))
     picked = roots.join(unique, roots["seed"] == unique["category"]).select("seed", "page_id")
     titles = category_articles(members, seeds, depth, exclusions, closure=closure)
-    return picked.join(titles.select("seed", "page_id", "page_title"), ["seed", "page_id"])
+    return steps.finish(picked.join(titles.select("seed", "page_id", "page_title"),
+                                    ["seed", "page_id"]))
 
 
 def category_cycles(members: DataFrame) -> DataFrame:

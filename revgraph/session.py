@@ -78,3 +78,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint folder for intermediate tables."""
     base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/{name}-{os.urandom(6).hex()}"
+
+
+class StepTables:
+    """Materialises the per-step tables of an iterative job.
+
+    Every step is a reliable checkpoint in the shared checkpoint folder, so
+    plans stay small (a step never carries the plans of earlier ones) and a
+    lost executor never recomputes earlier steps.  ``add`` also reports
+    whether the step holds any row, which ends the loop early.
+    """
+
+    def add(self, df: DataFrame) -> tuple[DataFrame, bool]:
+        out = cut_lineage(df)
+        return out, not out.isEmpty()
+
+    def finish(self, result: DataFrame) -> DataFrame:
+        return result
