@@ -59,3 +59,97 @@ def seed_partitioned_export(spark: SparkSession, tables_dir: str, out_dir: str |
     schema = rows.schema
     return (spark.read.schema(schema).parquet(out_dir).groupBy("output_name")
                  .agg(F.count(F.lit(1)).alias("n_rows")))
+
+
+def _ordered(*cols):
+    return [F.col(c) if c != "ts" else F.col("ts").asc_nulls_first() for c in cols]
+
+
+def write_category_revision_export(spark: SparkSession, tables_dir: str, out_dir: str,
+                                   mode: str = "overwrite", fmt: str = "csv",
+                                   seed_list: str = "categories", depth: int = 10,
+                                   salt: str = "") -> DataFrame:
+    """Write the per-seed revision export and report rows whose time could not be read.
+
+    One output folder per seed, named after it with ':' replaced by '-';
+    rows are ordered by page, time and revision inside each output.  Rows
+    without a readable time are written too; the returned table counts them
+    per output.
+    """
+    rows = category_revision_export(spark, tables_dir, seed_list, depth, salt).withColumn(
+        "output_name", ex.output_name(F.col("seed")))
+    ex.write_partitioned(rows, out_dir, "output_name", fmt=fmt, mode=mode,
+                         order=_ordered("page_id", "ts", "rev_id"))
+    return (rows.where(F.col("ts").isNull()).groupBy("output_name")
+                .agg(F.count(F.lit(1)).alias("n_unparsed_ts")))
+
+
+def write_category_depth_export(spark: SparkSession, tables_dir: str, out_dir: str,
+                                mode: str = "overwrite", seed_list: str = "batch",
+                                depths=(0, 1, 2)) -> None:
+    """One headerless Excel CSV (CRLF) per seed and depth, in ``<seed>/depth=<d>`` folders."""
+    from revgraph.plans.history import category_depth_export
+
+    rows = category_depth_export(spark, tables_dir, seed_list, depths).withColumn(
+        "output_name", ex.output_name(F.col("seed")))
+    out = (rows.repartition("output_name", "depth")
+               .sortWithinPartitions("output_name", "depth", "page_id", "iso_ts", "rev_id"))
+    (out.drop("seed").write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        .partitionBy("output_name", "depth")
+        .option("header", False).option("quote", '"').option("escape", '"')
+        .option("lineSep", ex.CRLF).option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(out_dir))
+
+
+def write_title_history_export(spark: SparkSession, tables_dir: str, path: str,
+                               title: str | None = None, depth: int = 1, header: bool = False,
+                               mode: str = "append") -> None:
+    """Append one title's history to a revisions7 CSV: pages by id, then time and revision.
+
+    A range repartition on the page keeps whole pages together and orders
+    the part files, so reading them in name order gives the export order.
+    """
+    from revgraph.plans.history import title_history_export
+
+    rows = title_history_export(spark, tables_dir, title, depth).withColumn(
+        "ts", parse_iso_instant(F.col("timestamp")))
+    ordered = rows.repartitionByRange("page_id").sortWithinPartitions(
+        "page_id", F.col("ts").asc_nulls_first(), "rev_id")
+    ex.write_csv(ordered, path, "revisions7", header=header, mode=mode)
+
+
+def write_editor_contribution_export(spark: SparkSession, tables_dir: str, out_dir: str,
+                                     mode: str = "overwrite", quoted: bool = False) -> None:
+    """One output per listed editor, rows in time order; legacy quoted text on request."""
+    from revgraph.plans.history import editor_contribution_export
+
+    rows = editor_contribution_export(spark, tables_dir).withColumn(
+        "output_name", ex.output_name(F.col("editor")))
+    if quoted:
+        lines = (rows.join(land.contribution_landing(Inputs(spark, tables_dir).tables
+                                                     .contributions)
+                           .select("rev_id", F.col("iso_ts").alias("timestamp")), "rev_id")
+                     .withColumn("line", ex.quoted_line("contribs9")))
+        out = (lines.repartition("output_name")
+                    .sortWithinPartitions("output_name", F.col("ts").asc_nulls_first(),
+                                          "rev_id"))
+        (out.select("output_name", "line").write.mode(mode)
+            .option("partitionOverwriteMode", "dynamic").partitionBy("output_name")
+            .option("lineSep", ex.CRLF).text(out_dir))
+        return
+    ex.write_partitioned(rows, out_dir, "output_name", fmt="parquet", mode=mode,
+                         order=_ordered("ts", "rev_id"))
+
+
+def write_cohort_revision_export(spark: SparkSession, tables_dir: str, out_dir: str,
+                                 mode: str = "overwrite") -> None:
+    """One output per topic and era of the cohort revision export."""
+    from revgraph.plans.history import cohort_revision_export
+
+    rows = cohort_revision_export(spark, tables_dir)
+    (rows.repartition("topic", "era")
+         .sortWithinPartitions("topic", "era", "year", "page_id",
+                               F.col("ts").asc_nulls_first(), "rev_id")
+         .write.mode(mode).option("partitionOverwriteMode", "dynamic")
+         .partitionBy("topic", "era").parquet(out_dir))
