@@ -49,19 +49,33 @@ def vertex_degrees(edges: DataFrame) -> DataFrame:
                          .alias("strength")))
 
 
-def coedit_edges(edges: DataFrame) -> DataFrame:
+# Editors per block when a page's editor pairs are spread over a grid of tasks.
+COEDIT_BLOCK = 2_000
+
+
+def coedit_edges(edges: DataFrame, block: int = COEDIT_BLOCK) -> DataFrame:
     """Pairs of editors sharing pages, with the page count and summed smaller weights.
 
     Surrogate editors (hidden, conversion, masked) are left out: each of them
-    stands for one revision, not a person.  The pairs are a self-join on the
-    page; its output is inherently quadratic in a page's editor count, and
-    adaptive execution splits the join work of heavily edited pages.
+    stands for one revision, not a person.  The answer holds every pair of
+    editors of a page, so a page with ``E`` editors yields about ``E^2 / 2``
+    pairs however it is computed; to keep that work off a single task, a
+    page's editors are hashed into ``ceil(E / block)`` blocks and each pair
+    of blocks is joined by its own task (each editor row is copied once per
+    partner block).  Ordinary pages have one block and join as usual.
     """
     real = edges.where(~F.col("editor_kind").isin(*SURROGATE_KINDS)).select(
         "page", "editor", "weight")
-    a = real.select("page", F.col("editor").alias("editor_a"), F.col("weight").alias("w_a"))
-    b = real.select("page", F.col("editor").alias("editor_b"), F.col("weight").alias("w_b"))
-    pairs = a.join(b, (a["page"] == b["page"]) & (a["editor_a"] < b["editor_b"]))
+    splits = real.groupBy("page").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("int").alias("_s"))
+    keyed = real.join(splits, "page").withColumn(
+        "_b", F.pmod(F.xxhash64("editor"), F.col("_s")).cast("int"))
+    partners = F.explode(F.sequence(F.lit(0), F.col("_s") - 1))
+    a = keyed.select("page", F.col("_b").alias("_x"), partners.alias("_y"),
+                     F.col("editor").alias("editor_a"), F.col("weight").alias("w_a"))
+    b = keyed.select("page", partners.alias("_x"), F.col("_b").alias("_y"),
+                     F.col("editor").alias("editor_b"), F.col("weight").alias("w_b"))
+    pairs = a.join(b, ["page", "_x", "_y"]).where(F.col("editor_a") < F.col("editor_b"))
     return pairs.groupBy("editor_a", "editor_b").agg(
         F.count(F.lit(1)).alias("shared_pages"),
         F.sum(F.least("w_a", "w_b")).cast("bigint").alias("min_weight_sum"))
@@ -98,10 +112,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     vertices = edges.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
     while True:
         nxt = cut_lineage(_small_star(_large_star(current)))
-        changed = (nxt.join(current, ["u", "v"], "left_anti").limit(1).count()
-                   + current.join(nxt, ["u", "v"], "left_anti").limit(1).count())
+        changed = not (nxt.join(current, ["u", "v"], "left_anti").isEmpty()
+                       and current.join(nxt, ["u", "v"], "left_anti").isEmpty())
         current = nxt
-        if changed == 0:
+        if not changed:
             break
     links = current.unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
     lowest = links.groupBy("u").agg(F.min("v").alias("m"))

@@ -121,10 +121,10 @@ def title_history_export(spark: SparkSession, tables_dir: str, title: str | None
     """
     inp = Inputs(spark, tables_dir)
     if title is None:
-        first = (inp.tables.title_lists.where(F.col("list_name") == "categories")
-                    .where(F.length(F.trim(F.col("value"))) > 0)
-                    .orderBy("line_no").limit(1))
-        lines = first.select(F.lit("title").alias("list_name"), "value")
+        listed = (inp.tables.title_lists.where(F.col("list_name") == "categories")
+                     .where(F.length(F.trim(F.col("value"))) > 0))
+        lines = listed.agg(F.min_by("value", "line_no").alias("value")).select(
+            F.lit("title").alias("list_name"), "value")
     else:
         lines = spark.createDataFrame([("title", title)], "list_name string, value string")
     wanted = tl.prepare_titles(lines).select(F.col("title").alias("seed"), "kind")

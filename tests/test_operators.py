@@ -246,3 +246,14 @@ def test_category_cohorts_keep_template_quirks(spark):
     assert ("mine", 2001, "post", "Category2001 mine", False) in got
     assert len(got) == 6
     assert cat.category_cohorts(templates, members, 2001, 1999).count() == 0
+
+
+def test_coedit_pairs_same_with_many_blocks(spark, data_root):
+    from revgraph.operators import network as nw
+    from revgraph.plans.common import Inputs
+
+    edges = nw.page_editor_edges(Inputs(spark, f"{data_root}/sf0.01").cleaned(["page_id"]))
+    whole = nw.coedit_edges(edges)
+    split = nw.coedit_edges(edges, block=3)
+    assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
+    assert whole.count() > 0
