@@ -81,19 +81,26 @@ def _editor_key(prefix: str = "") -> str:
             f" ELSE {prefix}user_id END")
 
 
-TITLES_CTE = (
-    "t0 AS (SELECT list_name, " + _strip("value") + " AS v FROM title_lists), "
-    "t1 AS (SELECT list_name, starts_with(v, '-') AS marked, replace(CASE WHEN"
-    " starts_with(v, '-') THEN " + _strip("substr(v, 2)") + " ELSE v END, '_', ' ') AS v"
-    " FROM t0), "
-    "t2 AS (SELECT list_name, marked, CASE WHEN lower(substr(v, 1, 9)) = 'category:' THEN"
-    " 'category' WHEN lower(substr(v, 1, 5)) = 'user:' THEN 'user' WHEN list_name IN"
-    " ('categories', 'batch') THEN 'category' WHEN list_name = 'users' THEN 'user' ELSE"
-    " 'article' END AS kind, CASE WHEN lower(substr(v, 1, 9)) = 'category:' THEN substr(v, 10)"
-    " WHEN lower(substr(v, 1, 5)) = 'user:' THEN substr(v, 6) ELSE v END AS body FROM t1), "
-    "titles AS (SELECT DISTINCT list_name, CASE WHEN kind = 'category' THEN 'Category:' || body"
-    " ELSE body END AS title, kind, marked OR list_name = 'exclusions' AS excluded FROM t2"
-    " WHERE length(" + _strip("body") + ") > 0)")
+def _titles_cte(source: str = "title_lists", keep: str = "", name: str = "titles") -> str:
+    """Title-list cleaning over ``source`` (``list_name``, ``value`` and ``keep`` columns)."""
+    k = f"{keep}, " if keep else ""
+    return (
+        f"{name}_0 AS (SELECT {k}list_name, " + _strip("value") + f" AS v FROM {source}), "
+        f"{name}_1 AS (SELECT {k}list_name, starts_with(v, '-') AS marked, replace(CASE WHEN"
+        " starts_with(v, '-') THEN " + _strip("substr(v, 2)") + " ELSE v END, '_', ' ') AS v"
+        f" FROM {name}_0), "
+        f"{name}_2 AS (SELECT {k}list_name, marked, CASE WHEN lower(substr(v, 1, 9)) ="
+        " 'category:' THEN 'category' WHEN lower(substr(v, 1, 5)) = 'user:' THEN 'user' WHEN"
+        " list_name IN ('categories', 'batch') THEN 'category' WHEN list_name = 'users' THEN"
+        " 'user' ELSE 'article' END AS kind, CASE WHEN lower(substr(v, 1, 9)) = 'category:' THEN"
+        " substr(v, 10) WHEN lower(substr(v, 1, 5)) = 'user:' THEN substr(v, 6) ELSE v END AS"
+        f" body FROM {name}_1), "
+        f"{name} AS (SELECT DISTINCT {k}list_name, CASE WHEN kind = 'category' THEN 'Category:'"
+        " || body ELSE body END AS title, kind, marked OR list_name = 'exclusions' AS excluded"
+        f" FROM {name}_2 WHERE length(" + _strip("body") + ") > 0)")
+
+
+TITLES_CTE = _titles_cte()
 
 MEMBERS_CTE = (
     "members AS (SELECT category, member_type, max(member_id) AS member_id, member_title FROM"
@@ -103,30 +110,41 @@ MEMBERS_CTE = (
 
 
 def _graph_ctes(seed_list: str, depth: int, exclusions: bool = True,
-                kinds: str = "('category')") -> str:
-    """Seeds, exclusions, the filtered graph, closure and articles of one seed list."""
+                kinds: str = "('category')", base: bool = True, suffix: str = "",
+                seeds_sql: str | None = None) -> str:
+    """Seeds, exclusions, the filtered graph, closure and articles of one seed list.
+
+    ``suffix`` renames the derived steps so two selections can share a query;
+    ``base=False`` leaves out the title and member steps they share;
+    ``seeds_sql`` replaces the seed list by any query returning ``seed``.
+    """
+    x = suffix
     if exclusions:
-        excl = (f"excl AS (SELECT DISTINCT {_norm_title('title')} AS title FROM titles"
+        excl = (f"excl{x} AS (SELECT DISTINCT {_norm_title('title')} AS title FROM titles"
                 f" WHERE list_name IN ('exclusions', '{seed_list}') AND excluded)")
     else:
-        excl = "excl AS (SELECT CAST(NULL AS VARCHAR) AS title WHERE false)"
+        excl = f"excl{x} AS (SELECT CAST(NULL AS VARCHAR) AS title WHERE false)"
+    if seeds_sql is None:
+        seeds_sql = (f"SELECT DISTINCT {_norm_title('title')} AS seed FROM titles WHERE"
+                     f" list_name = '{seed_list}' AND NOT excluded AND kind IN {kinds}")
+    head = f"{TITLES_CTE}, {MEMBERS_CTE}, " if base else ""
     return (
-        f"{TITLES_CTE}, {MEMBERS_CTE}, {excl}, "
-        f"seeds AS (SELECT DISTINCT {_norm_title('title')} AS seed FROM titles WHERE"
-        f" list_name = '{seed_list}' AND NOT excluded AND kind IN {kinds}"
-        f" AND {_norm_title('title')} NOT IN (SELECT title FROM excl)), "
-        "filtered AS (SELECT * FROM members WHERE category NOT IN (SELECT title FROM excl)"
-        " AND member_title NOT IN (SELECT title FROM excl)), "
-        "edges AS (SELECT DISTINCT category AS parent, member_title AS child FROM filtered"
-        " WHERE member_type = 'subcat'), "
-        "pages AS (SELECT category, member_id AS page_id, member_title AS page_title FROM"
-        " filtered WHERE member_type = 'page' AND member_id IS NOT NULL), "
-        "walk(seed, category, d) AS (SELECT seed, seed, 0 FROM seeds UNION SELECT w.seed,"
-        f" e.child, w.d + 1 FROM walk w JOIN edges e ON e.parent = w.category WHERE w.d < {depth}),"
-        " closure AS (SELECT seed, category, CAST(min(d) AS INTEGER) AS min_depth FROM walk"
-        " GROUP BY seed, category), "
-        "articles AS (SELECT c.seed, p.page_id, max(p.page_title) AS page_title,"
-        " CAST(min(c.min_depth) AS INTEGER) AS min_depth FROM closure c JOIN pages p"
+        f"{head}{excl}, "
+        f"seeds{x} AS (SELECT DISTINCT seed FROM ({seeds_sql}) WHERE seed NOT IN (SELECT title"
+        f" FROM excl{x})), "
+        f"filtered{x} AS (SELECT * FROM members WHERE category NOT IN (SELECT title FROM"
+        f" excl{x}) AND member_title NOT IN (SELECT title FROM excl{x})), "
+        f"edges{x} AS (SELECT DISTINCT category AS parent, member_title AS child FROM"
+        f" filtered{x} WHERE member_type = 'subcat'), "
+        f"pages{x} AS (SELECT category, member_id AS page_id, member_title AS page_title FROM"
+        f" filtered{x} WHERE member_type = 'page' AND member_id IS NOT NULL), "
+        f"walk{x}(seed, category, d) AS (SELECT seed, seed, 0 FROM seeds{x} UNION SELECT w.seed,"
+        f" e.child, w.d + 1 FROM walk{x} w JOIN edges{x} e ON e.parent = w.category"
+        f" WHERE w.d < {depth}), "
+        f"closure{x} AS (SELECT seed, category, CAST(min(d) AS INTEGER) AS min_depth FROM"
+        f" walk{x} GROUP BY seed, category), "
+        f"articles{x} AS (SELECT c.seed, p.page_id, max(p.page_title) AS page_title,"
+        f" CAST(min(c.min_depth) AS INTEGER) AS min_depth FROM closure{x} c JOIN pages{x} p"
         " ON p.category = c.category GROUP BY c.seed, p.page_id)")
 
 
@@ -597,3 +615,67 @@ QUOTED_EXPORT_SQL = (
 SEED_PARTITIONED_EXPORT_SQL = (
     "SELECT replace(seed, ':', '-') AS output_name, count(*) AS n_rows FROM ("
     + CATEGORY_REVISION_EXPORT_SQL + ") GROUP BY ALL")
+
+_COHORTS = (
+    "known AS (SELECT category AS t FROM members UNION SELECT member_title FROM members WHERE"
+    " member_type = 'subcat'), y AS (SELECT CAST(range AS INTEGER) AS year FROM range(1990,"
+    " 2011)), cohorts AS (SELECT topic, year, CASE WHEN year <= 2000 THEN 'pre' ELSE 'post' END"
+    " AS era, replace(replace(template, '{0}', CAST(year AS VARCHAR)), '_', ' ') AS category"
+    " FROM category_templates, y), "
+    "cohort_lines AS (SELECT topic, year, era, 'categories' AS list_name, category AS value"
+    " FROM cohorts), "
+    + _titles_cte("cohort_lines", "topic, year, era", "cohort_titles"))
+
+COHORT_REVISION_EXPORT_SQL = (
+    _with(TITLES_CTE, MEMBERS_CTE, _COHORTS,
+          _graph_ctes("categories", 1, exclusions=False, base=False,
+                      seeds_sql="SELECT title AS seed FROM cohort_titles"),
+          LANDING_CTE, _cleaned_cte())
+    + "SELECT t.topic, t.year, t.era, t.title AS category, c.page_id, c.user_id, c.user_name,"
+    " c.ts, c.rev_id FROM cohort_titles t JOIN articles a ON a.seed = t.title JOIN cleaned c"
+    " ON c.page_id = a.page_id")
+
+COHORT_ACTIVITY_SQL = (
+    _with(TITLES_CTE, MEMBERS_CTE, _COHORTS,
+          _graph_ctes("categories", 1, exclusions=False, base=False,
+                      seeds_sql="SELECT title AS seed FROM cohort_titles"),
+          LANDING_CTE, _cleaned_cte(),
+          "x AS (SELECT t.topic, t.year, c.page_id, c.rev_id, " + _editor_key("c.")
+          + " AS editor FROM cohort_titles t JOIN articles a ON a.seed = t.title JOIN cleaned c"
+          " ON c.page_id = a.page_id)",
+          "s AS (SELECT topic, year, count(DISTINCT page_id) AS n_articles, count(DISTINCT"
+          " rev_id) AS n_revisions, count(DISTINCT editor) AS n_editors FROM x GROUP BY ALL)")
+    + "SELECT c.topic, c.year, c.era, c.category IN (SELECT t FROM known) AS in_graph,"
+    " coalesce(s.n_articles, 0) AS n_articles, coalesce(s.n_revisions, 0) AS n_revisions,"
+    " coalesce(s.n_editors, 0) AS n_editors FROM cohorts c LEFT JOIN s ON s.topic = c.topic AND"
+    " s.year = c.year")
+
+EXCLUSION_IMPACT_SQL = (
+    _with(_graph_ctes("categories", DEFAULT_DEPTH),
+          _graph_ctes("categories", DEFAULT_DEPTH, exclusions=False, base=False, suffix="_all",
+                      seeds_sql=f"SELECT DISTINCT {_norm_title('title')} AS seed FROM titles"
+                                " WHERE list_name = 'categories' AND NOT excluded AND kind ="
+                                " 'category'"),
+          "rv AS (SELECT page_id, count(DISTINCT rev_id) AS n FROM raw_revisions GROUP BY ALL)")
+    + "SELECT a.seed, a.page_id, CASE WHEN a.seed IN (SELECT title FROM excl) THEN 'unreachable'"
+    " WHEN a.page_title IN (SELECT title FROM excl) THEN 'excluded_title' ELSE 'unreachable' END"
+    " AS reason, coalesce(rv.n, 0) AS n_revisions FROM articles_all a LEFT JOIN rv ON"
+    " rv.page_id = a.page_id WHERE NOT EXISTS (SELECT 1 FROM articles b WHERE b.seed = a.seed"
+    " AND b.page_id = a.page_id)")
+
+TITLE_HISTORY_EXPORT_SQL = (
+    _with("first_line AS (SELECT 'title' AS list_name, arg_min(value, line_no) AS value FROM"
+          " title_lists WHERE list_name = 'categories' AND length(trim(value)) > 0)",
+          _titles_cte("first_line", name="wanted"), MEMBERS_CTE,
+          "titles AS (SELECT * FROM wanted)",
+          _graph_ctes("title", 1, exclusions=False, base=False,
+                      seeds_sql="SELECT title AS seed FROM wanted WHERE kind = 'category'"),
+          LANDING_CTE,
+          "sel AS (SELECT page_id FROM articles UNION SELECT page_id FROM (SELECT page_id,"
+          " page_title FROM wiki_pages UNION SELECT page_id, page_title FROM landing) p WHERE"
+          " p.page_title IN (SELECT title FROM wanted WHERE kind = 'article'))")
+    + "SELECT l.page_id, CASE WHEN l.is_hidden THEN '' WHEN l.raw_user_id = 0 THEN "
+    + _PADDED.replace("user_name", "l.user_name") + " || '0000000000' ELSE"
+    " CAST(l.raw_user_id AS VARCHAR) END AS user_id, l.page_title, CASE WHEN l.is_hidden THEN"
+    " 'userhidden' ELSE l.user_name END AS user_name, l.iso_ts AS timestamp, l.rev_id,"
+    " coalesce(l.size, 0) AS size FROM landing l WHERE l.page_id IN (SELECT page_id FROM sel)")

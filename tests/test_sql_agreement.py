@@ -82,6 +82,10 @@ JOBS = {
     "history_csv_export": (exports.history_csv_export, rs.HISTORY_CSV_EXPORT_SQL),
     "quoted_export": (exports.quoted_export, rs.QUOTED_EXPORT_SQL),
     "seed_partitioned_export": (exports.seed_partitioned_export, rs.SEED_PARTITIONED_EXPORT_SQL),
+    "cohort_revision_export": (history.cohort_revision_export, rs.COHORT_REVISION_EXPORT_SQL),
+    "cohort_activity": (history.cohort_activity, rs.COHORT_ACTIVITY_SQL),
+    "exclusion_impact": (crawl.exclusion_impact, rs.EXCLUSION_IMPACT_SQL),
+    "title_history_export": (history.title_history_export, rs.TITLE_HISTORY_EXPORT_SQL),
 }
 
 
