@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows the SQL returns.
+"""Every job with an equivalent SQL statement returns exactly the rows the SQL returns.
 
 Run on the smallest scale and on the small tables full of nulls, repeated
 rows and repeated keys.
@@ -7,7 +7,7 @@ rows and repeated keys.
 import pytest
 
 from revgraph.plans import changes, crawl, exports, graph, history, landing, profiles, sync
-from revgraph.plans import reference_sql as rs
+from revgraph.plans import equivalent_sql as rs
 from revgraph.testing import compare, duckdb_connection
 
 JOBS = {
