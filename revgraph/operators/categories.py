@@ -218,7 +218,7 @@ def unrepeated_articles(members: DataFrame, seeds: DataFrame, depth: int,
             current = (own.unionByName(below).groupBy("category", "page_id")
                           .agg(F.count(F.lit(1)).alias("k"))
                           .where(F.col("k") == 1).drop("k"))
-        unique, _ = steps.add(current)
+        unique, _ = steps.add(current, check_empty=False)
     roots = live_seeds(seeds, exclusions)
     if unique is None:
         return roots.select("seed", F.lit(None).cast("bigint").alias("page_id"),

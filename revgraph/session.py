@@ -89,9 +89,9 @@ class StepTables:
     whether the step holds any row, which ends the loop early.
     """
 
-    def add(self, df: DataFrame) -> tuple[DataFrame, bool]:
+    def add(self, df: DataFrame, check_empty: bool = True) -> tuple[DataFrame, bool]:
         out = cut_lineage(df)
-        return out, not out.isEmpty()
+        return out, (not out.isEmpty()) if check_empty else True
 
     def finish(self, result: DataFrame) -> DataFrame:
         return result
