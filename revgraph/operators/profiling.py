@@ -97,3 +97,18 @@ def approx_distinct_editors(closure: DataFrame, page_members: DataFrame,
                            F.coalesce(F.hll_sketch_estimate("sketch"),
                                       F.lit(0).cast("bigint")).alias("approx_editors")))
     return cats.unionByName(seeds)
+
+
+def value_counts(df: DataFrame, cols) -> DataFrame:
+    """The distinct values of ``cols`` and how many rows hold each (nulls form a group)."""
+    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+
+
+def json_key_counts(records: DataFrame, col: str = "value") -> DataFrame:
+    """``(key, n_records)``: how many raw JSON objects carry each top-level key.
+
+    Read from the JSON text, because a typed struct cannot tell an absent
+    key from a null value; presence flags are keys with empty values.
+    """
+    keys = records.select(F.explode(F.json_object_keys(F.col(col))).alias("key"))
+    return keys.groupBy("key").agg(F.count(F.lit(1)).alias("n_records"))

@@ -57,6 +57,18 @@ def edge_file_graph(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return written
 
 
+def edge_text_graph(spark: SparkSession, path: str) -> DataFrame:
+    """Undirected weighted graph straight from edge-list text files under ``path``.
+
+    Lines are numbered per file across Spark's splits, then parsed and
+    merged exactly as the landed edge lines are.
+    """
+    from revgraph.sources.text_lines import read_text_lines
+
+    lines = read_text_lines(spark, path)
+    return eg.undirected_graph(eg.weighted_edges(eg.parse_edge_lines(lines)), "sum")
+
+
 def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Inputs(spark, tables_dir).cleaned(["page_id"])
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from revgraph.operators import landing as land
 from revgraph.operators.history import ordered_history as _ordered
+from revgraph.operators.profiling import value_counts
 from revgraph.plans.common import Inputs
 
 
@@ -96,7 +97,7 @@ def field_presence_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def editor_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct cleaned editors with their revision counts."""
     rows = Inputs(spark, tables_dir).cleaned([])
-    return rows.groupBy("editor_kind", "user_id", "user_name").agg(F.count(F.lit(1)).alias("n"))
+    return value_counts(rows, ["editor_kind", "user_id", "user_name"])
 
 
 COMPARED_FIELDS = ("page_id", "page_title", "iso_ts", "user_name", "raw_user_id", "size", "ns",

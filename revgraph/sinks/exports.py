@@ -17,6 +17,7 @@ from revgraph.operators.sequence import global_row_number
 LAYOUTS = {
     "revisions7": ("page_id", "user_id", "page_title", "user_name", "timestamp", "rev_id",
                    "size"),
+    "revisions6": ("page_id", "user_id", "page_title", "user_name", "timestamp", "rev_id"),
     "quoted7": ("page_id", "user_id", "page_title", "user_name", "timestamp", "rev_id", "size"),
     "contribs9": ("page_id", "user_id", "page_title", "user_name", "timestamp", "rev_id", "size",
                   "ns", "comment"),

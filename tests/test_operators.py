@@ -257,3 +257,71 @@ def test_coedit_pairs_same_with_many_blocks(spark, data_root):
     split = nw.coedit_edges(edges, block=3)
     assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
     assert whole.count() > 0
+
+
+def f1_members(spark, cycle=False):
+    rows = [("Category:R", "subcat", None, "Category:A"), ("Category:R", "subcat", None, "Category:B"),
+            ("Category:A", "subcat", None, "Category:A1"), ("Category:A", "subcat", None, "Category:A2"),
+            ("Category:B", "subcat", None, "Category:X"), ("Category:R", "page", 0, "p0"),
+            ("Category:A", "page", 1, "p1"), ("Category:A", "page", 2, "p2"),
+            ("Category:B", "page", 2, "p2"), ("Category:B", "page", 3, "p3"),
+            ("Category:A1", "page", 3, "p3"), ("Category:A1", "page", 4, "p4"),
+            ("Category:A2", "page", 3, "p3"), ("Category:A2", "page", 4, "p4"),
+            ("Category:X", "page", 5, "p5")]
+    if cycle:
+        rows.append(("Category:X", "subcat", None, "Category:R"))
+    return cat.category_members(links(spark, rows))
+
+
+F1_CASES = [
+    (-1, None, set(), set(), set()),
+    (0, None, {"R"}, {0}, {0}),
+    (1, None, {"R", "A", "B"}, {0, 1, 2, 3}, {0, 1, 3}),
+    (2, None, {"R", "A", "B", "A1", "A2", "X"}, {0, 1, 2, 3, 4, 5}, {0, 1, 3, 5}),
+    (2, "Category:B", {"R", "A", "A1", "A2"}, {0, 1, 2, 3, 4}, {0, 1, 2}),
+    (2, "p3", {"R", "A", "B", "A1", "A2", "X"}, {0, 1, 2, 4, 5}, {0, 1, 5}),
+    (2, "Category:R", set(), set(), set()),
+]
+
+
+def test_hand_worked_selections(spark):
+    members = f1_members(spark)
+    for depth, excluded, cats, arts, unrep in F1_CASES:
+        excl = (spark.createDataFrame([(excluded,)], "title string") if excluded else None)
+        s = seeds(spark, "Category:R")
+        got_c = {r.category.removeprefix("Category:") for r in
+                 cat.category_closure(members, s, depth, excl).collect()}
+        got_a = {r.page_id for r in cat.category_articles(members, s, depth, excl).collect()}
+        got_u = {r.page_id for r in cat.unrepeated_articles(members, s, depth, excl).collect()}
+        assert (got_c, got_a, got_u) == (cats, arts, unrep), (depth, excluded)
+
+
+def test_cycle_back_to_the_seed_changes_nothing(spark):
+    plain, looped = f1_members(spark), f1_members(spark, cycle=True)
+    s = seeds(spark, "Category:R")
+    for fn in (cat.category_closure, cat.category_articles):
+        a = fn(plain, s, 2).drop("min_depth") if fn is cat.category_articles else fn(plain, s, 2)
+        b = fn(looped, s, 10).drop("min_depth") if fn is cat.category_articles else fn(looped, s, 10)
+        assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_identity_examples(spark):
+    df = raw(spark, [
+        dict(rev_id=1, user_name="Alice", raw_user_id=42),
+        dict(rev_id=2, anon="", user_name="192.0.2.1", raw_user_id=0),
+    ])
+    landing = land.revision_landing(df)
+    resolved = {r.rev_id: r.user_id for r in land.resolve_editors(landing).collect()}
+    pooled = {r.rev_id: r.user_id for r in land.resolve_editors_pooled(landing).collect()}
+    assert resolved == {1: "42", 2: "192000002001"}
+    assert pooled == {1: "42", 2: "1920000020010000000000"}
+
+
+def test_json_key_counts_see_presence_flags(spark):
+    from revgraph.operators.profiling import json_key_counts
+
+    # made-up API revision items: one anonymous, one with a null comment
+    records = spark.createDataFrame([('{"revid": 1, "anon": "", "user": "1.2.3.4"}',),
+                                     ('{"revid": 2, "user": "Ann", "comment": null}',)], "value string")
+    got = {r.key: r.n_records for r in json_key_counts(records).collect()}
+    assert got == {"revid": 2, "anon": 1, "user": 2, "comment": 1}
