@@ -10,6 +10,9 @@ from revgraph.operators import titles as tl
 from revgraph.sources.tables import LandedTables
 
 DEFAULT_DEPTH = 10
+# Session setting naming a revision landing table written by
+# write_revision_landing; when set, jobs read it instead of recomputing it.
+LANDING_TABLE_CONF = "revgraph.landing.table"
 
 
 class Inputs:
@@ -26,6 +29,18 @@ class Inputs:
         return cat.category_members(self.tables.category_links)
 
     def landing(self, columns=None) -> DataFrame:
+        """One row per revision (its earliest landed copy), limited to ``columns``.
+
+        Choosing the earliest copy is an aggregation over every landed
+        record.  A team running many jobs over the same landing writes it
+        once with :func:`write_revision_landing` and names it in the
+        ``revgraph.landing.table`` session setting; jobs then scan that
+        table, reading only the columns they use.
+        """
+        stored = self.spark.conf.get(LANDING_TABLE_CONF, None)
+        if stored:
+            table = self.spark.read.parquet(stored)
+            return table.select(*(land.LANDING_COLUMNS if columns is None else columns))
         return land.revision_landing(self.tables.raw_revisions, columns)
 
     def seeds(self, list_name: str, kinds=("category",)) -> DataFrame:
@@ -43,3 +58,16 @@ class Inputs:
                                         "is_anon", "is_hidden"},
                         key=land.LANDING_COLUMNS.index)
         return land.resolve_editors(land.normalize_revisions(self.landing(needed)), salt)
+
+
+def write_revision_landing(spark: SparkSession, tables_dir: str, path: str,
+                           mode: str = "overwrite") -> None:
+    """Write the revision landing table once, clustered by page for later joins.
+
+    Rows are range-partitioned on ``(page_id, rev_id)`` so a heavily edited
+    page spreads over several files, and sorted inside each file, which keeps
+    Parquet row-group statistics tight for page filters.
+    """
+    rows = land.revision_landing(LandedTables(spark, tables_dir).raw_revisions)
+    (rows.repartitionByRange("page_id", "rev_id").sortWithinPartitions("page_id", "rev_id")
+         .write.mode(mode).parquet(path))

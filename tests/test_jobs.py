@@ -220,3 +220,24 @@ def test_seed_outputs_named_and_replaced_per_seed(spark, data_root, scratch):
     assert again[one] == 1
     assert {k: v for k, v in again.items() if k != one} == {
         k: v for k, v in counts.items() if k != one}
+
+
+def test_jobs_read_a_written_landing_table(spark, data_root, scratch):
+    from revgraph.plans import history, landing
+    from revgraph.plans.common import LANDING_TABLE_CONF, write_revision_landing
+
+    tables = f"{data_root}/odd"
+    computed = history.category_revision_export(spark, tables)
+    expected = computed.collect()
+    write_revision_landing(spark, tables, f"{scratch}/landing")
+    spark.conf.set(LANDING_TABLE_CONF, f"{scratch}/landing")
+    try:
+        again = history.category_revision_export(spark, tables)
+        from revgraph.testing import canonical_rows
+
+        assert canonical_rows(again.collect()) == canonical_rows(expected)
+        assert landing.revision_landing(spark, tables).count() == len(
+            {r.rev_id for r in spark.read.parquet(f"{tables}/raw_revisions.parquet")
+             .select("rev_id").collect()})
+    finally:
+        spark.conf.unset(LANDING_TABLE_CONF)
