@@ -109,3 +109,14 @@ def read_contributions(spark: SparkSession, path: str) -> DataFrame:
         F.col("title").alias("page_title"), F.col("user").alias("user_name"),
         F.col("timestamp").alias("iso_ts"), F.col("revid").alias("rev_id"), "size", "ns",
         "comment", "anon", "userhidden")
+
+
+def read_revision_diffs(spark: SparkSession, path: str, rejects: bool = False) -> DataFrame:
+    """Revisions with parent, comment, content and the server's diff, for a store sync.
+
+    The same responses as :func:`read_revisions`, asked for with content and
+    a diff to the parent; pages whose response holds no revision are
+    skipped, or returned alone with ``rejects=True`` so a sync can report
+    them.
+    """
+    return read_revisions(spark, path, rejects)

@@ -36,3 +36,17 @@ def read_text_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> Dat
     return (read.join(offsets, ["file", "_block"])
                 .select("file", (F.col("_offset") + F.col("_id") - F.col("_first"))
                         .cast("bigint").alias("line_no"), "line"))
+
+
+def read_edge_list(spark: SparkSession, path: str, sep: str | None = None,
+                   rejects: bool = False) -> DataFrame:
+    """Ordered pairs ``(src, dst, pos)`` from edge-list text files under ``path``.
+
+    Each line is right-stripped and split on the literal ``sep`` (by default
+    tab for ``.tsv`` files, comma otherwise); positions count every line of
+    every file, by file then line.  ``rejects=True`` returns the lines with
+    fewer than two fields instead.
+    """
+    from revgraph.operators.edges import parse_edge_lines
+
+    return parse_edge_lines(read_text_lines(spark, path), rejects, sep)

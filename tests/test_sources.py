@@ -90,3 +90,15 @@ def test_text_lines_numbered_across_splits(spark, data_root, scratch):
     back = {(names[r.file.removeprefix("file:")], r.line_no, r.line) for r in got}
     assert len(got) == len(rows)
     assert back == {(r.file, r.line_no, r.line) for r in rows}
+
+
+def test_edge_list_with_explicit_separator(spark, scratch):
+    os.makedirs(f"{scratch}/edges")
+    with open(f"{scratch}/edges/a.txt", "w", newline="") as out:
+        out.write("1|u:7\n2|u:8|extra\nlonely\n\n1|u:7 \r\n")
+    from revgraph.sources.text_lines import read_edge_list
+
+    pairs = {tuple(r) for r in read_edge_list(spark, f"{scratch}/edges", sep="|").collect()}
+    assert pairs == {("1", "u:7", 0), ("2", "u:8", 1), ("1", "u:7", 4)}
+    rejected = read_edge_list(spark, f"{scratch}/edges", sep="|", rejects=True).collect()
+    assert sorted(r.line_no for r in rejected) == [2, 3]
