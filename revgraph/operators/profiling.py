@@ -42,7 +42,8 @@ def page_history_stats(revisions: DataFrame) -> DataFrame:
 
 def newcomer_months(revisions: DataFrame, kinds=("registered", "ipv4")) -> DataFrame:
     """Per month and editor kind: editors first seen that month and editors active then."""
-    rows = (revisions.where(F.col("ts").isNotNull() & F.col("editor_kind").isin(*kinds))
+    rows = (revisions.where(F.col("ts").isNotNull() & F.col("editor_kind").isin(*kinds)
+                            & F.col("user_id").isNotNull())
                      .select("editor_kind", "user_id", utc_month(F.col("ts")).alias("month")))
     active = rows.distinct()
     firsts = (active.groupBy("editor_kind", "user_id").agg(F.min("month").alias("month"))
@@ -112,3 +113,39 @@ def json_key_counts(records: DataFrame, col: str = "value") -> DataFrame:
     """
     keys = records.select(F.explode(F.json_object_keys(F.col(col))).alias("key"))
     return keys.groupBy("key").agg(F.count(F.lit(1)).alias("n_records"))
+
+
+def editor_return_gaps(revisions: DataFrame, return_after_days: int = 30,
+                       kinds=("registered", "ipv4")) -> DataFrame:
+    """Per editor and page: edits, the longest pause between consecutive edits, and returns.
+
+    A return is a pause longer than ``return_after_days``.  Only timed edits
+    of identifiable editors (registered or IP, with an id) count.  Consecutive pauses are found without one
+    window over a whole (page, editor) group, which a bot on a busy page
+    would make huge: pauses inside a UTC day come from a window over the
+    (page, editor, day) rows, and pauses across days from a window over the
+    per-day first and last times, at most one row per day.
+    """
+    from revgraph.functions.timestamps import utc_date
+
+    key = ["page_id", "editor_kind", "user_id"]
+    rows = (revisions.where(F.col("ts").isNotNull() & F.col("editor_kind").isin(*kinds)
+                            & F.col("user_id").isNotNull())
+                     .select(*key, "rev_id", F.unix_micros("ts").alias("_t"),
+                             utc_date(F.col("ts")).alias("_day")))
+    from pyspark.sql import Window
+
+    in_day = Window.partitionBy(*key, "_day").orderBy("_t", "rev_id")
+    within = (rows.withColumn("_gap", F.col("_t") - F.lag("_t").over(in_day))
+                  .groupBy(*key).agg(F.count(F.lit(1)).alias("n_edits"),
+                                     F.max("_gap").alias("_within")))
+    days = rows.groupBy(*key, "_day").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
+    across_w = Window.partitionBy(*key).orderBy("_day")
+    threshold = return_after_days * 86_400 * 1_000_000
+    across = (days.withColumn("_gap", F.col("_first") - F.lag("_last").over(across_w))
+                  .groupBy(*key).agg(F.max("_gap").alias("_across"),
+                                     F.count_if(F.col("_gap") > threshold).alias("n_returns")))
+    longest = F.greatest("_within", "_across")
+    return within.join(across, key).select(
+        *key, "n_edits", (longest / 1_000_000).cast("bigint").alias("longest_gap_seconds"),
+        "n_returns")

@@ -679,3 +679,14 @@ TITLE_HISTORY_EXPORT_SQL = (
     " CAST(l.raw_user_id AS VARCHAR) END AS user_id, l.page_title, CASE WHEN l.is_hidden THEN"
     " 'userhidden' ELSE l.user_name END AS user_name, l.iso_ts AS timestamp, l.rev_id,"
     " coalesce(l.size, 0) AS size FROM landing l WHERE l.page_id IN (SELECT page_id FROM sel)")
+
+# A return is a pause of more than 30 days: 2,592,000,000,000 microseconds.
+EDITOR_RETURN_GAPS_SQL = (
+    _with(LANDING_CTE, _cleaned_cte(),
+          "r AS (SELECT page_id, editor_kind, user_id, epoch_us(ts) AS t FROM cleaned WHERE ts IS"
+          " NOT NULL AND editor_kind IN ('registered', 'ipv4') AND user_id IS NOT NULL)",
+          "g AS (SELECT *, t - lag(t) OVER (PARTITION BY page_id, editor_kind, user_id ORDER BY"
+          " t) AS gap FROM r)")
+    + "SELECT page_id, editor_kind, user_id, count(*) AS n_edits, CAST(max(gap) // 1000000 AS"
+    " BIGINT) AS longest_gap_seconds, count(*) FILTER (WHERE gap > CAST(2592000000000 AS"
+    " BIGINT)) AS n_returns FROM g GROUP BY ALL")

@@ -34,3 +34,10 @@ def approx_distinct_editors(spark: SparkSession, tables_dir: str, seed_list: str
     pages = cat.page_members(cat.exclusion_filter(members, excl))
     sketches = prof.page_editor_sketches(inp.cleaned(["page_id"]))
     return prof.approx_distinct_editors(closure, pages, sketches)
+
+
+def editor_return_gaps(spark: SparkSession, tables_dir: str, return_after_days: int = 30
+                       ) -> DataFrame:
+    """How long identifiable editors stay away from a page before editing it again."""
+    return prof.editor_return_gaps(Inputs(spark, tables_dir).cleaned(["page_id"]),
+                                   return_after_days)

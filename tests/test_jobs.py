@@ -241,3 +241,24 @@ def test_jobs_read_a_written_landing_table(spark, data_root, scratch):
              .select("rev_id").collect()})
     finally:
         spark.conf.unset(LANDING_TABLE_CONF)
+
+
+def test_return_gaps_against_brute_force(spark, data_root):
+    tables = f"{data_root}/odd"
+    got = {(r.page_id, r.editor_kind, r.user_id): (r.n_edits, r.longest_gap_seconds, r.n_returns)
+           for r in profiles.editor_return_gaps(spark, tables).collect()}
+    rows = (Inputs(spark, tables).cleaned(["page_id"])
+            .where(F.col("ts").isNotNull() & F.col("editor_kind").isin("registered", "ipv4")
+                   & F.col("user_id").isNotNull())
+            .select("page_id", "editor_kind", "user_id", F.unix_micros("ts").alias("t"))
+            .collect())
+    groups = {}
+    for r in rows:
+        groups.setdefault((r.page_id, r.editor_kind, r.user_id), []).append(r.t)
+    want = {}
+    for key, times in groups.items():
+        times.sort()
+        gaps = [b - a for a, b in zip(times, times[1:])]
+        want[key] = (len(times), max(gaps) // 1_000_000 if gaps else None,
+                     sum(g > 30 * 86_400 * 1_000_000 for g in gaps))
+    assert got == want

@@ -86,6 +86,7 @@ JOBS = {
     "cohort_activity": (history.cohort_activity, rs.COHORT_ACTIVITY_SQL),
     "exclusion_impact": (crawl.exclusion_impact, rs.EXCLUSION_IMPACT_SQL),
     "title_history_export": (history.title_history_export, rs.TITLE_HISTORY_EXPORT_SQL),
+    "editor_return_gaps": (profiles.editor_return_gaps, rs.EDITOR_RETURN_GAPS_SQL),
 }
 
 
