@@ -92,8 +92,13 @@ CLEAN_COLUMNS = ("rev_id", "page_id", "page_title", "parent_id", "ts", "epoch",
 
 
 def clean_revision_stream(stream: DataFrame, salt: str = "") -> DataFrame:
-    """Each landed revision once, from its first landed copy, normalised and resolved."""
-    first = first_landed_copies(stream, ["rev_id"])
+    """Each landed revision once, from its first landed copy, normalised and resolved.
+
+    ``content`` and ``diff`` come after every column the clean table keeps in
+    the copy order, so copies that differ only there give the same clean
+    row; they are dropped before the choice and never reach Python.
+    """
+    first = first_landed_copies(stream.drop("content", "diff"), ["rev_id"])
     cleaned = land.resolve_editors(land.normalize_revisions(_typed(first)), salt)
     return cleaned.select(*CLEAN_COLUMNS)
 
