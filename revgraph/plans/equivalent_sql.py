@@ -222,8 +222,13 @@ CONTRIBUTION_CONSISTENCY_SQL = (
     " WHERE len(diff_fields) > 0")
 
 # Earliest copy per (page_id, rev_id) among the revisions of sync-target pages.
-TARGET_LANDING_CTE = LANDING_CTE.replace("PARTITION BY rev_id", "PARTITION BY page_id, rev_id").replace(
-    "FROM raw_revisions)", "FROM raw_revisions WHERE page_id IN (SELECT page_id FROM sync_targets))")
+TARGET_LANDING_CTE = (
+    "landing AS (SELECT page_id, page_title, rev_id, parent_id, iso_ts, user_name, raw_user_id,"
+    " anon IS NOT NULL AS is_anon, userhidden IS NOT NULL AS is_hidden, size, ns, comment,"
+    " content, diff, landed_at FROM (SELECT *, row_number() OVER (PARTITION BY page_id, rev_id"
+    " ORDER BY landed_at ASC, " + ", ".join(f"{c} DESC NULLS LAST" for c in _RAW_COLS)
+    + ") AS _rn FROM raw_revisions WHERE page_id IN (SELECT page_id FROM sync_targets))"
+    " WHERE _rn = 1)")
 
 REVISION_DIFF_LANDING_SQL = (
     _with(TARGET_LANDING_CTE, "t AS (SELECT DISTINCT page_id FROM sync_targets)")
@@ -386,17 +391,15 @@ CATEGORY_DEPTH_EXPORT_SQL = (
     " AS size FROM articles a JOIN d ON a.min_depth <= d.depth JOIN landing l"
     " ON l.page_id = a.page_id")
 
+# Contributions keep their raw name for matching; cleaning replaces user_name.
 EDITOR_CONTRIBUTION_EXPORT_SQL = (
-    _with(TITLES_CTE, f"cl AS ({CONTRIBUTION_LANDING_SQL})", _cleaned_cte("cl"))
+    _with(TITLES_CTE, f"cl0 AS ({CONTRIBUTION_LANDING_SQL})",
+          "cl AS (SELECT *, user_name AS user_name_raw FROM cl0)", _cleaned_cte("cl"))
     + "SELECT t.title AS editor, c.page_id, c.user_id, c.page_title, c.user_name, c.ts,"
     " c.rev_id, c.size, c.ns, coalesce(c.comment, '') AS comment FROM (SELECT DISTINCT title"
     " FROM titles WHERE list_name = 'users' AND NOT excluded AND kind = 'user') t"
     " JOIN cleaned c ON c.user_name_raw = t.title")
 
-# The resolved name replaces user_name; the raw name is kept for matching.
-EDITOR_CONTRIBUTION_EXPORT_SQL = EDITOR_CONTRIBUTION_EXPORT_SQL.replace(
-    "cl AS (SELECT page_id,", "cl AS (SELECT user_name AS user_name_raw, page_id,")
-
 MOST_EDITED_ARTICLES_SQL = (
     "WITH h AS (" + REVISION_HISTORY_SQL + "), p AS (SELECT seed, page_id, arg_max(page_title,"
     " rev_id) AS page_title, count(DISTINCT rev_id) AS n_revisions FROM h GROUP BY ALL)"
