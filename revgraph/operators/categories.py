@@ -205,7 +205,7 @@ def unrepeated_articles(members: DataFrame, seeds: DataFrame, depth: int,
     edges = walk_edges(members, exclusions)
     need = closure.groupBy("category").agg(F.min("min_depth").alias("d"))
     unique = None
-    steps = StepTables()
+    steps = StepTables(every=3)
     for r in range(0, max(depth, -1) + 1):
         cats = need.where(F.col("d") <= depth - r).select("category")
         own = own_pages.join(cats, "category", "left_semi")

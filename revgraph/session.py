@@ -83,14 +83,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 class StepTables:
     """Materialises the per-step tables of an iterative job.
 
-    Every step is a reliable checkpoint in the shared checkpoint folder, so
-    plans stay small (a step never carries the plans of earlier ones) and a
-    lost executor never recomputes earlier steps.  ``add`` also reports
-    whether the step holds any row, which ends the loop early.
+    Steps are reliable checkpoints in the shared checkpoint folder, so plans
+    stay small and a lost executor never recomputes far back.  With
+    ``every=n`` only every n-th step is cut, for loops whose step refers to
+    the previous one once (the lineage then grows by at most n steps).
+    ``add`` also reports whether the step holds any row, which ends a loop
+    early; loops of fixed length skip that check.
     """
 
+    def __init__(self, every: int = 1):
+        self.every = every
+        self.steps = 0
+
     def add(self, df: DataFrame, check_empty: bool = True) -> tuple[DataFrame, bool]:
-        out = cut_lineage(df)
+        self.steps += 1
+        out = cut_lineage(df) if self.steps % self.every == 0 else df
         return out, (not out.isEmpty()) if check_empty else True
 
     def finish(self, result: DataFrame) -> DataFrame:
