@@ -325,3 +325,24 @@ def test_json_key_counts_see_presence_flags(spark):
                                      ('{"revid": 2, "user": "Ann", "comment": null}',)], "value string")
     got = {r.key: r.n_records for r in json_key_counts(records).collect()}
     assert got == {"revid": 2, "anon": 1, "user": 2, "comment": 1}
+
+
+def test_cycle_lengths_self_loop_and_long_cycle(spark):
+    members = cat.category_members(links(spark, [
+        ("Category:S", "subcat", None, "Category:S"),
+        ("Category:P", "subcat", None, "Category:Q1"), ("Category:Q1", "subcat", None, "Category:Q2"),
+        ("Category:Q2", "subcat", None, "Category:Q3"), ("Category:Q3", "subcat", None, "Category:Q1"),
+        ("Category:Q3", "subcat", None, "Category:Leaf"), ("category:q2", "subcat", None, "Category:Q3"),
+    ]))
+    got = {(r.category, r.cycle_length) for r in cat.category_cycles(members).collect()}
+    assert got == {("Category:S", 1), ("Category:Q1", 3), ("Category:Q2", 3), ("Category:Q3", 3)}
+
+
+def test_coverage_ignores_null_parents(spark):
+    df = raw(spark, [
+        dict(page_id=1, rev_id=10, parent_id=0), dict(page_id=1, rev_id=11, parent_id=None),
+        dict(page_id=1, rev_id=12, parent_id=11), dict(page_id=2, rev_id=20, parent_id=None),
+        dict(page_id=3, rev_id=30, parent_id=29), dict(page_id=3, rev_id=31, parent_id=28),
+    ])
+    got = {r.page_id: tuple(r)[1:] for r in diffs.history_coverage(df).collect()}
+    assert got == {1: (3, 0, True, None), 2: (1, 0, False, None), 3: (2, 2, False, 29)}
