@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from revgraph.llm.tables import read_table
 
@@ -309,7 +310,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     documents are left out.
     """
     marked = (labels.select("doc_id", "toxic").where("toxic IN (0, 1)")
-              .where(in_training(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+              .where(in_training(F.col("doc_id")))
+              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     sample = [marked.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
               for k, most in ((1, MOST_TOXIC), (0, MOST_CLEAN))]
     chosen = F.broadcast(sample[0].union(sample[1]))
@@ -327,7 +329,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text",
     existing column called ``name`` is replaced; all other columns stay.
     """
     docs = docs.drop(name)
-    schema = docs.schema.add(name, "double")
+    schema = StructType([*docs.schema.fields, StructField(name, DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = model.table()
