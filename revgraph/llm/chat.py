@@ -165,7 +165,7 @@ def read_turns(tree: DataFrame, tokenizer: str) -> DataFrame:
         coder = Tokenizer.from_str(tokenizer)
         for batch in batches:
             tokens = batch.column("tokens").to_pylist()
-            bounds = zip(batch.column("loss_start").to_pylist(), batch.column("loss_end").to_pylist())
+            bounds = zip(*(batch.column(c).to_pylist() for c in ("loss_start", "loss_end")))
             whole = coder.decode_batch(tokens, skip_special_tokens=False)
             learned = coder.decode_batch([t[a:b] for t, (a, b) in zip(tokens, bounds)],
                                          skip_special_tokens=False)
@@ -193,8 +193,8 @@ def formatted_conversations(conversations: DataFrame, tokenizer: str | None = No
     tree, paths = prefix_tree(conversations, tokenizer)
     turns = keep(read_turns(tree, tokenizer), "read-turns")
     listed = (paths.join(turns, "node").groupBy("conv_id")
-              .agg(F.array_sort(F.collect_list(F.struct("depth", "role", "text", "learned", "chars")))
-                   .alias("t")))
+              .agg(F.array_sort(F.collect_list(F.struct(
+                  "depth", "role", "text", "learned", "chars"))).alias("t")))
     text = F.array_join(F.transform("t", lambda t: F.concat(
         t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     learned = F.array_join(F.transform("t", lambda t: t["learned"]), "")

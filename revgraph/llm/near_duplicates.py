@@ -31,9 +31,9 @@ from revgraph.llm.tables import keep, read_table
 from revgraph.operators.network import connected_components
 
 #: A shingle is common from this many documents on, or from where at most so many are common.
-COMMON_FROM, MOST_COMMON = 32, 2_000_000
-CHUNK_CHARS = 6_000_000
-GROUP_TOKENS = 1 << 21
+COMMON_FROM, MOST_COMMON = 8, 2_000_000
+CHUNK_CHARS = 2_000_000
+GROUP_TOKENS = 1 << 22
 
 
 def needed_overlap(n: int) -> int:
@@ -71,9 +71,8 @@ def cut_by_bucket(tokens: np.ndarray, bits: int) -> np.ndarray:
 def common_shingles(docs: DataFrame, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Common shingles (their leading ``32 + bits`` bits) and their numbers of documents.
 
-    Counts every document's lower part in hash order, twice as long as a prefix.
-    A task adds up its own counts first, so a shingle found everywhere costs one
-    entry per chunk of text.
+    Counts all shingles of all documents.  A task adds up its own counts first, so
+    a shingle found everywhere costs one entry per chunk of text.
     """
     shift = np.uint64(32 - bits)
 
@@ -84,7 +83,7 @@ def common_shingles(docs: DataFrame, bits: int) -> tuple[np.ndarray, np.ndarray]
             for one in shingle_sets(texts):
                 if len(one) and (own := set_id(one)) not in seen:
                     seen.add(own)
-                    parts.append(one[:2 * (len(one) - needed_overlap(len(one)) + 1)])
+                    parts.append(one)
             if not parts:
                 continue
             tokens, counts = np.unique(np.concatenate(parts), return_counts=True)
@@ -300,8 +299,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    # About one shingle per six characters, of which a third is published.
-    bits = max(3, min(24, int(chars / 18 / GROUP_TOKENS).bit_length()))
+    # There is about one shingle per six characters.
+    bits = max(3, min(24, int(chars / 6 / GROUP_TOKENS).bit_length()))
     rule = PrefixRule(*common_shingles(docs, bits), bits)
     described = keep(describe(docs, rule), "shingle-sets")
     sets = described.where("n_shingles > 0").groupBy("set_id").agg(

@@ -128,8 +128,9 @@ class PieceCoder:
         found = self.run(new)
         if self.library:
             bare = [word.removeprefix(SPACE) if self.prefix else word for word in new]
-            self.differing.update(word for word, ids, same in zip(
-                new, found, self.library.encode(bare, num_threads=1)) if word != SPACE and ids != same)
+            expected = self.library.encode(bare, num_threads=1)
+            self.differing.update(word for word, ids, same in zip(new, found, expected)
+                                  if word != SPACE and ids != same)
         self.known.update((word, array("i", ids).tobytes()) for word, ids in zip(new, found))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, one)), np.int32)
                 for one in words]
@@ -141,8 +142,8 @@ class PieceCoder:
         return self.library.encode(text) == ids.tolist()
 
     def decode(self, ids: list[int] | None) -> str:
-        text = b"".join(map(self.pieces.__getitem__, ids if ids is not None else ())).decode("utf-8", "replace")
-        return text.removeprefix(self.prefix)
+        data = b"".join(map(self.pieces.__getitem__, [] if ids is None else ids))
+        return data.decode("utf-8", "replace").removeprefix(self.prefix)
 
 
 def text_chunks(texts: list[str | None]) -> Iterator[list[str]]:
