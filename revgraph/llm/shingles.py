@@ -10,6 +10,7 @@ _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 #: A random value for every byte, the capitals A to Z sharing that of their small letters.
 _BYTES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BYTES[65:91] = _BYTES[97:123]
+_EXACT_BYTES = np.random.default_rng(12).integers(1, 1 << 63, 256, dtype=np.uint64)
 #: An odd multiplier and its inverse modulo 2**64.
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
@@ -31,6 +32,19 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     return (large[:, None] * small[None, :]).reshape(-1)[:n]
 
 
+def rolling_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums from which the hash of any stretch of the bytes follows."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_EXACT_BYTES[data] * powers(_STEP, len(data)), out=total[1:])
+    return total, powers(_BACK, len(data) + 1)
+
+
+def rolling_hashes(total: np.ndarray, back: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all strings of ``width`` bytes, by where they start."""
+    n = len(total) - width
+    return mix((total[width:] - total[:n]) * back[:n]) if n > 0 else total[:0]
+
+
 def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and hash of every word in a byte array; words are parted by white space."""
     space = _SPACE[data]
