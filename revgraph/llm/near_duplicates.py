@@ -34,6 +34,9 @@ from revgraph.operators.network import connected_components
 COMMON_FROM, MOST_COMMON = 8, 2_000_000
 CHUNK_CHARS = 2_000_000
 GROUP_TOKENS = 1 << 22
+#: Sets above this size keep whole hashes when they are compared.
+LONG_SET = 2000
+STRAY_BLOCK, MEMBER_BLOCK, BLOCK_SHINGLES = 512, 2048, 4096
 
 
 def needed_overlap(n: int) -> int:
@@ -221,46 +224,53 @@ def rare_candidates(docs: DataFrame, rule: PrefixRule, bits: int) -> DataFrame:
             .where("shared >= needed").select("a", "b"))
 
 
-def verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose whole shingle sets have a similarity of at least 0.8."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    owners = keep(sets.join(wanted, "set_id").select("owner"), "candidate-owners")
+def whole_sets(wanted: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The packed shingles of the sets in ``wanted``, computed from one document each.
+
+    Half of each hash tells the shingles of two ordinary documents apart; long ones
+    keep whole hashes.
+    """
+    owners = keep(sets.join(wanted.distinct(), "set_id").select("owner"), "set-owners")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_chunks(batches):
             found = shingle_sets(texts)
             yield pa.RecordBatch.from_pydict({
                 "set_id": pa.array([set_id(one) for one in found], pa.int64()),
-                "shingles": pa.array([pack(one) for one in found], pa.binary())})
+                "shingles": pa.array([(one if len(one) > LONG_SET else halves(one)).tobytes()
+                                      for one in found], pa.binary())})
+
+    texts = (docs.join(owners, docs["doc_id"] == owners["owner"], "left_semi")
+             .select("doc_id", "text"))
+    return keep(texts.mapInArrow(whole, "set_id bigint, shingles binary")
+                .dropDuplicates(["set_id"]).join(sets.drop("owner"), "set_id"), "whole-sets")
+
+
+def halves(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(32)).astype(np.uint32)
 
-    def pack(one: np.ndarray) -> bytes:
-        # Half of each hash tells the shingles of two ordinary documents apart.
-        return one.tobytes() if len(one) > 2000 else (one >> np.uint64(32)).astype("u4").tobytes()
 
-    def unpack(packed: bytes, long: bool) -> np.ndarray:
-        return np.frombuffer(packed, np.uint64 if long else np.uint32)
+def unpack(packed: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(packed, np.uint64 if n > LONG_SET else np.uint32)
 
+
+def verify(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """The pairs whose whole shingle sets have a similarity of at least 0.8."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b, n_a, n_b, left, right = (c.to_pylist() for c in batch.columns)
             linked = []
-            for size_a, size_b, one, two in zip(n_a, n_b, left, right):
-                one, two = unpack(one, size_a > 2000), unpack(two, size_b > 2000)
+            for n_a, n_b, one, two in zip(*(c.to_pylist() for c in batch.columns[2:])):
+                one, two = unpack(one, n_a), unpack(two, n_b)
                 if one.dtype != two.dtype:
-                    one, two = ((x >> np.uint64(32)).astype(np.uint32)
-                                if x.dtype == np.uint64 else x for x in (one, two))
+                    one, two = (halves(x) if x.dtype == np.uint64 else x for x in (one, two))
                 both = np.concatenate((one, two))
                 both.sort()
                 shared = int((both[1:] == both[:-1]).sum())
-                linked.append(100 * shared >= 80 * (size_a + size_b - shared))
+                linked.append(100 * shared >= 80 * (n_a + n_b - shared))
             kept = pa.array(linked, pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(kept),
                                               batch.column(1).filter(kept)], names=["src", "dst"])
 
-    texts = (docs.join(owners, docs["doc_id"] == owners["owner"], "left_semi")
-             .select("doc_id", "text"))
-    known = keep(texts.mapInArrow(whole, "set_id bigint, shingles binary")
-                 .dropDuplicates(["set_id"]).join(sets.drop("owner"), "set_id"), "candidate-sets")
     one = known.select(F.col("set_id").alias("a"), F.col("n_shingles").alias("n_a"),
                        F.col("shingles").alias("left"))
     two = known.select(F.col("set_id").alias("b"), F.col("n_shingles").alias("n_b"),
@@ -269,14 +279,76 @@ def verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
             .mapInArrow(compare, "src bigint, dst bigint"))
 
 
+def compare_blocks(strays: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+    """Links between two blocks of a crowd, from counts of shared shingles."""
+    if strays.empty or members.empty:
+        return pd.DataFrame({"src": [], "dst": []}, dtype=np.int64)
+
+    def flat(block: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        sets = [unpack(p, n) for p, n in zip(block["shingles"], block["n_shingles"])]
+        sets = [halves(x) if x.dtype == np.uint64 else x for x in sets]
+        return np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+
+    (left, row), (right, column) = flat(strays), flat(members)
+    both = np.intersect1d(left, right)
+    shared = np.zeros((len(strays), len(members)), np.float32)
+    for k in range(0, len(both), BLOCK_SHINGLES):
+        part = both[k:k + BLOCK_SHINGLES]
+        has = []
+        for values, owner, n in ((left, row, len(strays)), (right, column, len(members))):
+            at = np.searchsorted(part, values).clip(max=len(part) - 1)
+            met = part[at] == values
+            grid = np.zeros((n, len(part)), np.float32)
+            grid[owner[met], at[met]] = 1
+            has.append(grid)
+        shared += has[0] @ has[1].T
+    sizes = (strays["n_shingles"].to_numpy()[:, None] + members["n_shingles"].to_numpy())
+    linked = 100 * shared >= 80 * (sizes - shared)
+    linked &= strays["component"].to_numpy()[:, None] != members["component"].to_numpy()
+    a, b = np.nonzero(linked)
+    return pd.DataFrame({"src": strays["set_id"].to_numpy()[a],
+                         "dst": members["set_id"].to_numpy()[b]})
+
+
+def crowd_links(crowds: DataFrame, known: DataFrame) -> DataFrame:
+    """Links of the sets that are apart from their crowd's leader to all others in it.
+
+    ``crowds``: ``leader``, ``set_id``, ``component`` and ``stray``.  A crowd is dealt into
+    blocks, and a task compares two of them; only links leave it.
+    """
+    sizes = crowds.groupBy("leader").agg(
+        F.ceil(F.count_if("stray") / STRAY_BLOCK).alias("of_strays"),
+        F.ceil(F.count(F.lit(1)) / MEMBER_BLOCK).alias("of_members")).where("of_strays > 0")
+    rows = crowds.join(sizes, "leader").join(known, "set_id")
+    own = lambda n: F.pmod(F.xxhash64("set_id"), F.col(n))
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
+    columns = ["leader", "set_id", "component", "n_shingles", "shingles"]
+    strays = rows.where("stray").select(*columns, own("of_strays").alias("s"),
+                                        each("of_members").alias("m"))
+    members = rows.select(*columns, own("of_members").alias("m"), each("of_strays").alias("s"))
+    key = ["leader", "s", "m"]
+    return strays.toDF(*strays.columns).groupBy(*key).cogroup(members.groupBy(*key)).applyInPandas(
+        compare_blocks, "src bigint, dst bigint")
+
+
 def similar_size(a: str, b: str):
     return 5 * F.least(a, b) >= 4 * F.greatest(a, b)
 
 
+def crowd_leaders(common: DataFrame, *columns: str) -> DataFrame:
+    """The set with the fewest rare shingles in its prefix, for every common shingle.
+
+    Copies with many changes each differ from one another more than from the text
+    that they come from, which has no shingle of its own.
+    """
+    rare = F.col("n_shingles") - F.ceil(F.col("n_shingles") * 4 / 5) + F.col("needed")
+    return common.groupBy("token").agg(
+        F.min(F.struct(rare.alias("rare"), "set_id", *columns)).alias("leader"))
+
+
 def crowd_candidates(common: DataFrame) -> DataFrame:
     """Pairs of each set with the leader of every common shingle in its prefix."""
-    leaders = common.groupBy("token").agg(F.min(F.struct("set_id", "n_shingles")).alias("leader"))
-    return (common.join(leaders, "token")
+    return (common.join(crowd_leaders(common, "n_shingles"), "token")
             .where(F.col("set_id") != F.col("leader.set_id"))
             .where(similar_size("n_shingles", "leader.n_shingles"))
             .select(F.col("leader.set_id").alias("a"), F.col("set_id").alias("b")).distinct())
@@ -310,26 +382,22 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .select("set_id", "n_shingles", "needed", F.explode("common").alias("token")), "crowds")
     pairs = keep(rare_candidates(docs, rule, bits).union(crowd_candidates(common)).distinct(),
                  "candidate-pairs")
-    edges = keep(verify(pairs, docs, sets), "links")
+    in_pairs = pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
+    known = whole_sets(in_pairs.union(common.select("set_id")), docs, sets)
+    edges = keep(verify(pairs, known), "links")
     components = component_of(edges)
 
-    # Sets that could link through common shingles alone and are apart from their leader.
+    # Sets that meet in common shingles alone and are apart from their leader.
     placed = (common.join(components, "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id")))
-    leaders = placed.groupBy("token").agg(
-        F.min(F.struct("set_id", "component")).alias("leader"))
-    stray = (placed.join(leaders, "token").where(F.col("component") != F.col("leader.component"))
-             .select("token", *(F.col(c).alias(f"_{c}") for c in
-                                ("set_id", "n_shingles", "component", "needed"))))
-    rest = keep(
-        stray.join(placed, "token")
-        .where(F.col("_component") != F.col("component"))
-        .where((F.col("_needed") <= 0) | (F.col("needed") <= 0))
-        .where(similar_size("_n_shingles", "n_shingles"))
-        .select(F.least("_set_id", "set_id").alias("a"), F.greatest("_set_id", "set_id").alias("b"))
-        .distinct().join(pairs, ["a", "b"], "left_anti"), "remaining-pairs")
-    if not rest.isEmpty():
-        components = component_of(edges.union(verify(rest, docs, sets)))
+    crowds = keep(
+        placed.join(crowd_leaders(placed, "component"), "token")
+        .groupBy(F.col("leader.set_id").alias("leader"), "set_id", "component")
+        .agg(F.first(F.col("component") != F.col("leader.component")).alias("stray")),
+        "crowd-members")
+    more = keep(crowd_links(crowds, known), "crowd-links")
+    if not more.isEmpty():
+        components = component_of(edges.union(more))
 
     owned = sets.join(components, "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
