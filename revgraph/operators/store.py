@@ -1,8 +1,6 @@
 """The revision store: which landed revisions it holds, lacks or holds twice.
 
-Every comparison works on distinct ``(page_id, rev_id)`` keys, so text
-columns are never shuffled to decide what to store; the full rows of the
-missing keys are fetched afterwards by a semi join.
+Every comparison works on distinct ``(page_id, rev_id)`` keys and reads no text.
 """
 
 from __future__ import annotations
@@ -71,12 +69,6 @@ def sync_status(pages: DataFrame, source_keys: DataFrame, store_keys: DataFrame)
         "n_pending", F.col("n_missing") + F.col("n_orphaned"))
 
 
-def missing_rows(source_rows: DataFrame, store: DataFrame) -> DataFrame:
-    """Source rows (already one per key) whose key the store does not hold."""
-    held = store.select(*STORE_KEY).distinct()
-    return source_rows.join(held, list(STORE_KEY), "left_anti").select(*source_rows.columns)
-
-
 def pages_without_revisions(pages: DataFrame, landed: DataFrame) -> DataFrame:
     """Target pages with no landed revision: reported by a sync, never a failure."""
     return pages.select("page_id").distinct().join(

@@ -16,20 +16,27 @@ from revgraph.streaming import ingest
 STORE_SOURCE_COLUMNS = ["page_id", "page_title", "rev_id", "parent_id", "iso_ts", "user_name",
                         "raw_user_id", "comment", "diff"]
 
+CLEAN_COLUMNS = ("rev_id", "page_id", "page_title", "parent_id", "ts", "epoch", "editor_kind",
+                 "user_id", "user_name", "size", "ns", "comment")
+CLEAN_SOURCE_COLUMNS = ("page_id", "page_title", "rev_id", "parent_id", "iso_ts", "user_name",
+                        "raw_user_id", "is_anon", "is_hidden", "size", "ns", "comment")
+
 
 def _targets(inp: Inputs) -> DataFrame:
     return st.target_pages(inp.tables.sync_targets)
 
 
-def source_rows(inp: Inputs, pages: DataFrame) -> DataFrame:
-    """Landed revisions of the given pages, one per ``(page_id, rev_id)``, as store rows.
+def missing_rows(raw: DataFrame, pages: DataFrame, store: DataFrame) -> DataFrame:
+    """Landed revisions of the given pages that the store lacks, as store rows.
 
-    The page filter runs on the raw records, before the choice of the
-    earliest copy of each key, so only target pages are shuffled.
+    Pages and stored keys are taken out of the raw records first, so the text of
+    stored revisions is never shuffled to choose among its copies.
     """
-    raw = inp.tables.raw_revisions.join(pages, "page_id", "left_semi")
-    return land.to_store_rows(land.revision_landing(raw, STORE_SOURCE_COLUMNS,
-                                                    key=("page_id", "rev_id")))
+    held = store.select(*st.STORE_KEY).distinct()
+    wanted = (raw.join(pages, "page_id", "left_semi")
+              .join(held, list(st.STORE_KEY), "left_anti"))
+    return land.to_store_rows(land.revision_landing(wanted, STORE_SOURCE_COLUMNS,
+                                                    key=st.STORE_KEY))
 
 
 def _source_keys(inp: Inputs, pages: DataFrame) -> DataFrame:
@@ -40,26 +47,26 @@ def _source_keys(inp: Inputs, pages: DataFrame) -> DataFrame:
 def stored_revisions(spark: SparkSession, tables_dir: str, page_ids: DataFrame | None = None
                      ) -> DataFrame:
     """Store rows of the given pages (default: every sync target), unchanged."""
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs.of(spark, tables_dir)
     pages = _targets(inp) if page_ids is None else page_ids
     return st.stored_revisions(inp.tables.revision_store, pages)
 
 
 def store_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revisions held by more than one store row."""
-    return st.store_duplicates(Inputs(spark, tables_dir).tables.revision_store)
+    return st.store_duplicates(Inputs.of(spark, tables_dir).tables.revision_store)
 
 
 def store_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per target page, revisions landed but not stored and stored but not landed."""
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs.of(spark, tables_dir)
     pages = _targets(inp)
     return st.reconcile(_source_keys(inp, pages), st.stored_keys(inp.tables.revision_store, pages))
 
 
 def sync_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per target page, how far the store lags the landed revisions."""
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs.of(spark, tables_dir)
     pages = _targets(inp)
     return st.sync_status(pages, _source_keys(inp, pages),
                           st.stored_keys(inp.tables.revision_store, pages))
@@ -67,64 +74,92 @@ def sync_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def diff_store_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The store rows a sync run would append: target revisions not yet stored."""
-    inp = Inputs(spark, tables_dir)
-    return st.missing_rows(source_rows(inp, _targets(inp)), inp.tables.revision_store)
+    inp = Inputs.of(spark, tables_dir)
+    return missing_rows(inp.tables.raw_revisions, _targets(inp), inp.tables.revision_store)
 
 
-def sync_store(spark: SparkSession, tables_dir: str, store_path: str
-               ) -> tuple[DataFrame, DataFrame]:
-    """Append every missing target revision to the Parquet store at ``store_path``.
+def append_missing(raw: DataFrame, pages: DataFrame, store_path: str) -> DataFrame:
+    """Append the revisions that the Parquet store at ``store_path`` lacks; return them.
 
     New rows get store ids above the largest one stored, numbered in key
     order.  They are materialised before the append, so the store is never
-    read and written by the same job.  A stopped run leaves either all or
-    none of its files (the commit protocol), and a rerun appends only what
-    is still missing.  Returns ``(appended rows, target pages without any
-    landed revision)``; the latter are reported, not treated as failures.
+    read and written by the same job.
     """
-    inp = Inputs(spark, tables_dir)
-    pages = _targets(inp)
-    store = spark.read.schema(REVISION_STORE).parquet(store_path)
-    fresh = st.missing_rows(source_rows(inp, pages), store)
+    store = raw.sparkSession.read.schema(REVISION_STORE).parquet(store_path)
     top = store.agg(F.max("store_id")).first()[0] or 0
-    numbered = global_row_number(fresh, [F.col("page_id"), F.col("rev_id")], "_pos")
+    numbered = global_row_number(missing_rows(raw, pages, store),
+                                 [F.col("page_id"), F.col("rev_id")], "_pos")
     rows = cut_lineage(numbered.select(
         (F.lit(top) + F.col("_pos") + 1).alias("store_id"), *st.STORE_ROW_COLUMNS))
     rows.write.mode("append").parquet(store_path)
+    return rows
+
+
+def sync_store(spark: SparkSession, tables_dir: str, store_path: str
+               ) -> tuple[DataFrame, DataFrame]:
+    """Append every missing target revision to the Parquet store at ``store_path``.
+
+    A stopped run leaves either all or none of its files (the commit protocol),
+    and a rerun appends only what is still missing.  Returns ``(appended rows,
+    target pages without any landed revision)``; the latter are reported, not
+    treated as failures.
+    """
+    inp = Inputs.of(spark, tables_dir)
+    pages = _targets(inp)
+    rows = append_missing(inp.tables.raw_revisions, pages, store_path)
     unlanded = st.pages_without_revisions(pages, inp.tables.raw_revisions.select("page_id"))
     return rows, unlanded
 
 
-def diff_store_stream_sync(spark: SparkSession, tables_dir: str, output: str | None = None,
-                           checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+def diff_store_stream_sync(spark: SparkSession, tables_dir: str, store_path: str | None = None,
+                           staging: str | None = None, checkpoint: str | None = None,
+                           max_files_per_trigger: int | None = None,
                            landing_path: str | None = None) -> DataFrame:
-    """Stream the landed revisions into the store's additions, each key once.
+    """Stream landed revisions and append to the store those it lacks, each key once.
 
-    Runs the stream until everything landed so far is consumed and returns
-    the rows it has added.  ``output`` and ``checkpoint`` default to new
-    folders under the session's checkpoint folder; pass the same ones again
-    to resume a stopped run.
+    Stages everything landed so far, then appends the missing revisions of the sync
+    targets to the store at ``store_path`` and returns the rows added.  Pass the same
+    folders again to resume a stopped run: what is staged stays staged, and what is
+    stored is not added again.  By default the folders are new ones under the
+    session's checkpoint folder, and the store is a copy of the landed one.
     """
-    inp = Inputs(spark, tables_dir)
-    output = output or scratch_path(spark, "store-stream-out")
-    checkpoint = checkpoint or scratch_path(spark, "store-stream-ckpt")
-    path = landing_path or ingest.single_file_glob(inp.tables.path("raw_revisions"))
-    stream = ingest.landed_revision_stream(spark, path, max_files_per_trigger)
-    rows = ingest.store_sync_stream(stream, inp.tables.sync_targets, inp.tables.revision_store)
-    ingest.run_to_parquet(rows, output, checkpoint).awaitTermination()
-    return spark.read.parquet(output).select(*st.STORE_ROW_COLUMNS)
+    inp = Inputs.of(spark, tables_dir)
+    if store_path is None:
+        store_path = scratch_path(spark, "store")
+        inp.tables.revision_store.write.parquet(store_path)
+    staged = ingest.stage_landed(
+        spark, landing_path or ingest.single_file_glob(inp.tables.path("raw_revisions")),
+        staging or scratch_path(spark, "store-staging"),
+        checkpoint or scratch_path(spark, "store-checkpoint"), list(land.RAW_REVISION_COLUMNS),
+        max_files_per_trigger)
+    return append_missing(staged, _targets(inp), store_path).select(*st.STORE_ROW_COLUMNS)
 
 
 def streaming_revision_clean(spark: SparkSession, tables_dir: str, output: str | None = None,
-                             checkpoint: str | None = None,
+                             staging: str | None = None, checkpoint: str | None = None,
                              max_files_per_trigger: int | None = None,
                              landing_path: str | None = None, salt: str = "") -> DataFrame:
-    """Stream the landed revisions into a clean revision table, once per revision."""
-    inp = Inputs(spark, tables_dir)
-    output = output or scratch_path(spark, "clean-stream-out")
-    checkpoint = checkpoint or scratch_path(spark, "clean-stream-ckpt")
-    path = landing_path or ingest.single_file_glob(inp.tables.path("raw_revisions"))
-    stream = ingest.landed_revision_stream(spark, path, max_files_per_trigger)
-    ingest.run_to_parquet(ingest.clean_revision_stream(stream, salt), output,
-                          checkpoint).awaitTermination()
-    return spark.read.parquet(output).select(*ingest.CLEAN_COLUMNS)
+    """Stream landed revisions into a clean revision table, once per revision.
+
+    Stages everything landed so far and appends the revisions that the table at
+    ``output`` lacks, each from its first landed copy.  Returns the whole table.
+    """
+    inp = Inputs.of(spark, tables_dir)
+    output = output or scratch_path(spark, "clean-revisions")
+    columns = [c for c in land.RAW_REVISION_COLUMNS if c not in ("content", "diff")]
+    staged = ingest.stage_landed(
+        spark, landing_path or ingest.single_file_glob(inp.tables.path("raw_revisions")),
+        staging or scratch_path(spark, "clean-staging"),
+        checkpoint or scratch_path(spark, "clean-checkpoint"), columns, max_files_per_trigger)
+
+    def clean(raw: DataFrame) -> DataFrame:
+        landed = land.revision_landing(raw, CLEAN_SOURCE_COLUMNS)
+        return land.resolve_editors(land.normalize_revisions(landed), salt).select(*CLEAN_COLUMNS)
+
+    # An empty append creates the table where there is none.
+    clean(staged.limit(0)).write.mode("append").parquet(output)
+    schema = clean(staged).schema
+    known = spark.read.schema(schema).parquet(output).select("rev_id")
+    fresh = cut_lineage(clean(staged.join(known, "rev_id", "left_anti")))
+    fresh.write.mode("append").parquet(output)
+    return spark.read.schema(schema).parquet(output)

@@ -1,29 +1,17 @@
-"""Structured Streaming ingest of landed revisions: a clean table and the store sync.
+"""Structured Streaming ingest of landed revisions.
 
-Both jobs read landed rows with a fixed schema, keep each revision once (its
-first landed copy, chosen inside each micro-batch; a key-only state drops
-keys seen in earlier batches), and transform the kept rows with stateless
-column expressions.  There is deliberately no watermark: history arrives
-years late, and a lateness cut-off would drop back-filled revisions.  Keys
-already stored before the stream starts are removed by a join with the
-store's key set, so the state only ever holds keys this stream itself has
-written.  Output goes to a Parquet file sink, whose commit log together with
-the checkpoint gives exactly-once output across restarts.
-
-For very large key sets configure the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``).
+A stream appends landed records to a staging table and does nothing else: each file
+is staged once, whatever stops in between.  Choosing every revision's earliest copy
+and leaving out what is stored already is batch work over the staged records, which
+a job repeats safely (see ``revgraph.plans.sync``).  There is no watermark, because
+history arrives years late and a lateness cut-off would drop back-filled revisions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from revgraph.operators import landing as land
 from revgraph.schemas import RAW_REVISIONS
 
 
@@ -46,79 +34,6 @@ def landed_revision_stream(spark: SparkSession, path: str, max_files_per_trigger
     return reader.parquet(path)
 
 
-def best_copies(frame: pd.DataFrame, key: Sequence[str], columns: Sequence[str]) -> pd.DataFrame:
-    """Of each key's copies in ``frame``, the earliest landed, ties to the greatest row.
-
-    Columns compare in table order with nulls lowest, the rule the batch
-    landing table uses for copies that arrived at the same time.
-    """
-    if frame.empty:
-        return frame
-    order = [*key, "landed_at", *columns]
-    ascending = [True] * (len(key) + 1) + [False] * len(columns)
-    ranked = frame.sort_values(order, ascending=ascending, na_position="last", kind="stable")
-    return ranked.drop_duplicates(subset=list(key), keep="first")
-
-
-def first_landed_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's first landed copy, emitted once across all micro-batches.
-
-    Within a micro-batch the rows are clustered by key and every task keeps
-    the best copy of each of its keys with one vectorised pandas sort
-    (Arrow batches, no per-key Python call).  Across micro-batches a
-    key-only deduplication state drops keys already emitted.  Landed rows
-    stream in arrival order, so a key's earliest copy is in its first batch.
-    """
-    columns = [c for c in stream.columns if c not in ("landed_at", *key)]
-    schema = stream.schema
-
-    def per_task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(frames)
-        if parts:
-            yield best_copies(pd.concat(parts, ignore_index=True), key, columns)
-
-    clustered = stream.repartition(*key)
-    return clustered.mapInPandas(per_task, schema).dropDuplicates(list(key))
-
-
-def _typed(stream: DataFrame) -> DataFrame:
-    """Presence flags read as booleans, as in the batch landing table."""
-    return (stream.withColumn("is_anon", F.col("anon").isNotNull())
-                  .withColumn("is_hidden", F.col("userhidden").isNotNull()))
-
-
-CLEAN_COLUMNS = ("rev_id", "page_id", "page_title", "parent_id", "ts", "epoch", "editor_kind",
-                 "user_id", "user_name", "size", "ns", "comment")
-
-
-def clean_revision_stream(stream: DataFrame, salt: str = "") -> DataFrame:
-    """Each landed revision once, from its first landed copy, normalised and resolved.
-
-    ``content`` and ``diff`` come after every column the clean table keeps in
-    the copy order, so copies that differ only there give the same clean
-    row; they are dropped before the choice and never reach Python.
-    """
-    first = first_landed_copies(stream.drop("content", "diff"), ["rev_id"])
-    cleaned = land.resolve_editors(land.normalize_revisions(_typed(first)), salt)
-    return cleaned.select(*CLEAN_COLUMNS)
-
-
-def store_sync_stream(stream: DataFrame, targets: DataFrame, store: DataFrame) -> DataFrame:
-    """Store rows of sync-target revisions not yet stored, each key once.
-
-    ``targets`` and ``store`` are static tables; the stream is joined with
-    the target pages and with the store's distinct keys (stateless
-    stream-static joins), then each ``(page_id, rev_id)`` keeps its first
-    landed copy.
-    """
-    pages = targets.select("page_id").distinct()
-    held = store.select("page_id", "rev_id").distinct().withColumn("_held", F.lit(True))
-    wanted = stream.join(pages, "page_id", "left_semi")
-    fresh = (wanted.join(held, ["page_id", "rev_id"], "left").where(F.col("_held").isNull())
-                   .drop("_held"))
-    return land.to_store_rows(_typed(first_landed_copies(fresh, ["page_id", "rev_id"])))
-
-
 def run_to_parquet(df: DataFrame, path: str, checkpoint: str, available_now: bool = True,
                    processing_time: str | None = None) -> StreamingQuery:
     """Start appending a stream to a Parquet folder with a checkpoint.
@@ -134,3 +49,11 @@ def run_to_parquet(df: DataFrame, path: str, checkpoint: str, available_now: boo
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start(path)
+
+
+def stage_landed(spark: SparkSession, path: str, staging: str, checkpoint: str,
+                 columns: list[str], max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append what has newly landed to the staging table, and return all of that table."""
+    stream = landed_revision_stream(spark, path, max_files_per_trigger).select(*columns)
+    run_to_parquet(stream, staging, checkpoint).awaitTermination()
+    return spark.read.schema(stream.schema).parquet(staging)
