@@ -19,7 +19,7 @@ def history_csv_export(spark: SparkSession, tables_dir: str, header: bool = True
 
     Revisions are ordered by page, parsed time (nulls first) and revision id.
     """
-    landing = Inputs(spark, tables_dir).landing(
+    landing = Inputs.of(spark, tables_dir).landing(
         ["page_id", "page_title", "rev_id", "iso_ts", "user_name", "raw_user_id", "is_anon",
          "is_hidden", "size"])
     rows = land.resolve_editors(landing, salt).select(
@@ -39,7 +39,7 @@ def contribution_rows(inp: Inputs, salt: str = "") -> DataFrame:
 def quoted_export(spark: SparkSession, tables_dir: str, layout: str = "contribs9",
                   all_fields: bool = False) -> DataFrame:
     """Legacy quoted lines of all landed contributions, one per revision."""
-    rows = contribution_rows(Inputs(spark, tables_dir))
+    rows = contribution_rows(Inputs.of(spark, tables_dir))
     return ex.quoted_lines(rows, layout, all_fields)
 
 
@@ -92,8 +92,8 @@ def write_category_depth_export(spark: SparkSession, tables_dir: str, out_dir: s
 
     rows = category_depth_export(spark, tables_dir, seed_list, depths).withColumn(
         "output_name", ex.output_name(F.col("seed")))
-    out = (rows.repartition("output_name", "depth")
-               .sortWithinPartitions("output_name", "depth", "page_id", "iso_ts", "rev_id"))
+    order = ["output_name", "depth", "page_id", "iso_ts", "rev_id"]
+    out = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     (out.drop("seed").write.mode(mode).option("partitionOverwriteMode", "dynamic")
         .partitionBy("output_name", "depth")
         .option("header", False).option("quote", '"').option("escape", '"')
@@ -107,15 +107,15 @@ def write_title_history_export(spark: SparkSession, tables_dir: str, path: str,
                                mode: str = "append") -> None:
     """Append one title's history to a revisions7 CSV: pages by id, then time and revision.
 
-    A range repartition on the page keeps whole pages together and orders
-    the part files, so reading them in name order gives the export order.
+    A range repartition orders the part files, so reading them in name order gives
+    the export order; a page with many revisions spreads over several files.
     """
     from revgraph.plans.history import title_history_export
 
     rows = title_history_export(spark, tables_dir, title, depth).withColumn(
         "ts", parse_iso_instant(F.col("timestamp")))
-    ordered = rows.repartitionByRange("page_id").sortWithinPartitions(
-        "page_id", F.col("ts").asc_nulls_first(), "rev_id")
+    order = _ordered("page_id", "ts", "rev_id")
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     ex.write_csv(ordered, path, "revisions7", header=header, mode=mode)
 
 
@@ -127,13 +127,12 @@ def write_editor_contribution_export(spark: SparkSession, tables_dir: str, out_d
     rows = editor_contribution_export(spark, tables_dir).withColumn(
         "output_name", ex.output_name(F.col("editor")))
     if quoted:
-        lines = (rows.join(land.contribution_landing(Inputs(spark, tables_dir).tables
+        lines = (rows.join(land.contribution_landing(Inputs.of(spark, tables_dir).tables
                                                      .contributions)
                            .select("rev_id", F.col("iso_ts").alias("timestamp")), "rev_id")
                      .withColumn("line", ex.quoted_line("contribs9")))
-        out = (lines.repartition("output_name")
-                    .sortWithinPartitions("output_name", F.col("ts").asc_nulls_first(),
-                                          "rev_id"))
+        order = _ordered("output_name", "ts", "rev_id")
+        out = lines.repartitionByRange(*order).sortWithinPartitions(*order)
         (out.select("output_name", "line").write.mode(mode)
             .option("partitionOverwriteMode", "dynamic").partitionBy("output_name")
             .option("lineSep", ex.CRLF).text(out_dir))
@@ -148,8 +147,7 @@ def write_cohort_revision_export(spark: SparkSession, tables_dir: str, out_dir:
     from revgraph.plans.history import cohort_revision_export
 
     rows = cohort_revision_export(spark, tables_dir)
-    (rows.repartition("topic", "era")
-         .sortWithinPartitions("topic", "era", "year", "page_id",
-                               F.col("ts").asc_nulls_first(), "rev_id")
+    order = _ordered("topic", "era", "year", "page_id", "ts", "rev_id")
+    (rows.repartitionByRange(*order).sortWithinPartitions(*order)
          .write.mode(mode).option("partitionOverwriteMode", "dynamic")
          .partitionBy("topic", "era").parquet(out_dir))

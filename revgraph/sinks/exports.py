@@ -121,12 +121,11 @@ def write_partitioned(df: DataFrame, path: str, key: str, fmt: str = "parquet",
                       mode: str = "overwrite", order: Sequence[Column] = ()) -> None:
     """One output folder per value of ``key``; overwriting replaces only touched keys.
 
-    Rows are clustered by key (a hash shuffle, no global sort) and ordered
-    inside each task, so each output is written by the tasks holding it.
+    Rows are range-partitioned by key and order, so several tasks write an output that
+    holds many rows, each an ordered stretch of it in a file of its own.
     """
-    out = df.repartition(key)
-    if order:
-        out = out.sortWithinPartitions(key, *order)
+    within = order or [F.xxhash64(*df.columns)]
+    out = df.repartitionByRange(F.col(key), *within).sortWithinPartitions(F.col(key), *within)
     writer = (out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
                  .partitionBy(key).format(fmt))
     if fmt == "csv":
