@@ -19,10 +19,6 @@ from revgraph.functions.titles import normalize_title
 from revgraph.session import StepTables, cut_lineage
 
 PATH_COUNT = DecimalType(38, 0)
-# The subcategory edge table is broadcast to every level's join when it has at
-# most this many rows (two titles each); larger graphs use a shuffle join on
-# the parent, for which the edges are already partitioned.
-MAX_BROADCAST_EDGES = 200_000
 
 
 def category_members(links: DataFrame) -> DataFrame:
@@ -40,14 +36,14 @@ def category_members(links: DataFrame) -> DataFrame:
 
 
 def exclusion_filter(members: DataFrame, exclusions: DataFrame | None) -> DataFrame:
-    """Drop links whose category or member title is excluded (exact, cleaned match).
+    """Drop links whose category or member title is excluded (exact match of clean titles).
 
     Descendants of an excluded category keep their own links; whether they are
     reached is left to the traversal.
     """
     if exclusions is None:
         return members
-    titles = exclusions.select(normalize_title(F.col("title")).alias("_x")).distinct()
+    titles = exclusions.select(F.col("title").alias("_x")).distinct()
     kept = members.join(titles, members["category"] == titles["_x"], "left_anti")
     return kept.join(titles, kept["member_title"] == titles["_x"], "left_anti")
 
@@ -68,9 +64,9 @@ def page_members(members: DataFrame) -> DataFrame:
 
 def live_seeds(seeds: DataFrame, exclusions: DataFrame | None) -> DataFrame:
     """Distinct seed titles, minus excluded ones: ``(seed)``."""
-    out = seeds.select(normalize_title(F.col("seed")).alias("seed")).distinct()
+    out = seeds.select("seed").distinct()
     if exclusions is not None:
-        titles = exclusions.select(normalize_title(F.col("title")).alias("seed"))
+        titles = exclusions.select(F.col("title").alias("seed"))
         out = out.join(titles, "seed", "left_anti")
     return out
 
@@ -79,13 +75,9 @@ def walk_edges(members: DataFrame, exclusions: DataFrame | None) -> DataFrame:
     """Subcategory edges of the filtered graph, materialised once per traversal.
 
     Hash-partitioned by ``parent`` before the checkpoint, so each level's join
-    only moves the (small) frontier.  When the counted edge table is small
-    enough it is marked for broadcast instead.
+    only moves the (small) frontier.
     """
-    edges = cut_lineage(subcat_edges(exclusion_filter(members, exclusions)).repartition("parent"))
-    if edges.count() <= MAX_BROADCAST_EDGES:
-        return F.broadcast(edges)
-    return edges
+    return cut_lineage(subcat_edges(exclusion_filter(members, exclusions)).repartition("parent"))
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -121,7 +113,7 @@ def category_closure(members: DataFrame, seeds: DataFrame, depth: int,
             break
         parts.append(fresh)
         frontier = fresh
-    return steps.finish(_union(parts))
+    return _union(parts)
 
 
 def category_articles(members: DataFrame, seeds: DataFrame, depth: int,
@@ -172,8 +164,8 @@ def article_path_counts(members: DataFrame, seeds: DataFrame, depth: int,
                 break
             parts.append(step)
             frontier = step
-        walks = steps.finish(_union(parts).groupBy("seed", "category").agg(
-            F.sum("n").cast(PATH_COUNT).alias("n")))
+        walks = _union(parts).groupBy("seed", "category").agg(
+            F.sum("n").cast(PATH_COUNT).alias("n"))
     pages = (page_members(graph).groupBy("category", "page_id")
                                 .agg(F.count(F.lit(1)).alias("copies"),
                                      F.max("page_title").alias("page_title")))
@@ -201,7 +193,7 @@ def unrepeated_articles(members: DataFrame, seeds: DataFrame, depth: int,
         closure = category_closure(members, seeds, depth, exclusions)
     graph = exclusion_filter(members, exclusions)
     pages_all = page_members(graph)
-    own_pages = pages_all.select("category", "page_id").distinct()
+    own_pages = cut_lineage(pages_all.select("category", "page_id").distinct())
     edges = walk_edges(members, exclusions)
     need = closure.groupBy("category").agg(F.min("min_depth").alias("d"))
     unique = None
@@ -225,8 +217,7 @@ def unrepeated_articles(members: DataFrame, seeds: DataFrame, depth: int,
                             F.lit(None).cast("string").alias("page_title")).where(F.lit(False))
     picked = roots.join(unique, roots["seed"] == unique["category"]).select("seed", "page_id")
     titles = category_articles(members, seeds, depth, exclusions, closure=closure)
-    return steps.finish(picked.join(titles.select("seed", "page_id", "page_title"),
-                                    ["seed", "page_id"]))
+    return picked.join(titles.select("seed", "page_id", "page_title"), ["seed", "page_id"])
 
 
 def category_cycles(members: DataFrame) -> DataFrame:

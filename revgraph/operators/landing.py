@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revgraph.functions import editors as ed
@@ -111,10 +111,6 @@ def resolve_editors_pooled(df: DataFrame) -> DataFrame:
     return df.withColumn("user_id", user_id).withColumn("user_name", user_name)
 
 
-def editor_vertex_key() -> Column:
-    return ed.editor_key(F.col("editor_kind"), F.col("user_id"), F.col("user_name"))
-
-
 def to_store_rows(landing: DataFrame) -> DataFrame:
     """Project landed revisions to the store schema with the store's defaults."""
     return landing.select(
@@ -130,7 +126,9 @@ def to_store_rows(landing: DataFrame) -> DataFrame:
 
 def landing_rejects(raw: DataFrame) -> DataFrame:
     """Revisions set aside as unusable: unreadable time first, then missing content."""
-    landing = revision_landing(raw, ["rev_id", "page_id", "iso_ts", "content"])
+    # Only whether there is content matters, so the text itself is not shuffled.
+    marked = raw.withColumn("content", F.when(F.col("content").isNotNull(), ""))
+    landing = revision_landing(marked, ["rev_id", "page_id", "iso_ts", "content"])
     reason = (F.when(parse_iso_instant(F.col("iso_ts")).isNull(), "bad_timestamp")
                .when(F.col("content").isNull(), "no_content"))
     return (landing.select("rev_id", "page_id", "iso_ts", reason.alias("reason"))
@@ -142,9 +140,11 @@ def landing_replays(raw: DataFrame) -> DataFrame:
 
     ``same_content`` compares every column except ``landed_at``: the copies
     agree exactly when the smallest and greatest row of the group are equal.
+    Ids are counted first, so only repeated revisions carry their text along.
     """
     body = [c for c in RAW_REVISION_COLUMNS if c != "landed_at"]
-    return (raw.groupBy("rev_id")
+    repeated = raw.groupBy("rev_id").count().where("count > 1").select("rev_id")
+    return (raw.join(repeated, "rev_id", "left_semi").groupBy("rev_id")
                .agg(F.count(F.lit(1)).alias("n_copies"),
                     F.min("landed_at").alias("first_landed_at"),
                     F.max("landed_at").alias("last_landed_at"),

@@ -81,11 +81,18 @@ def coedit_edges(edges: DataFrame, block: int = COEDIT_BLOCK) -> DataFrame:
         F.sum(F.least("w_a", "w_b")).cast("bigint").alias("min_weight_sum"))
 
 
+#: Tasks that may share the edges of one vertex.
+HUB_PARTS = 8
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     low = both.groupBy("u").agg(F.min("v").alias("_m"))
-    low = low.select("u", F.least("u", "_m").alias("m"))
-    return (both.where(F.col("v") > F.col("u")).join(low, "u")
+    # A vertex may have very many edges, so its edges are dealt over several tasks.
+    low = low.select("u", F.least("u", "_m").alias("m"),
+                     F.explode(F.sequence(F.lit(0), F.lit(HUB_PARTS - 1))).alias("_part"))
+    part = F.pmod(F.xxhash64("v"), F.lit(HUB_PARTS)).cast("int")
+    return (both.where(F.col("v") > F.col("u")).withColumn("_part", part).join(low, ["u", "_part"])
                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
 
 

@@ -10,22 +10,22 @@ from revgraph.plans.common import Inputs
 
 def history_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per page: completeness of the landed chain, its gaps and where to resume."""
-    return df_ops.history_coverage(Inputs(spark, tables_dir).tables.raw_revisions)
+    return df_ops.history_coverage(Inputs.of(spark, tables_dir).tables.raw_revisions)
 
 
 def revision_line_diffs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines added and removed by each revision against its parent."""
-    landing = Inputs(spark, tables_dir).landing(["page_id", "rev_id", "parent_id", "content"])
+    landing = Inputs.of(spark, tables_dir).landing(["page_id", "rev_id", "parent_id", "content"])
     return df_ops.revision_line_diffs(landing)
 
 
 def revision_change_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per revision: line counts added and removed and the size change."""
-    landing = Inputs(spark, tables_dir).landing(["page_id", "rev_id", "parent_id", "size",
+    landing = Inputs.of(spark, tables_dir).landing(["page_id", "rev_id", "parent_id", "size",
                                                  "content"])
     return df_ops.revision_change_sizes(landing, df_ops.revision_line_diffs(landing))
 
 
 def server_diff_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changed lines recovered from the HTML diffs kept in the store."""
-    return df_ops.server_diff_lines(Inputs(spark, tables_dir).tables.revision_store)
+    return df_ops.server_diff_lines(Inputs.of(spark, tables_dir).tables.revision_store)

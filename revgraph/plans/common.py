@@ -10,17 +10,24 @@ from revgraph.operators import titles as tl
 from revgraph.sources.tables import LandedTables
 
 DEFAULT_DEPTH = 10
-# Session setting naming a revision landing table written by
-# write_revision_landing; when set, jobs read it instead of recomputing it.
-LANDING_TABLE_CONF = "revgraph.landing.table"
 
 
 class Inputs:
-    """The landed tables of one folder plus cleaned lists and the category graph."""
+    """The landed tables of one folder plus cleaned lists and the category graph.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    Jobs take a folder or an ``Inputs``.  With ``landing_table``, a table written by
+    :func:`write_revision_landing` from the same folder, they scan that table
+    instead of choosing each revision's earliest copy again.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, landing_table: str | None = None):
         self.spark = spark
         self.tables = LandedTables(spark, tables_dir)
+        self.landing_table = landing_table
+
+    @classmethod
+    def of(cls, spark: SparkSession, tables: str | Inputs) -> Inputs:
+        return tables if isinstance(tables, cls) else cls(spark, tables)
 
     def titles(self) -> DataFrame:
         return tl.prepare_titles(self.tables.title_lists)
@@ -29,27 +36,18 @@ class Inputs:
         return cat.category_members(self.tables.category_links)
 
     def landing(self, columns=None) -> DataFrame:
-        """One row per revision (its earliest landed copy), limited to ``columns``.
-
-        Choosing the earliest copy is an aggregation over every landed
-        record.  A team running many jobs over the same landing writes it
-        once with :func:`write_revision_landing` and names it in the
-        ``revgraph.landing.table`` session setting; jobs then scan that
-        table, reading only the columns they use.
-        """
-        stored = self.spark.conf.get(LANDING_TABLE_CONF, None)
-        if stored:
-            table = self.spark.read.parquet(stored)
+        """One row per revision (its earliest landed copy), limited to ``columns``."""
+        if self.landing_table:
+            table = self.spark.read.parquet(self.landing_table)
             return table.select(*(land.LANDING_COLUMNS if columns is None else columns))
         return land.revision_landing(self.tables.raw_revisions, columns)
 
     def seeds(self, list_name: str, kinds=("category",)) -> DataFrame:
         return tl.seed_titles(self.titles(), list_name, kinds)
 
-    def exclusions(self, seed_list: str | None = None, *lists: str) -> DataFrame:
-        names = ["exclusions", *lists]
-        if seed_list:
-            names.append(seed_list)
+    def exclusions(self, seed_list: str | None = None) -> DataFrame:
+        """Excluded titles; of the seed lists only ``mixed`` marks its own with ``-``."""
+        names = ["exclusions", *(["mixed"] if seed_list == "mixed" else [])]
         return tl.exclusion_titles(self.titles(), names)
 
     def cleaned(self, columns, salt: str = "") -> DataFrame:

@@ -12,24 +12,24 @@ from revgraph.plans.common import DEFAULT_DEPTH, Inputs
 
 def title_preparation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All title lists, cleaned and classified."""
-    return Inputs(spark, tables_dir).titles()
+    return Inputs.of(spark, tables_dir).titles()
 
 
 def category_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed category listings as one clean row per member."""
-    return Inputs(spark, tables_dir).members()
+    return Inputs.of(spark, tables_dir).members()
 
 
 def exclusion_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category members minus links that touch an excluded title."""
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs.of(spark, tables_dir)
     return cat.exclusion_filter(inp.members(), inp.exclusions())
 
 
 def category_closure(spark: SparkSession, tables_dir: str, seed_list: str = "categories",
                      depth: int = DEFAULT_DEPTH) -> DataFrame:
     """Categories within ``depth`` hops of each listed seed."""
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs.of(spark, tables_dir)
     return cat.category_closure(inp.members(), inp.seeds(seed_list), depth,
                                 inp.exclusions(seed_list))
 
@@ -37,7 +37,7 @@ def category_closure(spark: SparkSession, tables_dir: str, seed_list: str = "cat
 def category_articles(spark: SparkSession, tables_dir: str, seed_list: str = "categories",
                       depth: int = DEFAULT_DEPTH) -> DataFrame:
     """The default article selection of each listed seed."""
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs.of(spark, tables_dir)
     return cat.category_articles(inp.members(), inp.seeds(seed_list), depth,
                                  inp.exclusions(seed_list))
 
@@ -45,7 +45,7 @@ def category_articles(spark: SparkSession, tables_dir: str, seed_list: str = "ca
 def article_path_counts(spark: SparkSession, tables_dir: str, seed_list: str = "categories",
                         depth: int = 3) -> DataFrame:
     """Articles with the number of walks from the seed that reach them."""
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs.of(spark, tables_dir)
     return cat.article_path_counts(inp.members(), inp.seeds(seed_list), depth,
                                    inp.exclusions(seed_list)).select(
         "seed", "page_id", "page_title", "n_paths")
@@ -54,20 +54,20 @@ def article_path_counts(spark: SparkSession, tables_dir: str, seed_list: str = "
 def unrepeated_articles(spark: SparkSession, tables_dir: str, seed_list: str = "categories",
                         depth: int = DEFAULT_DEPTH) -> DataFrame:
     """The legacy selection that drops articles found more than once per level."""
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs.of(spark, tables_dir)
     return cat.unrepeated_articles(inp.members(), inp.seeds(seed_list), depth,
                                    inp.exclusions(seed_list))
 
 
 def category_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Categories that are their own ancestors, with the shortest cycle length."""
-    return cat.category_cycles(Inputs(spark, tables_dir).members())
+    return cat.category_cycles(Inputs.of(spark, tables_dir).members())
 
 
 def category_depth_profile(spark: SparkSession, tables_dir: str, seed_list: str = "categories",
                            depth: int = DEFAULT_DEPTH) -> DataFrame:
     """How each seed's tree fans out level by level."""
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs.of(spark, tables_dir)
     members, seeds, excl = inp.members(), inp.seeds(seed_list), inp.exclusions(seed_list)
     closure = cat.category_closure(members, seeds, depth, excl)
     articles = cat.category_articles(members, seeds, depth, excl, closure=closure)
@@ -83,7 +83,7 @@ def seed_overlap(spark: SparkSession, tables_dir: str, seed_list: str = "categor
 def category_cohorts(spark: SparkSession, tables_dir: str, start: int = 1990, end: int = 2010,
                      cutoff: int = 2000) -> DataFrame:
     """Topic-by-year category titles with era and presence in the graph."""
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs.of(spark, tables_dir)
     return cat.category_cohorts(inp.tables.category_templates, inp.members(), start, end, cutoff)
 
 
@@ -94,7 +94,7 @@ def crawl_summary(spark: SparkSession, tables_dir: str, seed_list: str = "catego
     ``pages`` and ``subcats`` per visited category, ``revisions`` per selected
     article; zero counts are kept by outer joins.
     """
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs.of(spark, tables_dir)
     members, seeds, excl = inp.members(), inp.seeds(seed_list), inp.exclusions(seed_list)
     closure = cat.category_closure(members, seeds, depth, excl)
     graph = cat.exclusion_filter(members, excl)
@@ -126,7 +126,7 @@ def seed_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     Categories are looked up among listing categories and subcategory members,
     articles among landed page titles, editors among landed editor names.
     """
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs.of(spark, tables_dir)
     titles = inp.titles()
     members = inp.members()
     cat_hits = (members.groupBy(F.col("category").alias("title"))
@@ -158,7 +158,7 @@ def seed_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exclusion_impact(spark: SparkSession, tables_dir: str, seed_list: str = "categories",
                      depth: int = DEFAULT_DEPTH) -> DataFrame:
     """Articles each seed loses to the exclusions, and why."""
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs.of(spark, tables_dir)
     members, seeds, excl = inp.members(), inp.seeds(seed_list), inp.exclusions(seed_list)
     full = cat.category_articles(members, seeds, depth, None)
     kept = cat.category_articles(members, seeds, depth, excl)

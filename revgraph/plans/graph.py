@@ -14,7 +14,7 @@ from revgraph.plans.history import export_frame
 
 def edge_list_parse(spark: SparkSession, tables_dir: str, rejects: bool = False) -> DataFrame:
     """Ordered pairs from the landed edge-list lines (or the rejected lines)."""
-    return eg.parse_edge_lines(Inputs(spark, tables_dir).tables.edge_lines, rejects)
+    return eg.parse_edge_lines(Inputs.of(spark, tables_dir).tables.edge_lines, rejects)
 
 
 def weighted_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def edge_file_graph(spark: SparkSession, tables_dir: str, out_dir: str | None =
     With ``out_dir`` the job writes ``graph``, ``vertices`` and ``rejects``
     Parquet folders there and returns the graph read back.
     """
-    lines = Inputs(spark, tables_dir).tables.edge_lines
+    lines = Inputs.of(spark, tables_dir).tables.edge_lines
     graph = eg.undirected_graph(eg.weighted_edges(eg.parse_edge_lines(lines)), "sum")
     if out_dir is None:
         return graph
@@ -70,7 +70,7 @@ def edge_text_graph(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Inputs(spark, tables_dir).cleaned(["page_id"])
+    return Inputs.of(spark, tables_dir).cleaned(["page_id"])
 
 
 def page_editor_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def seed_page_editor_network(spark: SparkSession, tables_dir: str,
                              seed_list: str = "categories", depth: int = DEFAULT_DEPTH
                              ) -> DataFrame:
     """A page-editor network per seed of the category export."""
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs.of(spark, tables_dir)
     frame = export_frame(inp, inp.seeds(seed_list), inp.exclusions(seed_list), depth)
     return nw.page_editor_edges(frame, keys=("seed",)).select(
         "seed", "page", "editor", "weight", "first_ts", "last_ts")
@@ -119,7 +119,7 @@ def page_editor_network_build(spark: SparkSession, tables_dir: str, out_dir: str
     page, time with nulls first, revision).  With ``out_dir`` the edge list,
     the vertex table and the graph are written there as Parquet folders.
     """
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs.of(spark, tables_dir)
     frame = nw.with_vertices(export_frame(inp, inp.seeds(seed_list), inp.exclusions(seed_list),
                                           depth))
     ordered = global_row_number(

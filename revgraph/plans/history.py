@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from revgraph.functions.editors import editor_key
 from revgraph.functions.timestamps import utc_month
+from revgraph.functions.titles import strip_space
 from revgraph.operators import categories as cat
 from revgraph.operators import history as hist
 from revgraph.operators import landing as land
@@ -22,7 +23,7 @@ EXPORT_COLUMNS = ("seed", "page_id", "user_id", "page_title", "user_name", "ts",
 def revision_history(spark: SparkSession, tables_dir: str, seed_list: str = "mixed",
                      depth: int = DEFAULT_DEPTH) -> DataFrame:
     """Revisions of every seed's selection; seeds are categories or single articles."""
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs.of(spark, tables_dir)
     return _history(inp, seed_list, depth)
 
 
@@ -45,7 +46,7 @@ def unrepeated_revision_history(spark: SparkSession, tables_dir: str,
                                 seed_list: str = "categories",
                                 depth: int = DEFAULT_DEPTH) -> DataFrame:
     """Category-seed histories over the legacy unrepeated article selection."""
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs.of(spark, tables_dir)
     seeds = inp.seeds(seed_list)
     excl = inp.exclusions(seed_list)
     members = inp.members()
@@ -57,7 +58,7 @@ def unrepeated_revision_history(spark: SparkSession, tables_dir: str,
 def user_contributions(spark: SparkSession, tables_dir: str, user_list: str = "users"
                        ) -> DataFrame:
     """Landed revisions of the listed editors, matched by raw name."""
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs.of(spark, tables_dir)
     editors = tl.editor_names(inp.titles(), user_list)
     landing = inp.landing(["page_id", "page_title", "rev_id", "iso_ts", "user_name",
                            "raw_user_id", "size", "ns", "comment"])
@@ -79,7 +80,7 @@ def category_revision_export(spark: SparkSession, tables_dir: str,
                              seed_list: str = "categories", depth: int = DEFAULT_DEPTH,
                              salt: str = "") -> DataFrame:
     """Rows of the per-seed revision export of the listed categories."""
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs.of(spark, tables_dir)
     frame = export_frame(inp, inp.seeds(seed_list), inp.exclusions(seed_list), depth, salt)
     return frame.select(*EXPORT_COLUMNS)
 
@@ -92,7 +93,7 @@ def category_depth_export(spark: SparkSession, tables_dir: str, seed_list: str =
     ``d`` is the set of categories first reached at ``d`` or less, so each
     article is repeated for the requested depths not below its own.
     """
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs.of(spark, tables_dir)
     wanted = sorted({int(d) for d in depths if int(d) >= 0})
     if not wanted:
         wanted_max = -1
@@ -119,10 +120,10 @@ def title_history_export(spark: SparkSession, tables_dir: str, title: str | None
 
     Without ``title`` the first line of the ``categories`` list is used.
     """
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs.of(spark, tables_dir)
     if title is None:
         listed = (inp.tables.title_lists.where(F.col("list_name") == "categories")
-                     .where(F.length(F.trim(F.col("value"))) > 0))
+                     .where(F.length(strip_space(F.col("value"))) > 0))
         lines = listed.agg(F.min_by("value", "line_no").alias("value")).select(
             F.lit("title").alias("list_name"), "value")
     else:
@@ -157,7 +158,7 @@ def contribution_frame(inp: Inputs, user_list: str = "users", salt: str = "") ->
 def editor_contribution_export(spark: SparkSession, tables_dir: str, user_list: str = "users",
                                salt: str = "") -> DataFrame:
     """Rows of the per-editor contribution export."""
-    rows = contribution_frame(Inputs(spark, tables_dir), user_list, salt)
+    rows = contribution_frame(Inputs.of(spark, tables_dir), user_list, salt)
     return rows.select("editor", "page_id", "user_id", "page_title", "user_name", "ts", "rev_id",
                        "size", "ns", F.coalesce("comment", F.lit("")).alias("comment"))
 
@@ -179,7 +180,7 @@ def cohort_frame(inp: Inputs, start: int, end: int, cutoff: int, depth: int) ->
 def cohort_revision_export(spark: SparkSession, tables_dir: str, start: int = 1990,
                            end: int = 2010, cutoff: int = 2000, depth: int = 1) -> DataFrame:
     """Revisions of the topic-by-year cohort categories, labelled by cohort."""
-    frame = cohort_frame(Inputs(spark, tables_dir), start, end, cutoff, depth)
+    frame = cohort_frame(Inputs.of(spark, tables_dir), start, end, cutoff, depth)
     return frame.select("topic", "year", "era", "category", "page_id", "user_id", "user_name",
                         "ts", "rev_id")
 
@@ -187,7 +188,7 @@ def cohort_revision_export(spark: SparkSession, tables_dir: str, start: int = 19
 def cohort_activity(spark: SparkSession, tables_dir: str, start: int = 1990, end: int = 2010,
                     cutoff: int = 2000, depth: int = 1) -> DataFrame:
     """Size and activity of every cohort, zero for cohorts without revisions."""
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs.of(spark, tables_dir)
     frame = cohort_frame(inp, start, end, cutoff, depth)
     stats = frame.groupBy("topic", "year").agg(
         F.count_distinct("page_id").alias("n_articles"),
@@ -207,7 +208,7 @@ def cohort_activity(spark: SparkSession, tables_dir: str, start: int = 1990, end
 def most_edited_articles(spark: SparkSession, tables_dir: str, k: int = 10,
                          seed_list: str = "mixed", depth: int = DEFAULT_DEPTH) -> DataFrame:
     """The ``k`` most revised pages of each seed's history."""
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs.of(spark, tables_dir)
     rows = _history(inp, seed_list, depth, columns=("page_id", "page_title", "rev_id"))
     per_page = rows.groupBy("seed", "page_id").agg(
         F.count_distinct("rev_id").alias("n_revisions"),
@@ -220,7 +221,7 @@ def most_edited_articles(spark: SparkSession, tables_dir: str, k: int = 10,
 def editor_kind_shares(spark: SparkSession, tables_dir: str, seed_list: str = "mixed",
                        depth: int = DEFAULT_DEPTH) -> DataFrame:
     """Per seed, the share of revisions made by each editor kind."""
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs.of(spark, tables_dir)
     rows = _history(inp, seed_list, depth, columns=("page_id", "page_title", "rev_id",
                                                     "user_name", "raw_user_id", "is_anon",
                                                     "is_hidden"))
@@ -233,7 +234,7 @@ def editor_kind_shares(spark: SparkSession, tables_dir: str, seed_list: str = "m
 def monthly_edit_activity(spark: SparkSession, tables_dir: str, seed_list: str = "categories",
                           depth: int = DEFAULT_DEPTH) -> DataFrame:
     """Per seed and UTC month: revisions, distinct editors and newly edited pages."""
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs.of(spark, tables_dir)
     frame = export_frame(inp, inp.seeds(seed_list), inp.exclusions(seed_list), depth)
     timed = frame.where(F.col("ts").isNotNull()).withColumn("month", utc_month(F.col("ts")))
     first = (timed.groupBy("seed", "page_id").agg(F.min("ts").alias("_first"))
@@ -251,14 +252,7 @@ def monthly_edit_activity(spark: SparkSession, tables_dir: str, seed_list: str =
 def editor_namespace_counts(spark: SparkSession, tables_dir: str, user_list: str = "users"
                             ) -> DataFrame:
     """Per watched editor and namespace: edits, pages and first and last time."""
-    rows = contribution_frame(Inputs(spark, tables_dir), user_list)
+    rows = contribution_frame(Inputs.of(spark, tables_dir), user_list)
     return rows.groupBy("editor", "ns").agg(
         F.count_distinct("rev_id").alias("n_edits"), F.count_distinct("page_id").alias("n_pages"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-
-
-def unparsed_time_report(frame: DataFrame, key: str = "seed") -> DataFrame:
-    """Rows of an export whose time could not be read, counted per output."""
-    return (frame.where(F.col("ts").isNull()).groupBy(key)
-                 .agg(F.count(F.lit(1)).alias("n_unparsed_ts")))
-

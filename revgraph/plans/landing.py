@@ -13,12 +13,12 @@ from revgraph.plans.common import Inputs
 
 def revision_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One typed row per landed revision, replays removed."""
-    return Inputs(spark, tables_dir).landing()
+    return Inputs.of(spark, tables_dir).landing()
 
 
 def contribution_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One typed row per landed contribution."""
-    return land.contribution_landing(Inputs(spark, tables_dir).tables.contributions)
+    return land.contribution_landing(Inputs.of(spark, tables_dir).tables.contributions)
 
 
 def revision_diff_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def revision_diff_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     A target page without landed revisions is reported by one row with
     ``has_revisions`` false, so a caller can see it was asked for.
     """
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs.of(spark, tables_dir)
     cols = ["page_id", "page_title", "rev_id", "parent_id", "iso_ts", "user_name", "raw_user_id",
             "comment", "content", "diff"]
     targets = inp.tables.sync_targets.select("page_id").distinct()
@@ -40,36 +40,36 @@ def revision_diff_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revisions set aside with the reason: unreadable time or missing content."""
-    return land.landing_rejects(Inputs(spark, tables_dir).tables.raw_revisions)
+    return land.landing_rejects(Inputs.of(spark, tables_dir).tables.raw_revisions)
 
 
 def landing_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revisions that landed more than once."""
-    return land.landing_replays(Inputs(spark, tables_dir).tables.raw_revisions)
+    return land.landing_replays(Inputs.of(spark, tables_dir).tables.raw_revisions)
 
 
 def late_landings(spark: SparkSession, tables_dir: str, lag_days: float = 30) -> DataFrame:
     """Back-filled revisions per page and landing month."""
-    return land.late_landings(Inputs(spark, tables_dir).tables.raw_revisions, lag_days)
+    return land.late_landings(Inputs.of(spark, tables_dir).tables.raw_revisions, lag_days)
 
 
 def revision_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed times as timestamps and epoch seconds, missing sizes as 0."""
-    rows = Inputs(spark, tables_dir).landing(["page_id", "rev_id", "iso_ts", "size"])
+    rows = Inputs.of(spark, tables_dir).landing(["page_id", "rev_id", "iso_ts", "size"])
     return land.normalize_revisions(rows).select("rev_id", "page_id", "iso_ts", "ts", "epoch",
                                                  "size")
 
 
 def editor_resolution(spark: SparkSession, tables_dir: str, salt: str = "") -> DataFrame:
     """Editor kind and repeatable ids per revision."""
-    rows = Inputs(spark, tables_dir).landing(["rev_id", "user_name", "raw_user_id", "is_anon",
+    rows = Inputs.of(spark, tables_dir).landing(["rev_id", "user_name", "raw_user_id", "is_anon",
                                               "is_hidden"])
     return land.resolve_editors(rows, salt).select("rev_id", "editor_kind", "user_id", "user_name")
 
 
 def editor_resolution_pooled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Editor kind and ids per revision in the older pooled scheme."""
-    rows = Inputs(spark, tables_dir).landing(["rev_id", "user_name", "raw_user_id", "is_anon",
+    rows = Inputs.of(spark, tables_dir).landing(["rev_id", "user_name", "raw_user_id", "is_anon",
                                               "is_hidden"])
     return land.resolve_editors_pooled(rows).select("rev_id", "editor_kind", "user_id",
                                                     "user_name")
@@ -77,7 +77,7 @@ def editor_resolution_pooled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed revisions projected to the store schema."""
-    rows = Inputs(spark, tables_dir).landing(["page_id", "page_title", "rev_id", "parent_id",
+    rows = Inputs.of(spark, tables_dir).landing(["page_id", "page_title", "rev_id", "parent_id",
                                               "iso_ts", "user_name", "raw_user_id", "comment",
                                               "diff"])
     return land.to_store_rows(rows)
@@ -85,18 +85,18 @@ def store_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ordered_history(spark: SparkSession, tables_dir: str, by: str = "page") -> DataFrame:
     """Per-page (or per-editor) sequence numbers of revisions in time order."""
-    rows = Inputs(spark, tables_dir).cleaned(["page_id"])
+    rows = Inputs.of(spark, tables_dir).cleaned(["page_id"])
     return _ordered(rows, by)
 
 
 def field_presence_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many landed records carry each field."""
-    return land.field_presence_counts(Inputs(spark, tables_dir).tables.raw_revisions)
+    return land.field_presence_counts(Inputs.of(spark, tables_dir).tables.raw_revisions)
 
 
 def editor_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct cleaned editors with their revision counts."""
-    rows = Inputs(spark, tables_dir).cleaned([])
+    rows = Inputs.of(spark, tables_dir).cleaned([])
     return value_counts(rows, ["editor_kind", "user_id", "user_name"])
 
 
@@ -106,7 +106,7 @@ COMPARED_FIELDS = ("page_id", "page_title", "iso_ts", "user_name", "raw_user_id"
 
 def contribution_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revisions in both landings whose recorded fields disagree, with the field names."""
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs.of(spark, tables_dir)
     contribs = land.contribution_landing(inp.tables.contributions).select(
         "rev_id", *[F.col(c).alias(f"c_{c}") for c in COMPARED_FIELDS])
     revs = inp.landing(["rev_id", *COMPARED_FIELDS])

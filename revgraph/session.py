@@ -99,6 +99,3 @@ class StepTables:
         self.steps += 1
         out = cut_lineage(df) if self.steps % self.every == 0 else df
         return out, (not out.isEmpty()) if check_empty else True
-
-    def finish(self, result: DataFrame) -> DataFrame:
-        return result
