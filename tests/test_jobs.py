@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from revgraph.operators import landing as land
 from revgraph.operators.ranking import top_k_per_group
 from revgraph.operators.sequence import bucketed_row_number, time_bucket
-from revgraph.plans import exports, profiles, sync
-from revgraph.plans.common import Inputs
+from revgraph.plans import exports, graph, history, landing, profiles, sync
+from revgraph.plans.common import Inputs, write_revision_landing
 from revgraph.schemas import RAW_REVISIONS, REVISION_STORE
 from revgraph.sinks import exports as ex
+from revgraph.streaming import ingest
+from revgraph.testing import canonical_rows
 
 
 def test_csv_lines_read_back_as_excel_csv(spark, data_root):
@@ -25,8 +27,8 @@ def test_csv_lines_read_back_as_excel_csv(spark, data_root):
     text = "\r\n".join(r.line for r in lines) + "\r\n"
     parsed = list(csv.reader(io.StringIO(text, newline=""), dialect="excel"))
     assert parsed[0] == list(ex.LAYOUTS["revisions7"])
-    landing = Inputs(spark, tables).landing(["rev_id", "page_title", "iso_ts"]).collect()
-    expected = {r.rev_id: (r.page_title, r.iso_ts or "") for r in landing}
+    landed = Inputs(spark, tables).landing(["rev_id", "page_title", "iso_ts"]).collect()
+    expected = {r.rev_id: (r.page_title, r.iso_ts or "") for r in landed}
     for row in parsed[1:]:
         assert expected[int(row[5])] == (row[2], row[4])
     assert len(parsed) - 1 == len(expected)
@@ -101,37 +103,69 @@ def _split_landing(spark, tables, folder, parts=4):
     return [f"{folder}/batch={i:03d}" for i in range(1, parts + 1)]
 
 
+def _canonical(df):
+    return canonical_rows(df.collect())
+
+
 def test_stream_sync_restart_adds_nothing_twice(spark, data_root, scratch):
     tables = f"{data_root}/odd"
-    landing_dir = f"{scratch}/landing"
+    landing_dir, store = f"{scratch}/landing", f"{scratch}/store"
     os.makedirs(landing_dir)
     _split_landing(spark, tables, f"{scratch}/parts")
-    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
     files = sorted(glob.glob(f"{scratch}/parts/*/*.parquet"))
-    # first run sees half of the files, the restart sees all of them
-    for f in files[:2]:
-        os.link(f, f"{landing_dir}/{os.path.basename(os.path.dirname(f))}.parquet")
-    sync.diff_store_stream_sync(spark, tables, out, ckpt, max_files_per_trigger=1,
-                                landing_path=landing_dir)
-    for f in files[2:]:
-        os.link(f, f"{landing_dir}/{os.path.basename(os.path.dirname(f))}.parquet")
-    rows = sync.diff_store_stream_sync(spark, tables, out, ckpt, max_files_per_trigger=1,
-                                       landing_path=landing_dir)
+    spark.read.schema(REVISION_STORE).parquet(f"{tables}/revision_store.parquet") \
+        .write.parquet(store)
+    stored = spark.read.parquet(store).count()
+
+    def land_files(some):
+        for f in some:
+            os.link(f, f"{landing_dir}/{os.path.basename(os.path.dirname(f))}.parquet")
+
+    def run():
+        return sync.diff_store_stream_sync(spark, tables, store, f"{scratch}/staging",
+                                           f"{scratch}/ckpt", max_files_per_trigger=1,
+                                           landing_path=landing_dir).count()
+
+    land_files(files[:2])
+    first = run()
+    land_files(files[2:3])
+    # This run stops after staging, before anything is appended to the store.
+    ingest.stage_landed(spark, landing_dir, f"{scratch}/staging", f"{scratch}/ckpt",
+                        list(land.RAW_REVISION_COLUMNS))
+    land_files(files[3:])
+    second = run()
+    assert run() == 0
     batch = sync.diff_store_sync(spark, tables)
-    assert rows.count() == rows.select("page_id", "rev_id").distinct().count()
-    assert rows.exceptAll(batch).count() == 0 and batch.exceptAll(rows).count() == 0
+    after = spark.read.parquet(store)
+    assert first + second == batch.count() == after.count() - stored
+    assert after.select("store_id").distinct().count() == after.count()
+    top = after.agg(F.max("store_id")).first()[0] - first - second
+    added = after.where(F.col("store_id") > top).select(*batch.columns)
+    assert _canonical(added) == _canonical(batch)
 
 
-def test_clean_stream_matches_batch(spark, data_root, scratch):
+def test_clean_stream_matches_batch_over_several_runs(spark, data_root, scratch):
     tables = f"{data_root}/odd"
     _split_landing(spark, tables, f"{scratch}/parts", parts=3)
-    rows = sync.streaming_revision_clean(spark, tables, f"{scratch}/out", f"{scratch}/ckpt",
-                                         max_files_per_trigger=1,
-                                         landing_path=f"{scratch}/parts/*/*.parquet")
-    inp = Inputs(spark, tables)
-    batch = inp.cleaned(["page_id", "page_title", "parent_id", "ns", "comment"]).select(
-        *rows.columns)
-    assert rows.exceptAll(batch).count() == 0 and batch.exceptAll(rows).count() == 0
+    for landed in (f"{scratch}/parts/batch=001/*.parquet", f"{scratch}/parts/*/*.parquet"):
+        rows = sync.streaming_revision_clean(spark, tables, f"{scratch}/out",
+                                             f"{scratch}/staging-{len(landed)}",
+                                             f"{scratch}/ckpt-{len(landed)}",
+                                             max_files_per_trigger=1, landing_path=landed)
+    batch = Inputs(spark, tables).cleaned(
+        ["page_id", "page_title", "parent_id", "ns", "comment"]).select(*rows.columns)
+    assert _canonical(rows) == _canonical(batch)
+
+
+def test_streamed_ids_stay_exact_beside_nulls(spark, data_root, scratch):
+    raw = spark.read.schema(RAW_REVISIONS).parquet(f"{data_root}/odd/raw_revisions.parquet")
+    large = 9007199254740993  # not a floating-point number
+    one = raw.limit(1).withColumn("rev_id", F.lit(large)).withColumn("parent_id", F.lit(large))
+    one.unionByName(one.withColumn("rev_id", F.lit(large + 1)).withColumn(
+        "parent_id", F.lit(None).cast("bigint"))).coalesce(1).write.parquet(f"{scratch}/landing")
+    rows = sync.streaming_revision_clean(spark, f"{data_root}/odd",
+                                         landing_path=f"{scratch}/landing").collect()
+    assert {r.rev_id: r.parent_id for r in rows} == {large: large, large + 1: None}
 
 
 def test_size_quantiles_within_rank_tolerance(spark, data_root):
@@ -223,24 +257,87 @@ def test_seed_outputs_named_and_replaced_per_seed(spark, data_root, scratch):
 
 
 def test_jobs_read_a_written_landing_table(spark, data_root, scratch):
-    from revgraph.plans import history, landing
-    from revgraph.plans.common import LANDING_TABLE_CONF, write_revision_landing
+    odd, small = f"{data_root}/odd", f"{data_root}/sf0.001"
+    write_revision_landing(spark, odd, f"{scratch}/landing")
+    landed = Inputs(spark, odd, f"{scratch}/landing")
+    for job in (landing.revision_landing, history.category_revision_export):
+        own = _canonical(job(spark, odd))
+        assert _canonical(job(spark, landed)) == own
+        # The table belongs to its inputs, not to the session.
+        assert _canonical(job(spark, small)) != own
+        assert _canonical(job(spark, odd)) == own
 
-    tables = f"{data_root}/odd"
-    computed = history.category_revision_export(spark, tables)
-    expected = computed.collect()
-    write_revision_landing(spark, tables, f"{scratch}/landing")
-    spark.conf.set(LANDING_TABLE_CONF, f"{scratch}/landing")
-    try:
-        again = history.category_revision_export(spark, tables)
-        from revgraph.testing import canonical_rows
-
-        assert canonical_rows(again.collect()) == canonical_rows(expected)
-        assert landing.revision_landing(spark, tables).count() == len(
-            {r.rev_id for r in spark.read.parquet(f"{tables}/raw_revisions.parquet")
-             .select("rev_id").collect()})
-    finally:
-        spark.conf.unset(LANDING_TABLE_CONF)
+
+def _read_text(path):
+    """All bytes of an output, its part files in name order."""
+    return b"".join(open(p, "rb").read() for p in sorted(glob.glob(f"{path}/part-*")))
+
+
+def _csv_rows(path):
+    data = _read_text(path)
+    assert data.count(b"\n") == data.count(b"\r\n")
+    return list(csv.reader(io.StringIO(data.decode(), newline="")))
+
+
+def test_category_exports_are_written_per_seed_and_depth(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    rows = history.category_revision_export(spark, tables).collect()
+    for _ in range(2):  # a rerun replaces, it does not add
+        exports.write_category_revision_export(spark, tables, f"{scratch}/seeds")
+    for seed in {r.seed for r in rows}:
+        found = _csv_rows(f"{scratch}/seeds/output_name={seed.replace(':', '-').replace(' ', '*')}*")
+        own = sorted((r for r in rows if r.seed == seed), key=lambda r: (
+            r.page_id, r.ts is not None, r.ts, r.rev_id))
+        assert [int(line[6]) for line in found] == [r.rev_id for r in own]
+
+    depth_rows = history.category_depth_export(spark, tables)
+    exports.write_category_depth_export(spark, tables, f"{scratch}/depths")
+    folders = glob.glob(f"{scratch}/depths/*/depth=*")
+    written = [row for folder in folders for row in _csv_rows(folder)]
+    assert len(written) == depth_rows.count()
+
+
+def test_title_history_is_appended_in_order(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    for _ in range(2):
+        exports.write_title_history_export(spark, tables, f"{scratch}/title")
+    found = _csv_rows(f"{scratch}/title")
+    expected = history.title_history_export(spark, tables).collect()
+    assert sorted(int(r[5]) for r in found) == sorted(2 * [r.rev_id for r in expected])
+
+
+def test_editor_and_cohort_exports_read_back(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    expected = history.editor_contribution_export(spark, tables)
+    exports.write_editor_contribution_export(spark, tables, f"{scratch}/editors")
+    back = spark.read.schema(expected.schema).parquet(f"{scratch}/editors")
+    assert _canonical(back.select(expected.columns)) == _canonical(expected)
+    exports.write_editor_contribution_export(spark, tables, f"{scratch}/quoted", quoted=True)
+    lines = b"".join(_read_text(p) for p in glob.glob(f"{scratch}/quoted/*=*")).split(b"\r\n")
+    assert len(lines) - 1 == expected.count() and lines[0].startswith(b'"')
+
+    cohorts = history.cohort_revision_export(spark, tables)
+    exports.write_cohort_revision_export(spark, tables, f"{scratch}/cohorts")
+    back = spark.read.schema(cohorts.schema).parquet(f"{scratch}/cohorts")
+    assert _canonical(back.select(cohorts.columns)) == _canonical(cohorts)
+
+
+def test_large_outputs_are_written_by_several_tasks(spark, scratch):
+    rows = spark.range(20_000).select(F.lit("hot").alias("k"), "id")
+    # Small partitions would be merged again.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ex.write_partitioned(rows, f"{scratch}/out", "k", order=[F.col("id")])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = sorted(glob.glob(f"{scratch}/out/k=hot/part-*"))
+    assert len(files) > 1
+    assert [r.id for f in files for r in spark.read.parquet(f).collect()] == list(range(20_000))
+
+
+def test_graph_jobs_write_and_return_the_same_graph(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    for job in (graph.edge_file_graph, graph.page_editor_network_build):
+        out = f"{scratch}/{job.__name__}"
+        assert _canonical(job(spark, tables, out_dir=out)) == _canonical(job(spark, tables))
 
 
 def test_return_gaps_against_brute_force(spark, data_root):

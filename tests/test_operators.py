@@ -9,6 +9,7 @@ from revgraph.operators import categories as cat
 from revgraph.operators import diffs
 from revgraph.operators import edges as eg
 from revgraph.operators import landing as land
+from revgraph.operators import network as nw
 from revgraph.operators import titles as tl
 
 RAW_COLS = ("page_id bigint, page_title string, rev_id bigint, parent_id bigint, iso_ts string, "
@@ -346,3 +347,22 @@ def test_coverage_ignores_null_parents(spark):
     ])
     got = {r.page_id: tuple(r)[1:] for r in diffs.history_coverage(df).collect()}
     assert got == {1: (3, 0, True, None), 2: (1, 0, False, None), 3: (2, 2, False, 29)}
+
+
+def test_hub_edges_are_joined_in_several_parts(spark):
+    edges = spark.range(3000).select(F.lit("a").alias("src"), F.concat(
+        F.lit("n"), F.col("id").cast("string")).alias("dst"))
+    found = nw.connected_components(edges).select("component", "size").distinct().collect()
+    assert [tuple(r) for r in found] == [("a", 3001)]
+
+
+def test_titles_are_cleaned_once(spark):
+    links = spark.createDataFrame([("Category:Foo_", "page", 5, "X ", None)],
+                                  "category string, member_type string, member_id bigint, "
+                                  "member_title string, fetched_at timestamp")
+    lines = spark.createDataFrame([("categories", "Category:Foo_"), ("categories", "-Category:Baz")],
+                                  "list_name string, value string")
+    prepared = tl.prepare_titles(lines)
+    members = cat.category_members(links)
+    found = cat.category_articles(members, tl.seed_titles(prepared, "categories"), 1)
+    assert [r.page_id for r in found.collect()] == [5]

@@ -4,12 +4,13 @@ import pytest
 
 from test_sql_agreement import JOBS
 
-STREAMING = {"diff_store_stream_sync", "streaming_revision_clean", "seed_partitioned_export"}
+#: Jobs that return what they have written; their plan is a scan.
+WRITING = {"seed_partitioned_export"}
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
-             "ArrowEvalPython", "FlatMapGroupsInPandas")
+             "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "MapInArrow")
 
 
-@pytest.mark.parametrize("name", sorted(set(JOBS) - STREAMING))
+@pytest.mark.parametrize("name", sorted(set(JOBS) - WRITING))
 def test_plan_has_no_pairing_or_python(spark, data_root, name):
     job, _ = JOBS[name]
     df = job(spark, f"{data_root}/sf0.001")
