@@ -2,7 +2,8 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as messages
 
-from revgraph.llm.pieces import SPACE, PieceCoder, encode_documents, read_model
+from revgraph.llm.pieces import (
+    SPACE, PieceCoder, decode_pieces, encode_documents, encode_pieces, read_model)
 
 TEXTS = ["The quick  brown fox.", "", None, " ", "   a", "b   ", "\n\tc\x00", "日本語 🎉 é",
          "<s> </s> <unk> <0x41>", "word " * 5000, "x" * 3000, "Ünïcode é   end"]
@@ -40,9 +41,15 @@ def test_round_trip_and_parity(spark):
 @pytest.mark.parametrize("text", ["abc ab", " a  bc ", "abcabcab", "a é c", "cab\nab", ""])
 def test_unigram_scores_and_byte_pieces(text):
     model = unigram_model()
-    ids = PieceCoder(model).encode([text])[0].tolist()
-    assert ids == SentencePieceProcessor(model_proto=model).encode(text)
-    assert PieceCoder(model).decode(ids) == " ".join(text.split(" ")).strip().replace("  ", " ")
+    ids = PieceCoder(model).encode([text])
+    assert ids[0].tolist() == SentencePieceProcessor(model_proto=model).encode(text)
+    assert PieceCoder(model).decode(ids)[0] == " ".join(text.split(" ")).strip().replace("  ", " ")
+
+
+def test_decoding_a_column(spark):
+    df = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id bigint, text string")
+    found = decode_pieces(encode_pieces(df, read_model()), read_model()).collect()
+    assert all(r["decoded"] == (r["text"] or "") for r in found) and len(found) == len(TEXTS)
 
 
 def test_no_rows(spark):
