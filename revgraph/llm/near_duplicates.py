@@ -27,12 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revgraph.llm.shingles import mix, shingle_sets
-from revgraph.llm.tables import keep, read_table
+from revgraph.llm.tables import keep, read_table, small_batches
 from revgraph.operators.network import connected_components
 
 #: A shingle is common from this many documents on, or from where at most so many are common.
 COMMON_FROM, MOST_COMMON = 8, 2_000_000
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 1_000_000
 GROUP_TOKENS = 1 << 22
 #: Sets above this size keep whole hashes when they are compared.
 LONG_SET = 2000
@@ -53,7 +53,7 @@ def set_id(shingles: np.ndarray) -> int:
 def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
     """Ids and texts in lists of bounded length; columns are (id, text)."""
     ids, texts, held = [], [], 0
-    for batch in batches:
+    for batch in small_batches(batches, "text", CHUNK_CHARS):
         for one, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             ids.append(one)
             texts.append(text)

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from revgraph.llm.tables import read_table
+from revgraph.llm.tables import read_table, small_batches
 
 #: Bounds of the training sample, in documents.
 MOST_TOXIC, MOST_CLEAN = 700, 1000
@@ -36,7 +36,7 @@ THRESHOLD = 0.7
 #: Offsets of the second to fourth letter from the first; the last skips every other one.
 PATTERNS = ((1, 2, 3), (1, 2, 4), (1, 3, 4), (2, 3, 4), (2, 4, 6))
 DECAY = 0.7
-CHUNK_CHARS = 2_000_000
+CHUNK_BYTES = 1_000_000
 #: Score of a document without any piece that could be compared.
 NOTHING = -2.0
 
@@ -333,16 +333,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text",
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = model.table()
-        for batch in batches:
-            texts = batch.column(batch.schema.get_field_index(text)).to_pylist()
-            found, start, held = [], 0, 0
-            for k, one in enumerate(texts, 1):
-                held += len(one or "")
-                if held >= CHUNK_CHARS or k == len(texts):
-                    found.append(model.probabilities(model.margins(texts[start:k], table)))
-                    start, held = k, 0
+        for batch in small_batches(batches, text, CHUNK_BYTES):
+            margins = model.margins(batch.column(text).to_pylist(), table)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(np.concatenate(found) if found else [], pa.float64())],
+                [*batch.columns, pa.array(model.probabilities(margins), pa.float64())],
                 names=[*batch.schema.names, name])
 
     return docs.mapInArrow(score, schema)
