@@ -33,7 +33,7 @@ def test_revision_responses_round_trip(spark, data_root, scratch):
     want = raw.drop("landed_at")
     assert back.select(*want.columns).exceptAll(want).count() == 0
     assert want.exceptAll(back.select(*want.columns)).count() == 0
-    rejected = api_json.read_revisions(spark, f"{scratch}/revs", rejects=True).collect()
+    rejected = api_json.read_revision_diffs(spark, f"{scratch}/revs", rejects=True).collect()
     assert [(r.page_id, r.page_title) for r in rejected] == [(999999999, "Nothing here")]
 
 
@@ -102,3 +102,13 @@ def test_edge_list_with_explicit_separator(spark, scratch):
     assert pairs == {("1", "u:7", 0), ("2", "u:8", 1), ("1", "u:7", 4)}
     rejected = read_edge_list(spark, f"{scratch}/edges", sep="|", rejects=True).collect()
     assert sorted(r.line_no for r in rejected) == [2, 3]
+
+
+def test_graph_from_edge_text_files(spark, scratch):
+    from revgraph.plans.graph import edge_text_graph
+
+    os.makedirs(f"{scratch}/edges")
+    with open(f"{scratch}/edges/a.csv", "w", newline="") as out:
+        out.write("1,7\n7,1\n1,8\nlonely\n")
+    rows = edge_text_graph(spark, f"{scratch}/edges").collect()
+    assert sorted(r.weight for r in rows) == [1, 2]
