@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from revgraph.operators import edges as eg
 from revgraph.operators import network as nw
+from revgraph.operators import reverts as rv
 from revgraph.operators.sequence import global_row_number
 from revgraph.plans.common import DEFAULT_DEPTH, Inputs
 from revgraph.plans.history import export_frame
+from revgraph.session import cut_lineage
 
 
 def edge_list_parse(spark: SparkSession, tables_dir: str, rejects: bool = False) -> DataFrame:
@@ -136,3 +138,23 @@ def page_editor_network_build(spark: SparkSession, tables_dir: str, out_dir: str
     written = spark.read.parquet(f"{out_dir}/graph")
     write_parquet(eg.graph_vertices(written), f"{out_dir}/vertices")
     return written
+
+
+def revert_network(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Who undoes whose edits, from revisions that restore an earlier text of their page.
+
+    With ``out_dir`` the list of reverts, each with the revision that it restores, and
+    the network's edges are written there.
+    """
+    from revgraph.sinks.files import write_parquet
+
+    revisions = Inputs.of(spark, tables_dir).cleaned(["page_id", "content"])
+    numbered = cut_lineage(rv.numbered_texts(revisions))
+    reverts = rv.find_reverts(numbered)
+    edges = rv.revert_edges(reverts, numbered)
+    if out_dir is None:
+        return edges
+    write_parquet(reverts.select("page_id", "rev_id", "restored_rev_id", "editor", "ts"),
+                  f"{out_dir}/reverts")
+    write_parquet(edges, f"{out_dir}/edges")
+    return spark.read.parquet(f"{out_dir}/edges")
