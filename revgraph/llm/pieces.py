@@ -31,15 +31,15 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 #: A word with the spaces before it.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-CHUNK_BYTES = 1_000_000
+CHUNK_BYTES = 500_000
 #: Marks the rest of a word that was cut.
 JOINED = "\x01"
 #: Threads of each task; a task usually has one core, or few.
 THREADS = 2
 #: Words that a task remembers before it starts afresh.
-MOST_WORDS = 600_000
+MOST_WORDS = 500_000
 #: Words encoded at a time; the library keeps offsets and strings with each until then.
-WORD_BATCH = 20_000
+WORD_BATCH = 5_000
 #: Piece types and model types of the message.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
