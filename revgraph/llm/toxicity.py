@@ -1,15 +1,16 @@
 """Toxicity scores from a string-kernel support vector machine.
 
-The kernel compares two short pieces of text by the four-letter subsequences
-that they share.  A subsequence may skip letters, at a discount for every
-letter skipped, so an insult still matches when characters are inserted into
-it or left out.  Training compares pieces with a set of landmarks (Nystrom
-features) and fits a linear machine on those.  The result is a weighted sum of
-kernels with the landmarks, which equals one weight per subsequence: scoring a
-corpus therefore takes a few table look-ups per character.
-
-Labels belong to documents, not to pieces.  Training starts from pieces whose
-subsequences occur mainly in toxic documents and then alternates: fit the
+The kernel compares two short pieces of text by the subsequences of three and four
+letters that they share.  A subsequence may skip letters, at a discount for every
+letter skipped, so an insult still matches when letters are inserted into it or left
+out.  Signs between letters are passed over, however many there are.  Training
+compares pieces with a set of landmarks (Nystrom features) and fits a linear machine
+on those.  The result is a weighted sum of kernels with the landmarks, which equals
+one weight per subsequence: scoring a corpus therefore takes a few dozen table look-ups
+per letter of each distinct piece.
+
+Labels belong to documents, not to pieces.  Training starts from pieces that occur,
+like their subsequences, mainly in toxic documents and then alternates: fit the
 machine, and let it choose the most toxic pieces of every toxic document again.
 All pieces of other documents count as clean.  A document scores as its most
 toxic piece.
@@ -17,11 +18,14 @@ toxic piece.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -33,9 +37,12 @@ MOST_TOXIC, MOST_CLEAN = 700, 1000
 LANDMARKS = 256
 ROUNDS = 4
 THRESHOLD = 0.7
-#: Offsets of the second to fourth letter from the first; the last skips every other one.
-PATTERNS = ((1, 2, 3), (1, 2, 4), (1, 3, 4), (2, 3, 4), (2, 4, 6))
+#: Offsets of the further letters from the first: any four letters among seven in a row,
+#: and any three among five.
+PATTERNS = (*combinations(range(1, 7), 3), *combinations(range(1, 5), 2))
 DECAY = 0.7
+#: Weight of three letters beside that of four.
+THREE_LETTERS = 0.5
 CHUNK_BYTES = 1_000_000
 #: Score of a document without any piece that could be compared.
 NOTHING = -2.0
@@ -61,42 +68,41 @@ def letter_codes() -> np.ndarray:
 
 
 _CODES = letter_codes()
-_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32, 160])
+#: A space between two single characters.
+_SPELLED = re.compile(r"\s(?<!\S\S\s)(?<=\S\s)(?=\S(?!\S))")
 
 
-def subsequences(data: np.ndarray) -> tuple[np.ndarray, Iterator]:
-    """Where each piece starts, and for every pattern its matches.
+def split_pieces(texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct pieces, the number of each piece in turn, and where each text begins.
 
-    Pieces are divided by white space, except that single letters in a row are
-    one piece.  Matches come as (discount, valid, index) over start positions.
+    Pieces are divided by white space, except that single letters in a row are one
+    piece.  Every text has a piece, if only an empty one.
     """
-    spaces = np.flatnonzero(_SPACE[data])
-    edges = np.concatenate(([-1], spaces, [len(data)]))
-    single = np.diff(edges) == 2
-    hard = spaces[~(single[:-1] & single[1:])]
-    codes = _CODES[data]
-    letter = codes > 0
-    piece = np.zeros(len(data), np.int32)
-    piece[hard] = 1
-    np.cumsum(piece, out=piece)
-
-    def matches():
-        for a, b, c in PATTERNS:
-            n = len(data) - c
-            if n <= 0:
-                continue
-            valid = letter[:n] & letter[a:n + a] & letter[b:n + b] & letter[c:]
-            valid &= piece[:n] == piece[c:]
-            index = ((codes[:n] << 15) | (codes[a:n + a] << 10)
-                     | (codes[b:n + b] << 5) | codes[c:])
-            yield DECAY ** (c - 3), valid, index
-
-    return np.concatenate(([0], hard + 1)), matches()
+    joined = pa.array([_SPELLED.sub("", t or "") for t in texts], pa.large_string())
+    parts = pc.utf8_split_whitespace(pc.utf8_lower(joined))
+    coded = parts.flatten().dictionary_encode()
+    return coded.dictionary.to_pylist(), coded.indices.to_numpy(), parts.offsets.to_numpy()[:-1]
 
 
-def sum_by_piece(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Sums of ``values`` between consecutive ``starts``; a start at the end sums nothing."""
-    return np.add.reduceat(np.append(values, np.float32(0)), starts)
+def subsequences(pieces: list[str]) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
+    """For every pattern its discount, and the piece and index of each match."""
+    data = np.frombuffer("\n".join(pieces).encode("utf-32-le"), np.uint32)
+    codes = _CODES[np.minimum(data, len(_CODES) - 1)]
+    letter = codes > 0
+    piece = np.cumsum(data == ord("\n"), dtype=np.int32)[letter]
+    codes = codes[letter]
+    size = np.bincount(piece, minlength=len(pieces))
+    after = (np.cumsum(size)[piece] - 1 - np.arange(len(piece))).astype(np.int32)
+    for offsets in PATTERNS:
+        at = np.flatnonzero(after >= offsets[-1])
+        index = codes[at] << 15
+        for shift, offset in zip((10, 5, 0), offsets):
+            index |= codes[at + offset] << shift
+        skipped = DECAY ** (offsets[-1] - len(offsets))
+        yield skipped * (THREE_LETTERS if len(offsets) == 2 else 1), piece[at], index
+    # Two letters count only where they are the whole piece.
+    at = np.flatnonzero((after == 1) & (size[piece] == 2))
+    yield 1.0, piece[at], codes[at] << 15 | codes[at + 1] << 10
 
 
 @dataclass
@@ -116,53 +122,51 @@ class ToxicityModel:
 
     def margins(self, texts: list[str | None], table: np.ndarray) -> np.ndarray:
         """The highest margin among each text's pieces."""
-        # Two spaces part the texts, so no piece spans two of them.
-        encoded = [(t or "").encode("latin-1", "replace") + b"  " for t in texts]
-        data = np.frombuffer(b"".join(encoded), np.uint8)
-        ends = np.cumsum([len(t) for t in encoded])
-        starts, matches = subsequences(data)
-        total = np.zeros(len(data), np.float32)
-        norm = np.zeros(len(data), np.float32)
-        for discount, valid, index in matches:
-            total[:len(index)] += table[index] * valid * np.float32(discount)
-            norm[:len(index)] += valid * np.float32(discount * discount)
-        norms = sum_by_piece(norm, starts)
-        found = np.where(norms > 0, sum_by_piece(total, starts)
-                         / np.sqrt(np.maximum(norms, 1e-6)) + self.bias, NOTHING)
-        first = np.searchsorted(starts, np.concatenate(([0], ends[:-1])))
-        return np.maximum.reduceat(found, first).clip(NOTHING)
+        pieces, order, first = split_pieces(texts)
+        total, norm = np.zeros((2, len(pieces)))
+        for discount, piece, index in subsequences(pieces):
+            total += discount * np.bincount(piece, table[index], len(pieces))
+            norm += discount ** 2 * np.bincount(piece, minlength=len(pieces))
+        found = np.where(norm > 0, total / np.sqrt(np.maximum(norm, 1e-6)) + self.bias, NOTHING)
+        return np.maximum.reduceat(found[order], first).clip(NOTHING)
 
     def probabilities(self, margins: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-(self.slope * np.tanh(margins.astype(float)) + self.offset)))
 
 
-def text_pieces(text: str) -> dict[bytes, tuple[np.ndarray, np.ndarray]]:
-    """Distinct pieces of a text with their subsequences and normalised weights."""
-    data = np.frombuffer(text.encode("latin-1", "replace") + b"  ", np.uint8)
-    starts, matches = subsequences(data)
-    parts = [(np.flatnonzero(valid), index, discount) for discount, valid, index in matches]
-    if not parts:
-        return {}
-    at = np.concatenate([p[0] for p in parts])
-    features = np.concatenate([index[where] for where, index, _ in parts])
-    weights = np.concatenate([np.full(len(p[0]), p[2]) for p in parts])
-    piece = np.searchsorted(starts, at, "right") - 1
+@dataclass
+class Vectors:
+    """Subsequences of many pieces with normalised weights; ``cuts`` part the pieces."""
+
+    cuts: np.ndarray
+    features: np.ndarray
+    weights: np.ndarray
+
+    def __getitem__(self, k: int) -> tuple[np.ndarray, np.ndarray]:
+        own = slice(self.cuts[k], self.cuts[k + 1])
+        return self.features[own], self.weights[own]
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Sums of one value per subsequence for every piece."""
+        return np.diff(np.concatenate(([0.0], np.cumsum(values, dtype=float)))[self.cuts])
+
+
+def piece_vectors(pieces: list[str]) -> Vectors:
+    parts = list(subsequences(pieces))
+    piece = np.concatenate([p for _, p, _ in parts])
     order = np.argsort(piece, kind="stable")
-    found = {}
-    cuts = np.flatnonzero(np.diff(piece[order])) + 1
-    for group in np.split(order, cuts) if len(order) else ():
-        k = piece[group[0]]
-        end = starts[k + 1] if k + 1 < len(starts) else len(data)
-        own = weights[group]
-        found.setdefault(data[starts[k]:end].tobytes().strip().lower(),
-                         (features[group], own / np.sqrt((own ** 2).sum())))
-    return found
-
-
-def altered(piece: bytes) -> list[bytes]:
-    """The piece with a sign or letter put into it, and with an inner letter left out."""
+    features = np.concatenate([index for *_, index in parts])[order]
+    weights = np.concatenate([np.full(len(p), discount, np.float32) for discount, p, _ in parts])[order]
+    piece = piece[order]
+    norms = np.sqrt(np.bincount(piece, weights ** 2, len(pieces)))
+    return Vectors(np.searchsorted(piece, np.arange(len(pieces) + 1)), features,
+                   (weights / norms[piece]).astype(np.float32))
+
+
+def altered(piece: str) -> list[str]:
+    """The piece with a letter put into it, and with an inner letter left out."""
     inner = range(1, len(piece))
-    return [*(piece[:i] + b".*xk"[i % 4:i % 4 + 1] + piece[i:] for i in inner),
+    return [*(piece[:i] + "xk"[i % 2] + piece[i:] for i in inner),
             *(piece[:i] + piece[i + 1:] for i in inner[:-1] if len(piece) > 5)]
 
 
@@ -208,61 +212,65 @@ def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
     """Fit the machine on labelled documents; without both labels, all score alike."""
-    docs = [text_pieces(t) for t in texts]
     y = np.array(toxic)
     if not (0 < y.sum() < len(y)):
         share = float(y.mean()) if len(y) else 0.0
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0, np.float32), 0.0, 0.0,
                              float(np.log((share + 0.01) / (1.01 - share))))
 
-    counts = np.zeros((2, 1 << 20), np.float32)
-    for pieces, label in zip(docs, y):
-        if pieces:
-            counts[label, np.unique(np.concatenate([f for f, _ in pieces.values()]))] += 1
-    odds = (np.log((counts[1] + 0.5) / (y.sum() + 1))
-            - np.log((counts[0] + 0.5) / (len(y) - y.sum() + 1)))
-    # Evidence from a single document says nothing about its next one.
-    odds = odds.astype(np.float32) * (counts[1] / (counts[1] + 2))
-    table, norm, bias = odds, False, 0.0
+    names, order, first = split_pieces(texts)
+    vectors = piece_vectors(names)
+    comparable = np.diff(vectors.cuts) > 0
+    docs = [own[comparable[own]] for own in map(np.unique, np.split(order, first[1:]))]
+    counts, holders = np.zeros((2, 1 << 20), np.float32), np.zeros((2, len(names)), np.float32)
+    for own, label in zip(docs, y):
+        holders[label, own] += 1
+        if len(own):
+            # A subsequence counts once per document, however often it is listed.
+            counts[label, np.concatenate([vectors[k][0] for k in own])] += 1
+
+    def odds(counts: np.ndarray) -> np.ndarray:
+        found = (np.log((counts[1] + 0.5) / (y.sum() + 1))
+                 - np.log((counts[0] + 0.5) / (len(y) - y.sum() + 1)))
+        # Evidence from a single document says nothing about its next one.
+        return found.astype(np.float32) * (counts[1] / (counts[1] + 2))
+
+    table, norm, bias = odds(counts), False, 0.0
     rng = np.random.default_rng(7)
     model = None
     for step in range(ROUNDS):
         chosen, clean = {}, {}
         best = np.full(len(docs), NOTHING)
-        for k, pieces in enumerate(docs):
-            scored = []
-            for piece, (features, weights) in pieces.items():
-                part = table[features] * weights
-                scored.append((float(part.sum() if norm else part.sum() / weights.sum()) + bias,
-                               piece))
-            if scored:
-                best[k] = max(scored)[0]
-                scored.sort(reverse=True)
+        scores = vectors.sums(table[vectors.features] * vectors.weights) + bias
+        if not norm:
+            scores = scores / np.maximum(vectors.sums(vectors.weights), 1e-6) + odds(holders)
+        for k, own in enumerate(docs):
+            if len(own):
+                ranked = own[np.argsort(-scores[own], kind="stable")]
+                best[k] = scores[ranked[0]]
                 if y[k]:
-                    chosen[k] = scored[:3]
+                    chosen[k] = ranked[:3]
                 else:
-                    picked = scored[:3] + [scored[i] for i in rng.integers(0, len(scored), 2)]
-                    for _, piece in picked:
-                        clean[piece] = pieces[piece]
+                    for piece in (*ranked[:3], *rng.choice(ranked, 2)):
+                        clean[names[piece]] = vectors[piece]
         # A toxic document whose best piece looks like those of clean ones teaches nothing.
         floor = np.quantile(best[y == 0], 0.98)
         toxic_pieces: dict[bytes, list] = {}
-        for k, scored in chosen.items():
-            for score, piece in scored:
-                if score > floor:
-                    toxic_pieces.setdefault(piece, [0, docs[k][piece]])[0] += 1
+        for ranked in chosen.values():
+            for piece in ranked[scores[ranked] > floor]:
+                toxic_pieces.setdefault(names[piece], [0, vectors[piece]])[0] += 1
         if not toxic_pieces or not clean:
             break
         common = sorted(toxic_pieces, key=lambda p: (-toxic_pieces[p][0], p))[:LANDMARKS * 3 // 4]
-        for piece in common:
-            count = toxic_pieces[piece][0]
-            for variant in altered(piece) if count > 1 else ():
-                for name, features in text_pieces(variant.decode("latin-1")).items():
-                    toxic_pieces.setdefault(name, [count / 8, features])
+        variants = [(variant, toxic_pieces[piece][0] / 8) for piece in common
+                    if toxic_pieces[piece][0] > 1 for variant in altered(piece)]
+        features = piece_vectors([variant for variant, _ in variants])
+        for k, (variant, count) in enumerate(variants):
+            toxic_pieces.setdefault(variant, [count, features[k]])
         clean = {p: v for p, v in clean.items() if p not in toxic_pieces}
-        names = sorted(clean)
-        others = [names[i] for i in rng.permutation(len(names))[:LANDMARKS - len(common)]]
-        marks = [toxic_pieces[p][1] for p in common] + [clean[p] for p in others]
+        others = sorted(clean)
+        others = [others[i] for i in rng.permutation(len(others))]
+        marks = [toxic_pieces[p][1] for p in common] + [clean[p] for p in others[:LANDMARKS - len(common)]]
         used = np.unique(np.concatenate([f for f, _ in marks]))
         place = np.full(1 << 20, -1, np.int32)
         place[used] = np.arange(len(used))
@@ -275,16 +283,16 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
             return out
 
         spread = rows(marks)
-        values, vectors = np.linalg.eigh((spread @ spread.T).astype(float))
+        values, axes = np.linalg.eigh((spread @ spread.T).astype(float))
         kept = values > 1e-4
-        whiten = vectors[:, kept] / np.sqrt(values[kept])
-        names = [names[i] for i in rng.permutation(len(names))[:6000]]
+        whiten = axes[:, kept] / np.sqrt(values[kept])
+        others = others[:6000]
         project = spread.T @ whiten
         x = np.vstack([rows([v for _, v in toxic_pieces.values()]) @ project,
-                       *(rows([clean[p] for p in names[i:i + 1000]]) @ project
-                         for i in range(0, len(names), 1000))])
-        label = np.r_[np.ones(len(toxic_pieces)), -np.ones(len(names))]
-        weight = np.r_[[float(n) for n, _ in toxic_pieces.values()], np.ones(len(names))]
+                       *(rows([clean[p] for p in others[i:i + 1000]]) @ project
+                         for i in range(0, len(others), 1000))])
+        label = np.r_[np.ones(len(toxic_pieces)), -np.ones(len(others))]
+        weight = np.r_[[float(n) for n, _ in toxic_pieces.values()], np.ones(len(others))]
         w = fit_hinge(x, label, weight)
         model = ToxicityModel(used, (project @ w[:-1]).astype(np.float32), float(w[-1]))
         table, norm, bias = model.table(), True, model.bias

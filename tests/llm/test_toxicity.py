@@ -54,3 +54,17 @@ def test_no_labels_and_no_rows(spark):
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))
     assert score_toxicity(docs, model).count() == 0
     assert 0 <= model.probabilities(model.margins(["any text"], model.table()))[0] < 0.7
+
+
+def test_finds_insults_with_several_gaps_and_short_ones():
+    rng = random.Random(5)
+    # Made-up insults, the last one of three letters.
+    insults = ["snorbag", "flimwit", "zug"]
+    rows = [(f"{t} {rng.choice(insults)}" if y else t, y)
+            for _, t, y in ((k, " ".join(rng.choices(WORDS, k=20)), int(k % 4 == 0)) for k in range(400))]
+    model = train([t for t, _ in rows], [y for _, y in rows])
+    table = model.table()
+    score = lambda words: model.probabilities(model.margins([f"river {w} window" for w in words], table))
+    assert (score(["sn.or.b.ag", "s**n**o**r**b**a**g", "fli**mw**it", "zug", "z.u.g", "z--ug"]) >= 0.7).all()
+    assert (score(["snorxxbag", "fxlximxwit"]) >= 0.7).all()
+    assert score(["garden"])[0] < 0.3
