@@ -22,6 +22,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -55,8 +56,12 @@ _LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@":
 
 
 def letter_codes() -> np.ndarray:
-    """Code of each Latin-1 byte: 1 to 31 for letters, 0 for all else."""
-    codes = np.zeros(256, np.uint32)
+    """Code of each code point: 1 to 31 for letters, 0 for all else.
+
+    Letters past Latin-1 share the code of the plain letter that they are made of, if
+    any, and else a code chosen by a hash.
+    """
+    codes = np.zeros(0x32400, np.uint32)
     for k, letter in enumerate(_LETTERS, 1):
         codes[[ord(letter), ord(letter.upper())]] = k
     for k, group in enumerate(_ACCENTS, 27):
@@ -64,6 +69,11 @@ def letter_codes() -> np.ndarray:
             codes[ord(letter)] = k
     for sign, letter in _LOOKALIKES.items():
         codes[ord(sign)] = codes[ord(letter)]
+    for point in range(256, len(codes)):
+        if chr(point).isalpha():
+            plain = ord(normalize("NFKD", chr(point))[0].lower())
+            codes[point] = (codes[plain] if plain < 256
+                            else 1 + (plain * 2654435761 % 2 ** 32 >> 8) % 31)
     return codes
 
 

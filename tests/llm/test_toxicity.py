@@ -68,3 +68,16 @@ def test_finds_insults_with_several_gaps_and_short_ones():
     assert (score(["sn.or.b.ag", "s**n**o**r**b**a**g", "fli**mw**it", "zug", "z.u.g", "z--ug"]) >= 0.7).all()
     assert (score(["snorxxbag", "fxlximxwit"]) >= 0.7).all()
     assert score(["garden"])[0] < 0.3
+
+
+def test_learns_insults_in_any_script():
+    rng = random.Random(6)
+    # Made-up words in Cyrillic and Greek letters; the first of each list stands for an insult.
+    for insult, *words in (["брюмзак", "стол", "река", "утро", "окно", "сад", "письмо", "мост"],
+                           ["ζουρμπακ", "τραπέζι", "ποτάμι", "πρωί", "κήπος", "γράμμα", "γέφυρα"]):
+        rows = [(" ".join(rng.choices(words, k=15) + [insult] * (k % 4 == 0)), int(k % 4 == 0))
+                for k in range(200)]
+        model = train([t for t, _ in rows], [y for _, y in rows])
+        texts = [f"{words[0]} {insult}", f"{words[0]} {insult[:3]}.{insult[3:]}", f"{words[0]} {words[1]}"]
+        scores = model.probabilities(model.margins(texts, model.table()))
+        assert min(scores[:2]) >= 0.7 and scores[2] < 0.3
