@@ -47,11 +47,19 @@ aside button dialog footer form head menu nav select title
 """.split())
 
 #: Words in class, id or role that mark a part beside the article.
-SIDE_WORDS = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|"
-    r"disqus|footer|menu|modal|nav\w*|newsletter|notice|pagination|popup|promo\w*|related|"
-    r"replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])", re.I)
-_NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+SIDE_WORD = re.compile(
+    r"ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|"
+    r"menu|modal|nav[a-z]*|newsletter|notice|pagination|popup|promo[a-z]*|related|replies|share|"
+    r"sharing|sidebar|social|sponsor[a-z]*|subscribe|widget")
+#: Words that may stand beside those in one name; any other gives the name another sense,
+#: as in "no-sidebar" or "related-work".
+NEUTRAL_WORDS = frozenset("""
+area articles bar block bottom box buttons container footer global group header icons inner item
+left links list main media page post posts primary right secondary section site slot stories text
+thread top wrap wrapper x
+""".split())
+_NAMES = re.compile(
+    r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
 
 _MARKUP = re.compile(r"""
@@ -73,8 +81,25 @@ class Block:
     text: str = ""
 
 
-def text_blocks(html: str) -> list[Block]:
-    """Blocks with text outside the parts that never belong to an article."""
+def is_side_name(name: str) -> bool:
+    """Whether a whole class name, id or role stands for a part beside the article."""
+    words = [w for w in re.split("[^a-z]+", name.lower()) if w]
+    side = [bool(SIDE_WORD.fullmatch(w)) for w in words]
+    return any(side) and all(s or w in NEUTRAL_WORDS for s, w in zip(side, words))
+
+
+def is_side_part(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element's names mark it; ids of headings and of an article's sections are topics."""
+    topics = re.fullmatch("h[1-6]", tag) or tag == "section" and in_article
+    return any(is_side_name(name) for kind, *value in _NAMES.findall(attributes)
+               if not (topics and kind.lower() == "id") for name in "".join(value).split())
+
+
+def text_blocks(html: str, by_name: bool = True) -> list[Block]:
+    """Blocks with text outside the parts that never belong to an article.
+
+    Without ``by_name`` only tags and hidden parts are left out, whatever parts are called.
+    """
     blocks = [Block(False)]
     articles = links = 0
     left_out, depth = None, 0
@@ -117,8 +142,8 @@ def text_blocks(html: str) -> list[Block]:
             if not closing and (
                     tag in LEFT_OUT or tag == "header" and not articles
                     or rest and tag not in ("body", "html", "article", "main")
-                    and (_HIDDEN.search(rest) or any(
-                        SIDE_WORDS.search("".join(m.groups(""))) for m in _NAMES.finditer(rest)))):
+                    and (_HIDDEN.search(rest)
+                         or by_name and is_side_part(tag, rest, articles > 0))):
                 left_out, depth = tag, 1
     add(html[at:])
     for block in blocks:
@@ -140,8 +165,16 @@ def judge(block: Block) -> bool | None:
 
 
 def main_text(html: str | None) -> str:
-    """The article of a page; blocks are joined by single spaces."""
-    blocks = text_blocks(html or "")
+    """The article of a page; blocks are joined by single spaces.
+
+    Where nothing is left beside the parts left out by name, the rules judge those, too.
+    """
+    return (chosen_text(text_blocks(html or ""))
+            or chosen_text(text_blocks(html or "", by_name=False)))
+
+
+def chosen_text(blocks: list[Block]) -> str:
+    """The blocks that both passes take for main text."""
     if any(b.in_article for b in blocks):
         blocks = [b for b in blocks if b.in_article]
     first = [judge(b) for b in blocks]

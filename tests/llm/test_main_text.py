@@ -18,6 +18,11 @@ MORE = "There is more to say on the matter, so here is a second one with all tha
      MORE),
     (f"<div class=ad>Buy<article><p>{LONG}</p></article>", LONG),
     (f"<p>{LONG}</p><p><a href=x>{MORE}</a></p><p>{MORE}</p>", f"{LONG} {MORE}"),
+    (f"<div class='layout no-sidebar'><p>{LONG}</p></div><p>{MORE}</p>", f"{LONG} {MORE}"),
+    (f"<article><h2 id='social-impact'>Impact</h2><p>{LONG}</p><section id='related-work'><p>{MORE}</p>"
+     "</section></article>", f"Impact {LONG} {MORE}"),
+    (f"<div class='widget'><p>{LONG}</p></div>", LONG),
+    (f"<p>{LONG}</p><div class='box related-posts'><p>{MORE}</p></div>", LONG),
 ])
 def test_pages(html, text):
     assert main_text(html) == text
