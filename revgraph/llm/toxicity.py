@@ -158,10 +158,19 @@ class Vectors:
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """Sums of one value per subsequence for every piece."""
-        return np.diff(np.concatenate(([0.0], np.cumsum(values, dtype=float)))[self.cuts])
-
-
-def piece_vectors(pieces: list[str]) -> Vectors:
+        total = np.zeros(len(values) + 1)
+        np.cumsum(values, out=total[1:])
+        return np.diff(total[self.cuts])
+
+
+def piece_vectors(pieces: list[str], at_once: int = 10_000) -> Vectors:
+    """The vectors of all pieces, made for some of them at a time to save memory."""
+    if len(pieces) > at_once:
+        parts = [piece_vectors(pieces[i:i + at_once]) for i in range(0, len(pieces), at_once)]
+        sizes = np.concatenate([np.diff(p.cuts) for p in parts])
+        return Vectors(np.concatenate(([0], np.cumsum(sizes))),
+                       np.concatenate([p.features for p in parts]),
+                       np.concatenate([p.weights for p in parts]))
     parts = list(subsequences(pieces))
     piece = np.concatenate([p for _, p, _ in parts])
     order = np.argsort(piece, kind="stable")
@@ -298,9 +307,8 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
         whiten = axes[:, kept] / np.sqrt(values[kept])
         others = others[:6000]
         project = spread.T @ whiten
-        x = np.vstack([rows([v for _, v in toxic_pieces.values()]) @ project,
-                       *(rows([clean[p] for p in others[i:i + 1000]]) @ project
-                         for i in range(0, len(others), 1000))])
+        cases = [v for _, v in toxic_pieces.values()] + [clean[p] for p in others]
+        x = np.vstack([rows(cases[i:i + 200]) @ project for i in range(0, len(cases), 200)])
         label = np.r_[np.ones(len(toxic_pieces)), -np.ones(len(others))]
         weight = np.r_[[float(n) for n, _ in toxic_pieces.values()], np.ones(len(others))]
         w = fit_hinge(x, label, weight)
