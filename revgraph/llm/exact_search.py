@@ -26,6 +26,8 @@ QUERY_BLOCK, CANDIDATE_BLOCK = 2048, 8192
 #: Bin widths of the histograms; the last must be 1.
 WIDTHS = (1024, 1)
 _NONE = np.iinfo(np.int64).min
+#: No score lies as far from 0.
+FARTHEST = 1 << 62
 
 
 def whole_vectors(vectors: DataFrame) -> DataFrame:
@@ -74,9 +76,8 @@ def histogram(width: int, k: int):
         if asked.empty or block.empty:
             return pd.DataFrame({"vec_id": [], "bin": [], "n": []}, dtype=np.int64)
         scores = block_scores(asked, block)
-        low = np.maximum(local_floor(scores, k) // width * width,
-                         asked["low"].fillna(_NONE + 1).to_numpy(np.int64))
-        high = asked["high"].fillna(np.iinfo(np.int64).max).to_numpy(np.int64)
+        low = np.maximum(local_floor(scores, k) // width * width, asked["low"].to_numpy(np.int64))
+        high = asked["high"].to_numpy(np.int64)
         row, column = np.nonzero((scores >= low[:, None]) & (scores < high[:, None])
                                  & (scores != _NONE))
         found = pd.DataFrame({"vec_id": asked["vec_id"].to_numpy()[row],
@@ -110,8 +111,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFrame:
                 .applyInPandas(work, schema))
 
     # The k-th best score of a query lies in [low, high), below ``above`` better ones.
-    state = queries.select("*", F.lit(None).cast("bigint").alias("low"),
-                           F.lit(None).cast("bigint").alias("high"), F.lit(0).alias("above"))
+    state = queries.select("*", F.lit(-FARTHEST).alias("low"), F.lit(FARTHEST).alias("high"),
+                           F.lit(0).alias("above"))
     for width in WIDTHS:
         better = Window.partitionBy("vec_id").orderBy(F.desc("bin"))
         bins = (passes(state, histogram(width, k), "vec_id bigint, bin bigint, n bigint")

@@ -3,7 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from revgraph.llm.exact_search import nearest
+from revgraph.llm.exact_search import embedding_neighbours, nearest
 
 
 def test_equals_brute_force_with_ties_and_odd_vectors(spark):
@@ -30,3 +30,11 @@ def test_fewer_candidates_than_asked_and_no_rows(spark):
                   F.col("vec_id") == 0)
     assert [tuple(r) for r in few.orderBy("rank").collect()] == [(0, 1, 1, 2048), (0, 2, 2, -4096)]
     assert nearest(spark.createDataFrame([], schema), F.col("vec_id") == 0).count() == 0
+
+
+def test_every_query_of_a_table_has_twenty_neighbours(spark, data_root):
+    found = embedding_neighbours(spark, f"{data_root}/sf0.001")
+    queries = spark.read.parquet(f"{data_root}/sf0.001/embeddings.parquet").where("vec_id % 20 = 0")
+    per_query = found.groupBy("query_id").count().collect()
+    assert len(per_query) == queries.count() > 0
+    assert {r["count"] for r in per_query} == {20}
