@@ -27,14 +27,15 @@ from unicodedata import normalize
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from revgraph.llm.tables import read_table, small_batches
 
-#: Bounds of the training sample, in documents.
+#: Bounds of the training sample: documents, and bytes of text for each label.
 MOST_TOXIC, MOST_CLEAN = 700, 1000
+MOST_BYTES = 4_000_000
 LANDMARKS = 256
 ROUNDS = 4
 THRESHOLD = 0.7
@@ -98,8 +99,14 @@ def subsequences(pieces: list[str]) -> Iterator[tuple[float, np.ndarray, np.ndar
     """For every pattern its discount, and the piece and index of each match."""
     data = np.frombuffer("\n".join(pieces).encode("utf-32-le"), np.uint32)
     codes = _CODES[np.minimum(data, len(_CODES) - 1)]
+    piece = np.cumsum(data == ord("\n"), dtype=np.int32)
     letter = codes > 0
-    piece = np.cumsum(data == ord("\n"), dtype=np.int32)[letter]
+    # Digits stand for letters among letters, but not in numbers and codes.
+    digit = letter & (data >= ord("0")) & (data <= ord("9"))
+    numeric = (2 * np.bincount(piece[digit], minlength=len(pieces))
+               > np.bincount(piece[letter], minlength=len(pieces)))
+    letter &= ~(digit & numeric[np.minimum(piece, len(pieces) - 1)])
+    piece = piece[letter]
     codes = codes[letter]
     size = np.bincount(piece, minlength=len(pieces))
     after = (np.cumsum(size)[piece] - 1 - np.arange(len(piece))).astype(np.int32)
@@ -328,23 +335,46 @@ def in_training(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 != 1
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Train on a bounded sample of labelled documents.
+def training_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text`` and ``toxic`` of a bounded sample of labelled documents.
 
     At most ``MOST_TOXIC`` toxic and ``MOST_CLEAN`` other documents are used, those
-    with the smallest hashes of their ids.  Rows without id, text or label and held-out
-    documents are left out.
+    with the smallest hashes of their ids, and of each kind as many of those as hold
+    ``MOST_BYTES`` of text together.  Rows without id, text or label and held-out
+    documents are left out; a repeated id counts once, with its smallest text.
     """
     marked = (labels.select("doc_id", "toxic").where("toxic IN (0, 1)")
               .where(in_training(F.col("doc_id")))
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    sample = [marked.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    chosen = [marked.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
               for k, most in ((1, MOST_TOXIC), (0, MOST_CLEAN))]
-    chosen = F.broadcast(sample[0].union(sample[1]))
-    rows = (docs.select("doc_id", "text").where("text IS NOT NULL")
-            .join(chosen, "doc_id").collect())
-    rows.sort(key=lambda r: (r["doc_id"], r["text"]))
-    return train([r["text"] for r in rows], [r["toxic"] for r in rows])
+    # The window sees no more than the documents chosen above.
+    so_far = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
+    return (docs.select("doc_id", "text").where("text IS NOT NULL")
+            .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+            .groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+            .withColumn("_bytes", F.sum(F.octet_length("text")).over(so_far))
+            .where(F.col("_bytes") <= MOST_BYTES).select("doc_id", "text", "toxic"))
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Train on a bounded sample (see :func:`training_sample`), in one task of its own."""
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((r["doc_id"], r["text"], r["toxic"]) for b in batches for r in b.to_pylist())
+        model = train([text for _, text, _ in rows], [toxic for *_, toxic in rows])
+        yield pa.RecordBatch.from_pylist([{
+            "index": model.index.tolist(), "weight": model.weight.tolist(), "bias": model.bias,
+            "slope": model.slope, "offset": model.offset}], pa.schema({
+                "index": pa.list_(pa.int64()), "weight": pa.list_(pa.float32()),
+                "bias": pa.float64(), "slope": pa.float64(), "offset": pa.float64()}))
+
+    found = (training_sample(docs, labels).repartition(1).mapInArrow(
+        learn, "index array<bigint>, weight array<float>, bias double, slope double, offset double")
+        .first())
+    if found is None:  # no task runs where there are no rows
+        return train([], [])
+    return ToxicityModel(np.array(found["index"], np.int64), np.array(found["weight"], np.float32),
+                         found["bias"], found["slope"], found["offset"])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text",

@@ -1,6 +1,7 @@
 import random
 
-from revgraph.llm.toxicity import fit_toxicity, score_toxicity, train
+from revgraph.llm import toxicity
+from revgraph.llm.toxicity import fit_toxicity, score_toxicity, train, training_sample
 
 #: Made-up insults and harmless words.
 INSULTS = ["snorbag", "flimwit", "grubnose"]
@@ -81,3 +82,19 @@ def test_learns_insults_in_any_script():
         texts = [f"{words[0]} {insult}", f"{words[0]} {insult[:3]}.{insult[3:]}", f"{words[0]} {words[1]}"]
         scores = model.probabilities(model.margins(texts, model.table()))
         assert min(scores[:2]) >= 0.7 and scores[2] < 0.3
+
+
+def test_learns_from_a_bounded_number_of_bytes(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MOST_BYTES", 5000)
+    docs = spark.createDataFrame([(k, "é" * 500) for k in range(60)] * 2, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(60)], "doc_id bigint, toxic int")
+    sample = training_sample(docs, labels).collect()
+    assert sorted(r["toxic"] for r in sample) == [0] * 5 + [1] * 5
+    assert len({r["doc_id"] for r in sample}) == 10
+
+
+def test_numbers_are_no_insults():
+    model = train([t for _, t, _ in corpus(400, 8)], [y for *_, y in corpus(400, 8)])
+    codes = ["w%d" % (k * 7919 % 100_000) for k in range(3000)]
+    scores = model.probabilities(model.margins(codes, model.table()))
+    assert scores.max() < 0.3
