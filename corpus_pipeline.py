@@ -31,16 +31,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id.
 
-    A repeated id leaves one row.  Documents without words or without an id belong to no
-    group and stay.
+    Rows that share an id, or have none, are told apart by all their columns: of equal rows
+    one stays, and so does each different text.  Documents without words belong to no group
+    and stay.
     """
-    groups = near_duplicate_groups(docs)
-    spare = keep(groups.where("doc_id != component_id").select("doc_id").distinct(), "duplicates")
-    repeated = keep(groups.where("doc_id IS NOT NULL").groupBy("doc_id").count()
-                    .where("count > 1").select("doc_id"), "repeated-ids")
-    left = docs.join(spare, "doc_id", "left_anti")
-    once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return left.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    repeated = keep(docs.groupBy(F.col("doc_id").alias("_id")).count().where("count > 1 OR _id IS NULL")
+                    .select("_id", F.lit(True).alias("_repeated")), "repeated-ids")
+    # Negative keys, which no document has for an id.
+    row_key = F.xxhash64(*docs.columns).bitwiseOR(F.lit(-(1 << 62)))
+    keyed = (docs.join(repeated, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+             .withColumn("_key", F.when(F.col("_repeated"), row_key).otherwise(F.col("doc_id"))))
+    groups = near_duplicate_groups(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    spare = keep(groups.where("doc_id != component_id").select(F.col("doc_id").alias("_key"))
+                 .distinct(), "duplicates")
+    left = keyed.join(spare, "_key", "left_anti")
+    once = left.where("_repeated").dropDuplicates(["_key"])
+    return left.where("_repeated IS NULL").unionByName(once).select(docs.columns)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ that hold enough of them are verified on all shingles of the item.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,24 +29,41 @@ def word_list(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def shingle_rows(df: DataFrame, text: str, keys: list[str]) -> DataFrame:
+def shingle_rows(df: DataFrame, text: str, keys: list[str], width: int = SHINGLE_WORDS
+                 ) -> DataFrame:
     """One row per shingle position: ``keys`` and the hash ``shingle``."""
     at = F.col("_at")
-    words = [F.col("_words")[at + k] for k in range(SHINGLE_WORDS)]
+    words = [F.col("_words")[at + k] for k in range(width)]
     return (df.select(*keys, word_list(F.col(text)).alias("_words"))
-              .where(F.size("_words") >= SHINGLE_WORDS)
+              .where(F.size("_words") >= width)
               .select(*keys, "_words", F.explode(F.sequence(
-                  F.lit(0), F.size("_words") - SHINGLE_WORDS)).alias("_at"))
+                  F.lit(0), F.size("_words") - width)).alias("_at"))
               .select(*keys, F.xxhash64(*words).alias("shingle")))
 
 
-def item_index(items: DataFrame, containment: float) -> DataFrame:
+def all_shingle_rows(df: DataFrame, text: str, keys: list[str], widths: list[int]) -> DataFrame:
+    """Shingles of five words and, for the sake of short items, of each width in ``widths``."""
+    return reduce(DataFrame.unionByName,
+                  [shingle_rows(df, text, keys, width) for width in (SHINGLE_WORDS, *widths)])
+
+
+def short_widths(items: DataFrame) -> list[int]:
+    """Which numbers of words below five occur among the items."""
+    words = F.size(word_list(F.col("text"))).alias("n")
+    return sorted(r["n"] for r in items.where("text IS NOT NULL").select(words)
+                  .where(F.col("n").between(1, SHINGLE_WORDS - 1)).distinct().collect())
+
+
+def item_index(items: DataFrame, containment: float, widths: list[int]) -> DataFrame:
     """Distinct shingles of each item, marked ``sketch`` where they are in its sketch.
 
     ``size_class`` halves or doubles from one partition to the next;
     ``needed`` is the number of sketch values that a match must hold.
     """
-    shingles = (shingle_rows(items, "text", ["item_id"]).groupBy("item_id")
+    n_words = F.size(word_list(F.col("text")))
+    rows = reduce(DataFrame.unionByName, [shingle_rows(items, "text", ["item_id"])] + [
+        shingle_rows(items.where(n_words == width), "text", ["item_id"], width) for width in widths])
+    shingles = (rows.groupBy("item_id")
                 .agg(F.array_sort(F.collect_set("shingle")).alias("all"))
                 .withColumn("n_shingles", F.size("all"))
                 .withColumn("size_class", F.ceil(F.log2("n_shingles")).cast("int")))
@@ -66,19 +85,22 @@ def find_contained_items(docs: DataFrame, items: DataFrame,
     ``containment`` for pairs that reach ``containment``.  Words are lower-cased
     runs of letters and digits.  Rows with the same id count as one document or
     one item; rows with a null id or text take no part.  An item of fewer than
-    five words has no shingle and matches nothing.  Extra columns are ignored.
+    five words is one shingle of its own width, and one without words matches nothing.
+    Extra columns are ignored.
     """
-    index = keep(item_index(items.where("item_id IS NOT NULL"), containment), "benchmark-index")
+    items = items.select("item_id", "text").where("item_id IS NOT NULL")
+    widths = short_widths(items)
+    index = keep(item_index(items, containment, widths), "benchmark-index")
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     candidates = keep(
-        shingle_rows(docs, "text", ["doc_id"])
+        all_shingle_rows(docs, "text", ["doc_id"], widths)
         .join(index.where("sketch").drop("sketch"), "shingle")
         .groupBy("doc_id", "item_id", "shingle").agg(F.first("needed").alias("needed"))
         .groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("held"),
                                           F.first("needed").alias("needed"))
         .where("held >= needed").select("doc_id", "item_id"), "benchmark-candidates")
     found = docs.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
-    return (shingle_rows(found, "text", ["doc_id"]).join(index, "shingle")
+    return (all_shingle_rows(found, "text", ["doc_id"], widths).join(index, "shingle")
             .groupBy("doc_id", "item_id", "shingle").agg(F.first("n_shingles").alias("n_shingles"))
             .groupBy("doc_id", "item_id").agg(F.first("n_shingles").alias("n_shingles"),
                                               F.count(F.lit(1)).alias("shared"))
@@ -92,8 +114,10 @@ def drop_contaminated(docs: DataFrame, items: DataFrame,
                       containment: float = CONTAINMENT) -> DataFrame:
     """The documents that contain no item, with all their columns.
 
-    Rows with a null id stay, as they cannot be told apart.
+    Items of fewer than five words do not count, as clean documents contain such phrases by
+    chance.  Rows with a null id stay, as they cannot be told apart.
     """
+    items = items.where(F.size(word_list(F.col("text"))) >= SHINGLE_WORDS)
     found = keep(find_contained_items(docs, items, containment).select("doc_id").distinct(),
                  "contaminated")
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)

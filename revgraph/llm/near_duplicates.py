@@ -34,8 +34,6 @@ from revgraph.operators.network import connected_components
 COMMON_FROM, MOST_COMMON = 8, 2_000_000
 CHUNK_CHARS = 1_000_000
 GROUP_TOKENS = 1 << 22
-#: Sets above this size keep whole hashes when they are compared.
-LONG_SET = 2000
 STRAY_BLOCK, MEMBER_BLOCK, BLOCK_SHINGLES = 512, 2048, 4096
 
 
@@ -225,11 +223,7 @@ def rare_candidates(docs: DataFrame, rule: PrefixRule, bits: int) -> DataFrame:
 
 
 def whole_sets(wanted: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The packed shingles of the sets in ``wanted``, computed from one document each.
-
-    Half of each hash tells the shingles of two ordinary documents apart; long ones
-    keep whole hashes.
-    """
+    """The packed shingles of the sets in ``wanted``, each computed from a document that has it."""
     owners = keep(sets.join(wanted.distinct(), "set_id").select("owner"), "set-owners")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,33 +231,22 @@ def whole_sets(wanted: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame
             found = shingle_sets(texts)
             yield pa.RecordBatch.from_pydict({
                 "set_id": pa.array([set_id(one) for one in found], pa.int64()),
-                "shingles": pa.array([(one if len(one) > LONG_SET else halves(one)).tobytes()
-                                      for one in found], pa.binary())})
+                "shingles": pa.array([one.tobytes() for one in found], pa.binary())})
 
-    texts = (docs.join(owners, docs["doc_id"] == owners["owner"], "left_semi")
+    # A set held only by documents without an id has no id for an owner.
+    texts = (docs.join(owners.distinct(), docs["doc_id"].eqNullSafe(owners["owner"]), "left_semi")
              .select("doc_id", "text"))
     return keep(texts.mapInArrow(whole, "set_id bigint, shingles binary")
                 .dropDuplicates(["set_id"]).join(sets.drop("owner"), "set_id"), "whole-sets")
 
 
-def halves(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(32)).astype(np.uint32)
-
-
-def unpack(packed: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(packed, np.uint64 if n > LONG_SET else np.uint32)
-
-
 def verify(pairs: DataFrame, known: DataFrame) -> DataFrame:
     """The pairs whose whole shingle sets have a similarity of at least 0.8."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
             for n_a, n_b, one, two in zip(*(c.to_pylist() for c in batch.columns[2:])):
-                one, two = unpack(one, n_a), unpack(two, n_b)
-                if one.dtype != two.dtype:
-                    one, two = (halves(x) if x.dtype == np.uint64 else x for x in (one, two))
-                both = np.concatenate((one, two))
+                both = np.frombuffer(one + two, np.uint64).copy()
                 both.sort()
                 shared = int((both[1:] == both[:-1]).sum())
                 linked.append(100 * shared >= 80 * (n_a + n_b - shared))
@@ -285,8 +268,7 @@ def compare_blocks(strays: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"src": [], "dst": []}, dtype=np.int64)
 
     def flat(block: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        sets = [unpack(p, n) for p, n in zip(block["shingles"], block["n_shingles"])]
-        sets = [halves(x) if x.dtype == np.uint64 else x for x in sets]
+        sets = [np.frombuffer(packed, np.uint64) for packed in block["shingles"]]
         return np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
 
     (left, row), (right, column) = flat(strays), flat(members)

@@ -34,3 +34,16 @@ def test_stages_drop_and_keep_the_right_documents(spark, scratch):
 
     result = corpus_pipeline.run(spark, scratch)
     assert sorted(r["doc_id"] for r in result.where("restored").collect()) == sorted(left)
+
+
+def test_different_texts_under_one_id_stay(spark, scratch):
+    # Invented texts; two share an id, and two rows have none.
+    rng = random.Random(5)
+    a, b, c, d = (words(rng, 40) for _ in range(4))
+    rows = [(1, a, "x"), (1, b, "x"), (1, b, "x"), (2, b + " end", "x"), (3, c, "x"), (3, None, "x"),
+            (None, d, "x"), (None, "", "x"), (4, d, "x")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, scratch)
+    texts = [r["text"] for r in left.collect()]
+    assert sorted(t or "" for t in texts) == sorted([a, b, c, d, "", ""]) or sorted(
+        t or "" for t in texts) == sorted([a, b + " end", c, d, "", ""])

@@ -57,3 +57,16 @@ def test_no_rows_and_null_ids(spark):
     rows = near_duplicate_groups(spark.createDataFrame(
         [(None, "a b c d e f", 1), (4, "a b c d e f", 1), (4, "a b c d e f", 1)], SCHEMA)).collect()
     assert sorted((r["doc_id"] or 0, r["component_id"]) for r in rows) == [(0, 4), (4, 4), (4, 4)]
+
+
+def test_near_copies_without_ids_and_pairs_around_the_limit(spark):
+    # Two texts of 24 shingles; changing the last words leaves 22, 21 or 20 of them shared.
+    base = [f"w{k}" for k in range(28)]
+    changed = lambda n: " ".join(base[:-n] + [f"x{k}" for k in range(n)])
+    rows = near_duplicate_groups(spark.createDataFrame(
+        [(5, " ".join(base), 1), (None, changed(2), 1), (6, changed(3), 1)], SCHEMA)).collect()
+    # 100 * 22 >= 80 * 26, but 100 * 21 < 80 * 27; the last two texts share only 21, too.
+    assert sorted((r["doc_id"] or 0, r["component_id"]) for r in rows) == [(0, 5), (5, 5), (6, 6)]
+    unnamed = near_duplicate_groups(spark.createDataFrame(
+        [(None, " ".join(base), 1), (None, changed(2), 1)], SCHEMA)).collect()
+    assert [r["component_id"] for r in unnamed] == [None, None]
