@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from revgraph.functions.titles import normalize_title
+from revgraph.operators.loops import loop_groups, loop_links
 from revgraph.session import StepTables, cut_lineage
 
 PATH_COUNT = DecimalType(38, 0)
@@ -223,26 +224,12 @@ def unrepeated_articles(members: DataFrame, seeds: DataFrame, depth: int,
 def category_cycles(members: DataFrame) -> DataFrame:
     """Categories that reach themselves, with the fewest edges of such a path.
 
-    Categories without an incoming or an outgoing edge cannot lie on a cycle,
-    so they are trimmed first (repeatedly, until nothing changes).  Then a
-    breadth-first search runs from every remaining category at once; a source
-    stops expanding as soon as it meets itself.
+    A cycle never leaves its loop group, so only the links inside groups are searched.  A
+    breadth-first search runs from every category in a group at once; a source stops
+    expanding as soon as it meets itself.
     """
     edges = subcat_edges(members)
-    edges = cut_lineage(edges)
-    size = edges.count()
-    while True:
-        trimmed = (edges.join(edges.select(F.col("child").alias("parent")).distinct(), "parent",
-                              "left_semi")
-                        .join(edges.select(F.col("parent").alias("child")).distinct(), "child",
-                              "left_semi")
-                        .select("parent", "child"))
-        trimmed = cut_lineage(trimmed)
-        new_size = trimmed.count()
-        edges = trimmed
-        if new_size == size:
-            break
-        size = new_size
+    edges = cut_lineage(loop_links(edges, loop_groups(edges)).select("parent", "child"))
     step = edges.select(F.col("parent").alias("src"), F.col("child").alias("node"))
     found_parts = [step.where(F.col("src") == F.col("node"))
                        .select(F.col("src").alias("category"), F.lit(1).alias("cycle_length"))]
@@ -267,6 +254,16 @@ def category_cycles(members: DataFrame) -> DataFrame:
     return _union(found_parts)
 
 
+def category_loop_groups(members: DataFrame) -> DataFrame:
+    """Categories that contain one another: their group, its size and its inner links."""
+    edges = cut_lineage(subcat_edges(members))
+    groups = loop_groups(edges)
+    links = loop_links(edges, groups).groupBy("loop_group").agg(F.count(F.lit(1)).alias("n_links"))
+    sizes = groups.groupBy("loop_group").agg(F.count(F.lit(1)).alias("n_categories"))
+    return groups.join(sizes, "loop_group").join(links, "loop_group").select(
+        "category", "loop_group", "n_categories", "n_links")
+
+
 def category_cohorts(templates: DataFrame, members: DataFrame, start: int = 1990,
                      end: int = 2010, cutoff: int = 2000) -> DataFrame:
     """Category titles per topic and year from ``{0}`` templates, with era and presence.

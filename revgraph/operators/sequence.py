@@ -28,17 +28,50 @@ def bucketed_row_number(df: DataFrame, group: Sequence[str], bucket: Column,
     bucket, not per input row) is summed in a single task.
     """
     keyed = df.withColumn("_bucket", bucket)
-    keys = [*group, "_bucket"]
-    sizes = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, F.coalesce(F.sum("_n").over(running), F.lit(0))
-                           .alias("_offset"))
-    inner = Window.partitionBy(*keys).orderBy(*order)
+    offsets = _running_total(keyed, group, F.count(F.lit(1)))
+    inner = Window.partitionBy(*group, "_bucket").orderBy(*order)
     numbered = keyed.withColumn("_local", F.row_number().over(inner))
-    return (numbered.join(offsets, keys)
-                    .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
-                    .drop("_bucket", "_offset", "_local"))
+    return (_with_offsets(numbered, offsets, group)
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
+            .drop("_bucket", "_offset", "_local"))
+
+
+def _running_total(keyed: DataFrame, group: Sequence[str], measure: Column) -> DataFrame:
+    """Per group and bucket the ``_offset``: the sum of ``measure`` over all earlier buckets."""
+    earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    return (keyed.groupBy(*group, "_bucket").agg(measure.alias("_n"))
+            .select(*group, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+                    .alias("_offset")))
+
+
+def _with_offsets(keyed: DataFrame, offsets: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Join on group and bucket, in which nulls are values like any other."""
+    keys = [*group, "_bucket"]
+    renamed = offsets.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    return keyed.join(renamed, same).drop(*[f"_of_{k}" for k in keys])
+
+
+def count_up_to(rows: DataFrame, marks: DataFrame, group: Sequence[str], time: str,
+                name: str) -> DataFrame:
+    """Add ``name``: how many ``marks`` of a row's group lie at or before its ``time``.
+
+    An as-of lookup without a range join: number a group's marks in time order, and the
+    count is the number of the latest one that a row can see.  Rows and marks share the
+    columns ``group`` and ``time``; rows without a time are left out.
+    """
+    both = (rows.where(F.col(time).isNotNull()).withColumn("_mark", F.lit(0))
+            .unionByName(marks.select(*group, time).withColumn("_mark", F.lit(1)),
+                         allowMissingColumns=True)
+            .withColumn("_bucket", F.floor(F.unix_micros(time) / F.lit(_DAY_MICROS))))
+    offsets = _running_total(both, group, F.sum("_mark"))
+    so_far = Window.partitionBy(*group, "_bucket").orderBy(time).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    counted = both.withColumn("_local", F.sum("_mark").over(so_far)).where("_mark = 0")
+    return (_with_offsets(counted, offsets, group)
+            .withColumn(name, F.col("_offset") + F.col("_local"))
+            .drop("_mark", "_bucket", "_offset", "_local"))
 
 
 # Rows with a time are bucketed by UTC day; rows without one sort after all

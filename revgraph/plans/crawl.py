@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revgraph.functions.titles import normalize_title
 from revgraph.operators import categories as cat
 from revgraph.plans.common import DEFAULT_DEPTH, Inputs
 
@@ -64,6 +63,11 @@ def category_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.category_cycles(Inputs.of(spark, tables_dir).members())
 
 
+def category_loop_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of categories that all contain one another, with the links to untangle."""
+    return cat.category_loop_groups(Inputs.of(spark, tables_dir).members())
+
+
 def category_depth_profile(spark: SparkSession, tables_dir: str, seed_list: str = "categories",
                            depth: int = DEFAULT_DEPTH) -> DataFrame:
     """How each seed's tree fans out level by level."""
@@ -163,11 +167,10 @@ def exclusion_impact(spark: SparkSession, tables_dir: str, seed_list: str = "cat
     full = cat.category_articles(members, seeds, depth, None)
     kept = cat.category_articles(members, seeds, depth, excl)
     lost = full.join(kept.select("seed", "page_id"), ["seed", "page_id"], "left_anti")
-    excluded_titles = excl.select(normalize_title(F.col("title")).alias("_t")).distinct()
-    excluded_seeds = (seeds.select(normalize_title(F.col("seed")).alias("seed"))
-                                      .join(excluded_titles.withColumnRenamed("_t", "seed"),
-                                            "seed", "left_semi")
-                                      .distinct().withColumn("_seed_out", F.lit(True)))
+    excluded_titles = excl.select(F.col("title").alias("_t")).distinct()
+    excluded_seeds = (seeds.select("seed")
+                      .join(excluded_titles.withColumnRenamed("_t", "seed"), "seed", "left_semi")
+                      .distinct().withColumn("_seed_out", F.lit(True)))
     revs = (inp.tables.raw_revisions.select("page_id", "rev_id")
                .groupBy("page_id").agg(F.count_distinct("rev_id").alias("n_revisions")))
     marked = (lost.join(excluded_titles, lost["page_title"] == excluded_titles["_t"], "left")

@@ -300,6 +300,18 @@ CATEGORY_CYCLES_SQL = (
     + "SELECT src AS category, CAST(min(d) AS INTEGER) AS cycle_length FROM reach WHERE"
     " src = node GROUP BY src")
 
+CATEGORY_LOOP_GROUPS_SQL = (
+    _with(MEMBERS_CTE, "edges AS (SELECT DISTINCT category AS parent, member_title AS child FROM"
+          " members WHERE member_type = 'subcat')",
+          "reach(a, b) AS (SELECT parent, child FROM edges UNION SELECT r.a, e.child FROM reach r"
+          " JOIN edges e ON e.parent = r.b)",
+          "g AS (SELECT r.a AS category, min(r.b) AS loop_group FROM reach r JOIN reach s ON"
+          " s.a = r.b AND s.b = r.a GROUP BY r.a)",
+          "l AS (SELECT p.loop_group, count(*) AS n_links FROM edges e JOIN g p ON p.category ="
+          " e.parent JOIN g c ON c.category = e.child AND c.loop_group = p.loop_group GROUP BY ALL)")
+    + "SELECT category, loop_group, count(*) OVER (PARTITION BY loop_group) AS n_categories, n_links"
+    " FROM g JOIN l USING (loop_group)")
+
 CATEGORY_DEPTH_PROFILE_SQL = (
     _with(_graph_ctes("categories", DEFAULT_DEPTH),
           "c AS (SELECT seed, min_depth AS level, count(*) AS n FROM closure GROUP BY ALL)",
@@ -693,3 +705,58 @@ EDITOR_RETURN_GAPS_SQL = (
     + "SELECT page_id, editor_kind, user_id, count(*) AS n_edits, CAST(max(gap) // 1000000 AS"
     " BIGINT) AS longest_gap_seconds, count(*) FILTER (WHERE gap > CAST(2592000000000 AS"
     " BIGINT)) AS n_returns FROM g GROUP BY ALL")
+
+# ---------------------------------------------------------------- past texts and sessions
+
+_PAST_TEXTS = ("texts AS (SELECT *, row_number() OVER (PARTITION BY page_id ORDER BY ts, rev_id) AS"
+               " seq FROM cleaned WHERE content IS NOT NULL AND ts IS NOT NULL)")
+
+TEXT_AUTHORSHIP_SQL = (
+    _with(LANDING_CTE, _cleaned_cte(), _PAST_TEXTS,
+          "lines AS (SELECT DISTINCT page_id, seq, editor_kind, user_id, user_name,"
+          " unnest(string_split(content, chr(10))) AS line FROM texts)",
+          "now AS (SELECT page_id, max(seq) AS seq FROM texts GROUP BY page_id)",
+          "credit AS (SELECT a.* FROM lines a JOIN (SELECT page_id, line, min(seq) AS seq FROM lines"
+          " GROUP BY ALL) b USING (page_id, line, seq) WHERE line <> '' AND (page_id, line) IN"
+          " (SELECT (page_id, line) FROM lines JOIN now USING (page_id, seq)))")
+    + "SELECT *, n_chars / sum(n_chars) OVER (PARTITION BY page_id) AS share FROM (SELECT page_id,"
+    " editor_kind, user_id, user_name, count(*) AS n_lines, CAST(sum(length(line)) AS BIGINT) AS"
+    " n_chars FROM credit GROUP BY ALL)")
+
+_MEMBERSHIP_CTES = (
+    "links AS (SELECT DISTINCT page_id, seq, rev_id, ts, trim(replace(unnest(regexp_extract_all("
+    "content, '\\[\\[[ \\t]*(?i:category)[ \\t]*:([^\\[\\]|\\r\\n]*)(\\|[^\\[\\]\\r\\n]*)?\\]\\]',"
+    " 1)), '_', ' '), ' ' || chr(9)) AS name FROM texts)",
+    "islands AS (SELECT *, seq - row_number() OVER (PARTITION BY page_id, name ORDER BY seq) AS"
+    " island FROM links WHERE name <> '')",
+    "runs AS (SELECT page_id, 'Category:' || name AS category, min(seq) AS a, max(seq) AS z,"
+    " count(*) AS n_revisions FROM islands GROUP BY page_id, name, island)",
+    "memberships AS (SELECT r.page_id, r.category, f.rev_id AS added_rev_id, f.ts AS added_ts,"
+    " t.rev_id AS removed_rev_id, t.ts AS removed_ts, r.n_revisions FROM runs r JOIN texts f ON"
+    " f.page_id = r.page_id AND f.seq = r.a LEFT JOIN texts t ON t.page_id = r.page_id AND"
+    " t.seq = r.z + 1)")
+
+CATEGORY_MEMBERSHIP_HISTORY_SQL = (
+    _with(LANDING_CTE, _cleaned_cte(), _PAST_TEXTS, *_MEMBERSHIP_CTES) + "SELECT * FROM memberships")
+
+CONTRIBUTION_TOPICS_SQL = (
+    _with(LANDING_CTE, _cleaned_cte(), _PAST_TEXTS, *_MEMBERSHIP_CTES,
+          f"edits AS (SELECT *, {_ts()} AS ts FROM ({CONTRIBUTION_LANDING_SQL}))")
+    + "SELECT e.rev_id, m.category, e.page_id, e.user_name, e.ts, m.added_ts AS since_ts FROM edits e"
+    " LEFT JOIN memberships m ON m.page_id = e.page_id AND m.added_ts <= e.ts AND"
+    " (m.removed_ts > e.ts OR m.removed_ts IS NULL)")
+
+EDIT_SESSIONS_SQL = (
+    _with(LANDING_CTE,
+          "edits AS (SELECT page_id, rev_id, iso_ts, user_name, raw_user_id, is_anon, is_hidden, size"
+          " FROM landing UNION ALL SELECT page_id, rev_id, iso_ts, user_name, raw_user_id, is_anon,"
+          f" is_hidden, size FROM ({CONTRIBUTION_LANDING_SQL}) WHERE rev_id NOT IN (SELECT rev_id FROM"
+          " landing))", _cleaned_cte("edits"),
+          "named AS (SELECT 'u:' || " + _editor_key() + " AS editor, ts, page_id FROM cleaned WHERE ts"
+          " IS NOT NULL AND editor_kind NOT IN ('hidden', 'conversion', 'masked_ip'))",
+          "marked AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY editor ORDER BY ts) >"
+          " INTERVAL 1 HOUR, true) AS begins FROM named WHERE editor IS NOT NULL)",
+          "numbered AS (SELECT *, sum(CAST(begins AS INT)) OVER (PARTITION BY editor ORDER BY ts"
+          " RANGE UNBOUNDED PRECEDING) AS session FROM marked)")
+    + "SELECT editor, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_edits,"
+    " count(DISTINCT page_id) AS n_pages FROM numbered GROUP BY editor, session")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revgraph.operators import centrality as ce
 from revgraph.operators import edges as eg
 from revgraph.operators import network as nw
 from revgraph.operators import reverts as rv
@@ -97,6 +98,16 @@ def network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                 F.col("editor").alias("dst")))
 
 
+def network_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much pages and editors matter in the weighted page-editor network."""
+    return ce.network_influence(page_editor_edges(spark, tables_dir))
+
+
+def network_core(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How firmly pages and editors are tied into the page-editor network."""
+    return ce.network_core(page_editor_edges(spark, tables_dir))
+
+
 def editor_page_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long and how often each editor edited each page."""
     return nw.editor_page_tenure(_cleaned(spark, tables_dir))

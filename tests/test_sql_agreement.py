@@ -6,7 +6,7 @@ rows and repeated keys.
 
 import pytest
 
-from revgraph.plans import changes, crawl, exports, graph, history, landing, profiles, sync
+from revgraph.plans import changes, crawl, exports, graph, history, landing, profiles, sync, texts
 from revgraph.plans import equivalent_sql as rs
 from revgraph.testing import compare, duckdb_connection
 
@@ -35,6 +35,7 @@ JOBS = {
     "article_path_counts": (crawl.article_path_counts, rs.ARTICLE_PATH_COUNTS_SQL),
     "unrepeated_articles": (crawl.unrepeated_articles, rs.UNREPEATED_ARTICLES_SQL),
     "category_cycles": (crawl.category_cycles, rs.CATEGORY_CYCLES_SQL),
+    "category_loop_groups": (crawl.category_loop_groups, rs.CATEGORY_LOOP_GROUPS_SQL),
     "category_depth_profile": (crawl.category_depth_profile, rs.CATEGORY_DEPTH_PROFILE_SQL),
     "seed_overlap": (crawl.seed_overlap, rs.SEED_OVERLAP_SQL),
     "category_cohorts": (crawl.category_cohorts, rs.CATEGORY_COHORTS_SQL),
@@ -86,6 +87,11 @@ JOBS = {
     "cohort_activity": (history.cohort_activity, rs.COHORT_ACTIVITY_SQL),
     "exclusion_impact": (crawl.exclusion_impact, rs.EXCLUSION_IMPACT_SQL),
     "title_history_export": (history.title_history_export, rs.TITLE_HISTORY_EXPORT_SQL),
+    "text_authorship": (texts.text_authorship, rs.TEXT_AUTHORSHIP_SQL),
+    "category_membership_history": (texts.category_membership_history,
+                                    rs.CATEGORY_MEMBERSHIP_HISTORY_SQL),
+    "contribution_topics": (texts.contribution_topics, rs.CONTRIBUTION_TOPICS_SQL),
+    "edit_sessions": (texts.edit_sessions, rs.EDIT_SESSIONS_SQL),
     "editor_return_gaps": (profiles.editor_return_gaps, rs.EDITOR_RETURN_GAPS_SQL),
 }
 
