@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revgraph.operators.hubs import PART_EDGES, DealtEdges
-from revgraph.session import cut_lineage
+from revgraph.session import write_step
 
 DAMPING = 0.85
 #: Influence is final when no value moves by more than this share of itself in a step.
@@ -49,10 +49,10 @@ def network_influence(edges: DataFrame, damping: float = DAMPING, tolerance: flo
     from the numbers of vertices alone; it is set before the first step, which leaves less to
     be evened out by steps.
     """
-    edges = cut_lineage(edges.select("page", "editor", "weight"))
+    edges = write_step(edges.select("page", "editor", "weight"))
     real, dealt = edges.where("editor IS NOT NULL"), _sides(edges, part_edges)
     # Whatever the weights' scale, only an edge's part in its vertex's total counts.
-    strengths = {side: cut_lineage(real.groupBy(side).agg(
+    strengths = {side: write_step(real.groupBy(side).agg(
         F.sum("weight").cast("double").alias("strength"))) for side in SIDES}
     count = {side: strengths[side].count() for side in SIDES}
     lone = edges.select("page").where("page IS NOT NULL").distinct().count() - count["page"]
@@ -78,7 +78,7 @@ def network_influence(edges: DataFrame, damping: float = DAMPING, tolerance: flo
                         .alias("influence")))
             if side == "editor":
                 new = new.join(ranks[side].withColumnRenamed("influence", "last"), side)
-            ranks[side] = cut_lineage(new)
+            ranks[side] = write_step(new)
         moved = ranks["editor"].agg(F.max(F.abs(F.col("influence") / F.col("last") - 1))).first()[0] or 0
         ranks["editor"] = ranks["editor"].drop("last")
     return _with_lone_pages(edges, ranks, "influence", F.lit(base))
@@ -92,9 +92,9 @@ def network_core(edges: DataFrame, part_edges: int = PART_EDGES) -> DataFrame:
     the core numbers (Lu et al., 2016).  A vertex needs only counts of its neighbours' values,
     so the neighbours of a hub are never gathered.
     """
-    edges = cut_lineage(edges.select("page", "editor").distinct())
+    edges = write_step(edges.select("page", "editor").distinct())
     dealt = _sides(edges, part_edges)
-    cores = {side: cut_lineage(dealt[side].edges.groupBy(side).agg(F.count(F.lit(1)).alias("core")))
+    cores = {side: write_step(dealt[side].edges.groupBy(side).agg(F.count(F.lit(1)).alias("core")))
              for side in SIDES}
     changed = True
     while changed:
@@ -106,7 +106,7 @@ def network_core(edges: DataFrame, part_edges: int = PART_EDGES) -> DataFrame:
             at_least = Window.partitionBy(side).orderBy(F.desc("k"))
             reached = (seen.withColumn("above", F.sum("n").over(at_least))
                        .groupBy(side).agg(F.max(F.least("k", "above")).alias("reached")))
-            new = cut_lineage(cores[side].join(reached, side).select(
+            new = write_step(cores[side].join(reached, side).select(
                 side, F.least("core", "reached").alias("core"), (F.col("reached") < F.col("core"))
                 .alias("lower")))
             changed |= not new.where("lower").isEmpty()

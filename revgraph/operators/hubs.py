@@ -38,6 +38,14 @@ def copy_to_parts(values: DataFrame, vertex: str, hubs: DataFrame) -> DataFrame:
             .drop("_parts"))
 
 
+def meet(edges: DataFrame, values: DataFrame, vertex: str, other: str,
+         part_edges: int = PART_EDGES) -> DataFrame:
+    """Join ``values``, one row per ``vertex``, to ``edges``, each hub's edges in several parts."""
+    hubs = busy_vertices(edges, vertex, part_edges)
+    return deal(edges, vertex, other, hubs).join(
+        copy_to_parts(values, vertex, hubs), [vertex, "_part"]).drop("_part")
+
+
 class DealtEdges:
     """Edges that meet new values of their ``vertex`` again and again.
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revgraph.session import cut_lineage
+from revgraph.session import write_step
 
 
 def _on_loops(edges: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def _on_loops(edges: DataFrame) -> DataFrame:
     while size:
         starts = edges.select(F.col("parent").alias("child")).distinct()
         ends = edges.select(F.col("child").alias("parent")).distinct()
-        edges = cut_lineage(edges.join(starts, "child", "left_semi").join(ends, "parent", "left_semi")
+        edges = write_step(edges.join(starts, "child", "left_semi").join(ends, "parent", "left_semi")
                             .select("parent", "child"))
         left = edges.count()
         if left == size:
@@ -30,14 +30,14 @@ def _smallest_above(edges: DataFrame) -> DataFrame:
 
     Names go down the edges; only those that changed in one step go on in the next.
     """
-    tops = cut_lineage(edges.select(F.explode(F.array("parent", "child")).alias("vertex")).distinct()
+    tops = write_step(edges.select(F.explode(F.array("parent", "child")).alias("vertex")).distinct()
                        .withColumn("top", F.col("vertex")).withColumn("changed", F.lit(True)))
     while not tops.where("changed").isEmpty():
         offered = (tops.where("changed").select(F.col("vertex").alias("parent"), "top")
                    .join(edges, "parent").groupBy(F.col("child").alias("vertex"))
                    .agg(F.min("top").alias("offer")))
         lower = F.coalesce(F.col("offer") < F.col("top"), F.lit(False))
-        tops = cut_lineage(tops.drop("changed").join(offered, "vertex", "left").select(
+        tops = write_step(tops.drop("changed").join(offered, "vertex", "left").select(
             "vertex", F.when(lower, F.col("offer")).otherwise(F.col("top")).alias("top"),
             lower.alias("changed")))
     return tops.drop("changed")
@@ -53,7 +53,7 @@ def loop_groups(edges: DataFrame) -> DataFrame:
     the next round works on the rest (forward-backward colouring, Orzan, 2004).  A search never
     holds more than one row for each vertex, so ways between loops cost nothing extra.
     """
-    edges = cut_lineage(edges.select("parent", "child"))
+    edges = write_step(edges.select("parent", "child"))
     found = [edges.select(F.col("parent").alias("category"), F.col("parent").alias("loop_group"))
              .where("category = loop_group").join(
                  edges.where("parent = child").select(F.col("parent").alias("category")),
@@ -61,28 +61,28 @@ def loop_groups(edges: DataFrame) -> DataFrame:
     left = _on_loops(edges.where("parent != child"))
     while not left.isEmpty():
         tops = _smallest_above(left)
-        inner = cut_lineage(left.join(tops.toDF("parent", "top"), "parent")
+        inner = write_step(left.join(tops.toDF("parent", "top"), "parent")
                             .join(tops.toDF("child", "child_top"), "child")
                             .where("top = child_top").select("parent", "child", "top"))
-        reached = cut_lineage(tops.where("vertex = top"))
+        reached = write_step(tops.where("vertex = top"))
         group = [reached]
         while not reached.isEmpty():
             known = reduce(DataFrame.unionByName, group)
-            reached = cut_lineage(
+            reached = write_step(
                 inner.join(reached.select(F.col("vertex").alias("child")), "child", "left_semi")
                 .select(F.col("parent").alias("vertex"), "top").distinct()
                 .join(known, ["vertex", "top"], "left_anti"))
             group.append(reached)
-        members = cut_lineage(reduce(DataFrame.unionByName, group))
+        members = write_step(reduce(DataFrame.unionByName, group))
         whole = members.groupBy("top").count().where("count > 1").select("top")
         found.append(members.join(whole, "top", "left_semi").select(
             F.col("vertex").alias("category"), F.col("top").alias("loop_group")))
         gone = members.select("vertex")
-        left = _on_loops(cut_lineage(
+        left = _on_loops(write_step(
             left.join(gone.toDF("parent"), "parent", "left_anti")
             .join(gone.toDF("child"), "child", "left_anti").select("parent", "child")))
     # A vertex with a link to itself may be part of a larger group.
-    return cut_lineage(reduce(DataFrame.unionByName, found).groupBy("category")
+    return write_step(reduce(DataFrame.unionByName, found).groupBy("category")
                        .agg(F.min("loop_group").alias("loop_group")))
 
 

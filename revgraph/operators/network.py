@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from revgraph.functions.editors import SURROGATE_KINDS, editor_key
 from revgraph.functions.timestamps import utc_date
+from revgraph.operators.hubs import PART_EDGES, meet
 from revgraph.session import cut_lineage
 
 PAGE_PREFIX = "p:"
@@ -68,7 +69,7 @@ def coedit_edges(edges: DataFrame, block: int = COEDIT_BLOCK) -> DataFrame:
         "page", "editor", "weight")
     splits = real.groupBy("page").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("int").alias("_s"))
-    keyed = real.join(splits, "page").withColumn(
+    keyed = meet(real, splits, "page", "editor").withColumn(
         "_b", F.pmod(F.xxhash64("editor"), F.col("_s")).cast("int"))
     partners = F.explode(F.sequence(F.lit(0), F.col("_s") - 1))
     a = keyed.select("page", F.col("_b").alias("_x"), partners.alias("_y"),
@@ -81,44 +82,37 @@ def coedit_edges(edges: DataFrame, block: int = COEDIT_BLOCK) -> DataFrame:
         F.sum(F.least("w_a", "w_b")).cast("bigint").alias("min_weight_sum"))
 
 
-#: Tasks that may share the edges of one vertex.
-HUB_PARTS = 8
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, part_edges: int) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    low = both.groupBy("u").agg(F.min("v").alias("_m"))
-    # A vertex may have very many edges, so its edges are dealt over several tasks.
-    low = low.select("u", F.least("u", "_m").alias("m"),
-                     F.explode(F.sequence(F.lit(0), F.lit(HUB_PARTS - 1))).alias("_part"))
-    part = F.pmod(F.xxhash64("v"), F.lit(HUB_PARTS)).cast("int")
-    return (both.where(F.col("v") > F.col("u")).withColumn("_part", part).join(low, ["u", "_part"])
-                .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+    low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return (meet(both.where(F.col("v") > F.col("u")), low, "u", "v", part_edges)
+            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, part_edges: int) -> DataFrame:
     oriented = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
     low = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    spokes = (oriented.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                      .where(F.col("u") != F.col("v")))
+    spokes = (meet(oriented, low, "u", "v", part_edges)
+              .select(F.col("v").alias("u"), F.col("m").alias("v")).where(F.col("u") != F.col("v")))
     centres = low.select("u", F.col("m").alias("v"))
     return spokes.unionByName(centres).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, part_edges: int = PART_EDGES) -> DataFrame:
     """``(vertex, component, size)``: component is the smallest vertex string in it.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014) shrink
     every component to a star around its minimum in a logarithmic number of
     rounds; each round is a few aggregations and joins, checkpointed, and the
-    loop stops when a round leaves the edge set unchanged.  An edge with an
+    loop stops when a round leaves the edge set unchanged.  No task gets more than about
+    ``part_edges`` edges of one vertex.  An edge with an
     unknown (null) endpoint connects nothing; the null vertex stands alone.
     """
     current = cut_lineage(edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
                           .where(F.col("u") != F.col("v")).distinct())
     vertices = edges.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
     while True:
-        nxt = cut_lineage(_small_star(_large_star(current)))
+        nxt = cut_lineage(_small_star(_large_star(current, part_edges), part_edges))
         changed = not (nxt.join(current, ["u", "v"], "left_anti").isEmpty()
                        and current.join(nxt, ["u", "v"], "left_anti").isEmpty())
         current = nxt
@@ -129,10 +123,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labelled = (vertices.join(lowest, vertices["vertex"] == lowest["u"], "left")
                         .select("vertex", F.least(F.col("vertex"), F.coalesce("m", "vertex"))
                                 .alias("component")))
-    sizes = labelled.groupBy(F.col("component").alias("_c")).agg(
-        F.count(F.lit(1)).alias("size"))
-    joined = labelled.join(sizes, F.col("component").eqNullSafe(F.col("_c")))
-    return joined.select("vertex", "component", "size")
+    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    # Most vertices may lie in one component.
+    joined = meet(labelled.where("component IS NOT NULL"), sizes, "component", "vertex", part_edges)
+    alone = labelled.where("component IS NULL").withColumn("size", F.lit(1).cast("bigint"))
+    return joined.select("vertex", "component", "size").unionByName(alone)
 
 
 def editor_page_tenure(revisions: DataFrame) -> DataFrame:

@@ -120,12 +120,12 @@ def _graph_ctes(seed_list: str, depth: int, exclusions: bool = True,
     """
     x = suffix
     if exclusions:
-        excl = (f"excl{x} AS (SELECT DISTINCT {_norm_title('title')} AS title FROM titles"
+        excl = (f"excl{x} AS (SELECT DISTINCT title FROM titles"
                 f" WHERE list_name IN ('exclusions', '{seed_list}') AND excluded)")
     else:
         excl = f"excl{x} AS (SELECT CAST(NULL AS VARCHAR) AS title WHERE false)"
     if seeds_sql is None:
-        seeds_sql = (f"SELECT DISTINCT {_norm_title('title')} AS seed FROM titles WHERE"
+        seeds_sql = (f"SELECT DISTINCT title AS seed FROM titles WHERE"
                      f" list_name = '{seed_list}' AND NOT excluded AND kind IN {kinds}")
     head = f"{TITLES_CTE}, {MEMBERS_CTE}, " if base else ""
     return (
@@ -668,7 +668,7 @@ COHORT_ACTIVITY_SQL = (
 EXCLUSION_IMPACT_SQL = (
     _with(_graph_ctes("categories", DEFAULT_DEPTH),
           _graph_ctes("categories", DEFAULT_DEPTH, exclusions=False, base=False, suffix="_all",
-                      seeds_sql=f"SELECT DISTINCT {_norm_title('title')} AS seed FROM titles"
+                      seeds_sql=f"SELECT DISTINCT title AS seed FROM titles"
                                 " WHERE list_name = 'categories' AND NOT excluded AND kind ="
                                 " 'category'"),
           "rv AS (SELECT page_id, count(DISTINCT rev_id) AS n FROM raw_revisions GROUP BY ALL)")

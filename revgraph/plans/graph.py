@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revgraph.functions.editors import SURROGATE_KINDS
 from revgraph.operators import centrality as ce
+from revgraph.operators import communities as cm
 from revgraph.operators import edges as eg
 from revgraph.operators import network as nw
 from revgraph.operators import reverts as rv
@@ -98,6 +100,15 @@ def network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                 F.col("editor").alias("dst")))
 
 
+def editor_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of editors who mostly work on the same pages.
+
+    Editors that stand for a single revision, not a person, are left out.
+    """
+    edges = nw.page_editor_edges(_cleaned(spark, tables_dir))
+    return cm.editor_communities(edges.where(~F.col("editor_kind").isin(*SURROGATE_KINDS)))
+
+
 def network_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much pages and editors matter in the weighted page-editor network."""
     return ce.network_influence(page_editor_edges(spark, tables_dir))

@@ -80,6 +80,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{os.urandom(6).hex()}"
 
 
+def write_step(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a table of its own in the checkpoint folder and return that table.
+
+    For loops of many steps.  A checkpoint keeps the size that the planner estimated for
+    ``df``, and such estimates multiply from step to step; a table has its true size, by which
+    the planner knows what it may broadcast.
+    """
+    path = scratch_path(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class StepTables:
     """Materialises the per-step tables of an iterative job.
 
