@@ -42,6 +42,25 @@ def store_duplicates(store: DataFrame) -> DataFrame:
                  .where(F.col("n_copies") >= 2))
 
 
+def compact_store(store: DataFrame, diffs: DataFrame) -> DataFrame:
+    """One row per stored revision, with the full diff fetched later in place of the short one.
+
+    Of several copies the one with the smallest ``store_id`` stays.  ``diffs`` holds full diffs
+    by ``store_id``; if the row that stays has none, that of the next copy counts, and without
+    any the row keeps its own.  Which copies to take is settled on ids alone, so each text is
+    moved once.
+    """
+    fetched = diffs.select("store_id", F.col("diff").alias("_full"))
+    with_diff = fetched.select("store_id", F.col("store_id").alias("_with_diff"))
+    chosen = (store.select(*STORE_KEY, "store_id").join(with_diff, "store_id", "left")
+              .groupBy(*STORE_KEY).agg(F.min("store_id").alias("store_id"),
+                                       F.min("_with_diff").alias("_source"))
+              .select("store_id", "_source"))
+    return (store.join(chosen, "store_id")
+            .join(fetched.withColumnRenamed("store_id", "_source"), "_source", "left")
+            .withColumn("diff", F.coalesce("_full", "diff")).select(*store.columns))
+
+
 def reconcile(source_keys: DataFrame, store_keys: DataFrame) -> DataFrame:
     """Keys on exactly one side: ``missing`` (only landed) or ``orphaned`` (only stored)."""
     src = source_keys.select(*STORE_KEY).distinct().withColumn("_src", F.lit(True))

@@ -760,3 +760,11 @@ EDIT_SESSIONS_SQL = (
           " RANGE UNBOUNDED PRECEDING) AS session FROM marked)")
     + "SELECT editor, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_edits,"
     " count(DISTINCT page_id) AS n_pages FROM numbered GROUP BY editor, session")
+
+STORE_COMPACTION_SQL = (
+    "WITH s AS (SELECT s.*, d.diff AS full_diff, row_number() OVER (PARTITION BY page_id, rev_id ORDER"
+    " BY s.store_id) AS copy FROM revision_store s LEFT JOIN store_diffs d ON d.store_id = s.store_id),"
+    " f AS (SELECT page_id, rev_id, arg_min(full_diff, store_id) FILTER (full_diff IS NOT NULL) AS"
+    " full_diff FROM s GROUP BY ALL) SELECT store_id, page_id, page_title, editor_id, editor_name,"
+    " rev_id, parent_id, ts, comment, coalesce(f.full_diff, diff) AS diff FROM s JOIN f USING"
+    " (page_id, rev_id) WHERE copy = 1")

@@ -38,6 +38,8 @@ REVISION_STORE = _schema(
     ("parent_id", LongType), ("ts", TimestampType), ("comment", StringType),
     ("diff", StringType))
 
+STORE_DIFFS = _schema(("store_id", LongType), ("diff", StringType))
+
 EDGE_LINES = _schema(("file", StringType), ("line_no", LongType), ("line", StringType))
 
 TITLE_LISTS = _schema(("list_name", StringType), ("line_no", IntegerType), ("value", StringType))
@@ -51,6 +53,7 @@ LANDED_TABLES = {
     "contributions": CONTRIBUTIONS,
     "sync_targets": SYNC_TARGETS,
     "revision_store": REVISION_STORE,
+    "store_diffs": STORE_DIFFS,
     "edge_lines": EDGE_LINES,
     "title_lists": TITLE_LISTS,
     "category_templates": CATEGORY_TEMPLATES,

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame
 
 VIEW_TABLES = ("wiki_pages", "category_links", "raw_revisions", "contributions", "sync_targets",
-               "revision_store", "edge_lines", "title_lists", "category_templates")
+               "revision_store", "store_diffs", "edge_lines", "title_lists", "category_templates")
 
 
 def duckdb_connection(tables_dir: str):

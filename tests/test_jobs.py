@@ -7,16 +7,18 @@ import math
 import os
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from revgraph.operators import landing as land
+from revgraph.operators import profiling
 from revgraph.operators.ranking import top_k_per_group
 from revgraph.operators.sequence import bucketed_row_number, time_bucket
 from revgraph.plans import exports, graph, history, landing, profiles, sync
 from revgraph.plans.common import Inputs, write_revision_landing
 from revgraph.schemas import RAW_REVISIONS, REVISION_STORE
 from revgraph.sinks import exports as ex
-from revgraph.streaming import ingest
+from revgraph.streaming import ingest, running_stats
 from revgraph.testing import canonical_rows
 
 
@@ -130,8 +132,8 @@ def test_stream_sync_restart_adds_nothing_twice(spark, data_root, scratch):
     first = run()
     land_files(files[2:3])
     # This run stops after staging, before anything is appended to the store.
-    ingest.stage_landed(spark, landing_dir, f"{scratch}/staging", f"{scratch}/ckpt",
-                        list(land.RAW_REVISION_COLUMNS))
+    ingest.StagedRuns(spark, f"{scratch}/staging", f"{scratch}/ckpt",
+                      [c for c in land.RAW_REVISION_COLUMNS if c != "content"]).stage(landing_dir)
     land_files(files[3:])
     second = run()
     assert run() == 0
@@ -144,6 +146,45 @@ def test_stream_sync_restart_adds_nothing_twice(spark, data_root, scratch):
     assert _canonical(added) == _canonical(batch)
 
 
+def test_new_targets_get_their_earlier_revisions(spark, data_root, scratch):
+    raw = spark.read.schema(RAW_REVISIONS).parquet(f"{data_root}/odd/raw_revisions.parquet")
+    raw.coalesce(1).write.parquet(f"{scratch}/landing")
+    pages = [r[0] for r in raw.select("page_id").distinct().orderBy("page_id").limit(6).collect()]
+    spark.createDataFrame([], REVISION_STORE).write.parquet(f"{scratch}/store")
+    found = []
+    for number, targets in enumerate((pages[:3], pages[2:])):
+        tables = f"{scratch}/tables-{number}"
+        spark.createDataFrame([(p, "") for p in targets], "page_id bigint, url string").write.parquet(
+            f"{tables}/sync_targets.parquet")
+        found += sync.diff_store_stream_sync(
+            spark, tables, f"{scratch}/store", f"{scratch}/staging", f"{scratch}/ckpt",
+            landing_path=f"{scratch}/landing").select("page_id", "rev_id").collect()
+    wanted = raw.where(F.col("page_id").isin(pages)).select("page_id", "rev_id").distinct()
+    assert sorted(found) == sorted(wanted.collect())
+
+
+@pytest.mark.parametrize("backwards", [False, True])
+def test_running_stats_are_right_after_every_run(spark, data_root, scratch, backwards):
+    tables = f"{data_root}/odd"
+    _split_landing(spark, tables, f"{scratch}/parts", parts=3)
+    files = sorted(glob.glob(f"{scratch}/parts/*/*.parquet"), reverse=backwards)
+    os.makedirs(f"{scratch}/landing/")
+    for number, file in enumerate(files):
+        os.link(file, f"{scratch}/landing/{number}.parquet")
+        if number == 1:
+            # This run stops before its summary rows are written.
+            runs = ingest.StagedRuns(spark, f"{scratch}/state/staging", f"{scratch}/state/checkpoint",
+                                     running_stats.COPY_COLUMNS)
+            runs.stage(f"{scratch}/landing")
+            running_stats.update(runs.new_rows().limit(200), f"{scratch}/state")
+        rows = sync.running_page_stats(spark, tables, f"{scratch}/state",
+                                       landing_path=f"{scratch}/landing")
+        landed = spark.read.schema(RAW_REVISIONS).parquet(f"{scratch}/landing")
+        batch = profiling.page_history_stats(land.resolve_editors(land.normalize_revisions(
+            land.revision_landing(landed)))).select(*rows.columns)
+        assert _canonical(rows) == _canonical(batch)
+
+
 def test_clean_stream_matches_batch_over_several_runs(spark, data_root, scratch):
     tables = f"{data_root}/odd"
     _split_landing(spark, tables, f"{scratch}/parts", parts=3)

@@ -11,6 +11,9 @@ from revgraph.operators import edges as eg
 from revgraph.operators import landing as land
 from revgraph.operators import network as nw
 from revgraph.operators import titles as tl
+from revgraph.operators.history import ordered_history
+from revgraph.plans import crawl
+from revgraph.schemas import RAW_REVISIONS
 
 RAW_COLS = ("page_id bigint, page_title string, rev_id bigint, parent_id bigint, iso_ts string, "
             "user_name string, raw_user_id bigint, anon string, userhidden string, size bigint, "
@@ -366,3 +369,26 @@ def test_titles_are_cleaned_once(spark):
     members = cat.category_members(links)
     found = cat.category_articles(members, tl.seed_titles(prepared, "categories"), 1)
     assert [r.page_id for r in found.collect()] == [5]
+
+
+def test_revisions_without_a_page_are_numbered_too(spark):
+    rows = [(1, None, 5), (2, None, 3), (3, 7, 1), (4, None, None)]
+    df = spark.createDataFrame(rows, "rev_id bigint, page_id bigint, s bigint").select(
+        "rev_id", "page_id", F.timestamp_seconds("s").alias("ts"))
+    found = {r["rev_id"]: (r["group_key"], r["seq"]) for r in ordered_history(df).collect()}
+    assert found == {2: (None, 1), 1: (None, 2), 4: (None, 3), 3: ("7", 1)}
+
+
+def test_an_exclusion_that_ends_in_a_space_is_one(spark, scratch):
+    # The title "Foo_" becomes "Foo " both in the list and in the listing.
+    tables = {
+        "title_lists": ("list_name string, line_no int, value string",
+                        [("categories", 0, "Category:A"), ("exclusions", 0, "Foo_")]),
+        "category_links": ("category string, member_type string, member_id bigint,"
+                           " member_title string, fetched_at timestamp",
+                           [("Category:A", "page", 1, "Foo_", None), ("Category:A", "page", 2, "B", None)]),
+        "raw_revisions": (RAW_REVISIONS, [])}
+    for name, (schema, rows) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}.parquet")
+    assert [tuple(r) for r in crawl.exclusion_impact(spark, scratch).collect()] == [
+        ("Category:A", 1, "excluded_title", 0)]

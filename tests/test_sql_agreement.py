@@ -76,9 +76,11 @@ JOBS = {
     "store_reconcile": (sync.store_reconcile, rs.STORE_RECONCILE_SQL),
     "sync_status": (sync.sync_status, rs.SYNC_STATUS_SQL),
     "diff_store_sync": (sync.diff_store_sync, rs.DIFF_STORE_SYNC_SQL),
+    "store_compaction": (sync.store_compaction, rs.STORE_COMPACTION_SQL),
     "diff_store_stream_sync": (sync.diff_store_stream_sync, rs.DIFF_STORE_STREAM_SYNC_SQL),
     "streaming_revision_clean": (sync.streaming_revision_clean, rs.STREAMING_REVISION_CLEAN_SQL),
     "page_history_stats": (profiles.page_history_stats, rs.PAGE_HISTORY_STATS_SQL),
+    "running_page_stats": (sync.running_page_stats, rs.PAGE_HISTORY_STATS_SQL),
     "newcomer_months": (profiles.newcomer_months, rs.NEWCOMER_MONTHS_SQL),
     "history_csv_export": (exports.history_csv_export, rs.HISTORY_CSV_EXPORT_SQL),
     "quoted_export": (exports.quoted_export, rs.QUOTED_EXPORT_SQL),
