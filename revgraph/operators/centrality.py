@@ -15,7 +15,7 @@ from revgraph.session import write_step
 
 DAMPING = 0.85
 #: Influence is final when no value moves by more than this share of itself in a step.
-TOLERANCE = 1e-5
+TOLERANCE = 5e-5
 SIDES = ("page", "editor")
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revgraph.operators.hubs import PART_EDGES, DealtEdges
@@ -61,33 +61,44 @@ class Network:
         return chosen.drop("score"), reached
 
     def merge(self, groups: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], Decimal]:
-        """Merge pairs of groups that are better as one; also returns the modularity gained.
+        """Merge groups that are better as one; also returns a gain in modularity reached at least.
 
-        Two groups merge if each is the best partner of the other.  Pairs do not overlap, so
-        their gains add up.
+        Each group looks for its best partner.  It joins that one if the partner is the larger
+        of the two and does not move itself.  Where several join the same group, they are
+        taken in order of their gains, each charged for the size of those before it, so that
+        together they gain, too.
         """
         between = (self.dealt["page"].meet(groups["page"].withColumnRenamed("group", "a"))
                    .groupBy("editor", "a").agg(F.sum("weight").alias("weight"))
-                   .join(groups["editor"].withColumnRenamed("group", "b"), "editor").where("a != b")
-                   .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                   .agg(F.sum("weight").cast(_WHOLE).alias("weight")))
+                   .join(groups["editor"].withColumnRenamed("group", "b"), "editor").where("a != b"))
+        links = (between.select("a", "b", "weight")
+                 .unionByName(between.select(F.col("b").alias("a"), F.col("a").alias("b"), "weight"))
+                 .groupBy("a", "b").agg(F.sum("weight").cast(_WHOLE).alias("weight")))
         sizes = write_step(self.sizes("page", groups["page"]).withColumnRenamed("size", "pages").join(
             self.sizes("editor", groups["editor"]).withColumnRenamed("size", "editors"), "group", "full")
             .fillna(0))
         of = lambda end: sizes.toDF(end, f"pages_{end}", f"editors_{end}")
         gain = (F.col("weight") * F.lit(self.total) - F.col("pages_a") * F.col("editors_b")
                 - F.col("pages_b") * F.col("editors_a"))
-        gains = write_step(between.join(of("a"), "a").join(of("b"), "b")
-                            .select("a", "b", gain.cast(_WHOLE).alias("gain")).where("gain > 0"))
-        partners = (gains.unionByName(gains.select(F.col("b").alias("a"), F.col("a").alias("b"), "gain"))
-                    .groupBy("a").agg(_best("b", F.col("gain")).alias("b")))
-        back = partners.select(F.col("b").alias("a"), F.col("a").alias("b"))
-        pairs = write_step(partners.join(back, ["a", "b"]).where("a < b").join(gains, ["a", "b"])
-                            .select(F.col("b").alias("group"), F.col("a").alias("into"), "gain"))
-        gained = pairs.agg(F.sum("gain")).first()[0] or Decimal(0)
+        rank = lambda end: F.struct(F.col(f"pages_{end}") + F.col(f"editors_{end}"), F.col(end))
+        gains = (links.join(of("a"), "a").join(of("b"), "b").withColumn("gain", gain.cast(_WHOLE))
+                 .withColumn("moves", rank("a") < rank("b")).where("gain > 0"))
+        partner = F.struct("b", "gain", "moves", "pages_a", "editors_a").alias("partner")
+        wishes = write_step(gains.groupBy("a").agg(F.min_by(partner, F.struct(-F.col("gain"), "b"))
+                                                   .alias("partner")).select("a", "partner.*"))
+        centres = wishes.where("NOT moves").select(F.col("a").alias("b"))
+        earlier = Window.partitionBy("b").orderBy(F.desc("gain"), "a").rowsBetween(
+            Window.unboundedPreceding, -1)
+        before = lambda name: F.coalesce(F.sum(name).over(earlier), F.lit(0)).cast(_WHOLE)
+        charged = (F.col("gain") - F.col("pages_a") * before("editors_a")
+                   - F.col("editors_a") * before("pages_a"))
+        moves = write_step(wishes.where("moves").join(centres, "b")
+                           .withColumn("gained", charged.cast(_WHOLE)).where("gained > 0")
+                           .select(F.col("a").alias("group"), F.col("b").alias("into"), "gained"))
+        gained = moves.agg(F.sum("gained")).first()[0] or Decimal(0)
         if not gained:
             return groups, gained
-        return {side: write_step(found.join(pairs, "group", "left").select(
+        return {side: write_step(found.join(moves, "group", "left").select(
             side, F.coalesce("into", "group").alias("group"))) for side, found in groups.items()}, gained
 
 
@@ -95,8 +106,8 @@ def editor_communities(edges: DataFrame, part_edges: int = PART_EDGES) -> DataFr
     """The community of every editor of ``edges`` (``page``, ``editor``, ``weight``).
 
     Starts with a community for each editor.  Pages and editors choose in turn the community
-    in which they gain most; when that stops helping, communities merge in pairs, and the
-    members choose again.  Every step raises modularity, so the search ends.
+    in which they gain most; when that stops helping, whole communities merge, and the members
+    choose again.  Every step raises modularity, so the search ends.
 
     Returns ``editor``, ``community`` (its smallest editor name), ``n_editors``, ``n_pages`` and
     ``inside``, the share of the editor's edits on pages of the community.
