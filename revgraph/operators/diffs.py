@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revgraph.functions.timestamps import utc_date
+
 
 def history_coverage(revisions: DataFrame) -> DataFrame:
     """Per page: revisions, gaps in the parent chain, completeness and where to resume.
@@ -53,16 +55,17 @@ def line_counts(landing: DataFrame) -> DataFrame:
     return lines.groupBy("page_id", "rev_id", "line").agg(F.count(F.lit(1)).alias("n"))
 
 
-def revision_line_diffs(landing: DataFrame) -> DataFrame:
+def revision_line_diffs(landing: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """``(page_id, rev_id, line, delta)``: line count in the revision minus in its parent.
 
     Each revision's line counts are computed once and used twice: with a
     plus sign for itself and a minus sign for each child.  The sum per
     ``(page_id, rev_id, line)`` is the change; moves and order are ignored.
-    Keys include the revision, so a heavily edited page spreads over tasks.
+    Keys include the revision, so a heavily edited page spreads over tasks.  ``keys`` may
+    hold ``landing`` without its texts, so that finding parents reads no text.
     """
     counts = line_counts(landing.select("page_id", "rev_id", "content"))
-    eligible = diffable_revisions(landing)
+    eligible = diffable_revisions(landing if keys is None else keys)
     own = counts.join(eligible.select("page_id", "rev_id"), ["page_id", "rev_id"], "left_semi")
     children = eligible.where(F.col("parent_id") > 0).select(
         "page_id", F.col("rev_id").alias("child"), F.col("parent_id").alias("rev_id"))
@@ -95,10 +98,10 @@ def revision_change_sizes(landing: DataFrame, line_diffs: DataFrame) -> DataFram
                             (F.col("size") - F.coalesce("parent_size", zero)).alias("size_delta")))
 
 
-# One changed line of a server-rendered diff table: the cell class says whether
-# the line was added or deleted, the text sits in the cell's <div>.
-_DIFF_CELL = r'<td class="diff-(?:added|deleted)line"[^>]*>\s*<div>.*?</div>'
-_CELL_PARTS = r'^<td class="diff-(added|deleted)line"[^>]*>\s*<div>(.*)</div>$'
+# One changed line of a server-rendered diff table: a class of the cell says whether the line
+# was added or deleted.  An empty line is written as a line break.
+_DIFF_CELL = r'(?s)<td\b[^>]*\bdiff-(?:added|deleted)line\b[^>]*>.*?</td>'
+_ADDED_CELL = r'^<td\b[^>]*\bdiff-addedline\b'
 # Character references the diff renderer writes for markup characters.
 _ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#039;", "'"), ("&#39;", "'"),
              ("&nbsp;", " "), ("&amp;", "&"))
@@ -110,21 +113,41 @@ def _unescape(col):
     return col
 
 
-def server_diff_lines(store: DataFrame) -> DataFrame:
+def server_diff_lines(store: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Added and removed lines recovered from stored server-rendered HTML diffs.
 
     Returns ``(store_id, page_id, rev_id, position, change, line)`` with
     ``change`` 'added' or 'removed' and ``position`` the 0-based order of
     the changed line in the diff.  Inline change markup inside a line is
-    dropped and character references are decoded.
+    dropped and character references are decoded.  ``keep`` names further columns to keep.
     """
     cells = store.where(F.col("diff").isNotNull()).select(
-        "store_id", "page_id", "rev_id",
+        "store_id", "page_id", "rev_id", *keep,
         F.posexplode(F.regexp_extract_all(F.col("diff"), F.lit(_DIFF_CELL), 0))
          .alias("position", "cell"))
-    kind = F.regexp_extract(F.col("cell"), _CELL_PARTS, 1)
-    text = F.regexp_replace(F.regexp_extract(F.col("cell"), _CELL_PARTS, 2), "<[^>]*>", "")
-    return cells.select("store_id", "page_id", "rev_id", F.col("position").cast("bigint")
+    text = F.regexp_replace("cell", "<[^>]*>", "")
+    return cells.select("store_id", "page_id", "rev_id", *keep, F.col("position").cast("bigint")
                         .alias("position"),
-                        F.when(kind == "added", "added").otherwise("removed").alias("change"),
+                        F.when(F.col("cell").rlike(_ADDED_CELL), "added").otherwise("removed").alias("change"),
                         _unescape(text).alias("line"))
+
+
+# Letters, marks and numbers of any script.
+_WORD = r"[\p{L}\p{M}\p{N}]+"
+
+
+def daily_word_changes(store: DataFrame) -> DataFrame:
+    """Words that entered or left each page on each UTC day, from the diffs in ``store``.
+
+    Returns ``(page_id, day, word, n_added, n_removed)`` where the two counts differ, so words
+    that merely stay in a changed line cancel out.  Rows without a time are left out.  Counts
+    are added up before rows move, so a day's common words cost a row per task.
+    """
+    timed = store.where("ts IS NOT NULL")
+    lines = server_diff_lines(timed, keep=("ts",))
+    words = F.explode(F.regexp_extract_all("line", F.lit(_WORD), 0))
+    return (lines.select("page_id", utc_date(F.col("ts")).alias("day"), "change", words.alias("word"))
+            .groupBy("page_id", "day", F.lower("word").alias("word"))
+            .agg(F.count_if(F.col("change") == "added").alias("n_added"),
+                 F.count_if(F.col("change") == "removed").alias("n_removed"))
+            .where("n_added != n_removed"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revgraph.operators import diffs as df_ops
+from revgraph.operators.store import compact_store
 from revgraph.plans.common import Inputs
+from revgraph.session import write_step
 
 
 def history_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -13,19 +15,29 @@ def history_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df_ops.history_coverage(Inputs.of(spark, tables_dir).tables.raw_revisions)
 
 
+def _texts_and_keys(inp: Inputs) -> tuple[DataFrame, DataFrame]:
+    """Landed revisions with their texts, read once, and a small table of all but the texts."""
+    keys = write_step(inp.landing(["page_id", "rev_id", "parent_id", "size"]))
+    return inp.landing(["page_id", "rev_id", "content"]), keys
+
+
 def revision_line_diffs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines added and removed by each revision against its parent."""
-    landing = Inputs.of(spark, tables_dir).landing(["page_id", "rev_id", "parent_id", "content"])
-    return df_ops.revision_line_diffs(landing)
+    return df_ops.revision_line_diffs(*_texts_and_keys(Inputs.of(spark, tables_dir)))
 
 
 def revision_change_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per revision: line counts added and removed and the size change."""
-    landing = Inputs.of(spark, tables_dir).landing(["page_id", "rev_id", "parent_id", "size",
-                                                 "content"])
-    return df_ops.revision_change_sizes(landing, df_ops.revision_line_diffs(landing))
+    texts, keys = _texts_and_keys(Inputs.of(spark, tables_dir))
+    return df_ops.revision_change_sizes(keys, df_ops.revision_line_diffs(texts, keys))
 
 
 def server_diff_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changed lines recovered from the HTML diffs kept in the store."""
     return df_ops.server_diff_lines(Inputs.of(spark, tables_dir).tables.revision_store)
+
+
+def story_word_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which words entered or left the synced pages on each day, from the stored full diffs."""
+    tables = Inputs.of(spark, tables_dir).tables
+    return df_ops.daily_word_changes(compact_store(tables.revision_store, tables.store_diffs))

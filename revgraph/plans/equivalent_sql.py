@@ -768,3 +768,18 @@ STORE_COMPACTION_SQL = (
     " full_diff FROM s GROUP BY ALL) SELECT store_id, page_id, page_title, editor_id, editor_name,"
     " rev_id, parent_id, ts, comment, coalesce(f.full_diff, diff) AS diff FROM s JOIN f USING"
     " (page_id, rev_id) WHERE copy = 1")
+
+_UNESCAPED = "regexp_replace(cell, '<[^>]*>', '', 'g')"
+for _entity, _sign in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#039;", "''"), ("&#39;", "''"),
+                       ("&nbsp;", " "), ("&#160;", " "), ("&amp;", "&")):
+    _UNESCAPED = f"replace({_UNESCAPED}, '{_entity}', '{_sign}')"
+
+STORY_WORD_CHANGES_SQL = (
+    f"WITH store AS ({STORE_COMPACTION_SQL}), cells AS (SELECT page_id, CAST(ts AS DATE) AS day,"
+    " unnest(string_split(diff, '</td>')) AS cell FROM store WHERE ts IS NOT NULL AND diff IS NOT NULL),"
+    " lines AS (SELECT page_id, day, regexp_matches(cell, '<td[^>]*diff-addedline') AS added, "
+    + _UNESCAPED + " AS line FROM cells WHERE regexp_matches(cell, '<td[^>]*diff-(added|deleted)line')),"
+    " words AS (SELECT page_id, day, added, lower(unnest(regexp_extract_all("
+    "line, '[\\p{L}\\p{M}\\p{N}]+'))) AS word FROM lines) SELECT page_id, day, word, count(*) FILTER"
+    " (added) AS n_added, count(*) FILTER (NOT added) AS n_removed FROM words GROUP BY ALL HAVING"
+    " count(*) FILTER (added) <> count(*) FILTER (NOT added)")

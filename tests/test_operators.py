@@ -241,6 +241,19 @@ def test_server_diff_lines(spark):
     assert got == [(1, 10, 100, 0, "added", "new & bold"), (1, 10, 100, 1, "removed", "old <x>")]
 
 
+def test_server_diff_lines_of_newer_diffs(spark):
+    # Made-up cells with a second class, an empty line, and wikitext that looks like a cell.
+    html = ('<td class="diff-marker" data-marker="+"></td><td class="diff-addedline diff-side-added">'
+            '<br /></td><td class="diff-context"><div>&lt;td class=&quot;diff-addedline&quot;&gt;</div></td>'
+            '<td class="diff-deletedline diff-side-deleted"><div>a <del>Old</del>er\nline</div></td>')
+    store = spark.createDataFrame([(1, 10, 100, html, T0)],
+                                  "store_id bigint, page_id bigint, rev_id bigint, diff string, ts timestamp")
+    assert [tuple(r)[3:] for r in diffs.server_diff_lines(store).orderBy("position").collect()] == [
+        (0, "added", ""), (1, "removed", "a Older\nline")]
+    words = {r["word"]: (r["n_added"], r["n_removed"]) for r in diffs.daily_word_changes(store).collect()}
+    assert words == {"a": (0, 1), "older": (0, 1), "line": (0, 1)}
+
+
 def test_category_cohorts_keep_template_quirks(spark):
     templates = spark.createDataFrame([("mine", "Category{0} mine"), ("storms", "Category:{0}_x")],
                                       "topic string, template string")

@@ -71,6 +71,7 @@ JOBS = {
     "history_coverage": (changes.history_coverage, rs.HISTORY_COVERAGE_SQL),
     "revision_line_diffs": (changes.revision_line_diffs, rs.REVISION_LINE_DIFFS_SQL),
     "revision_change_sizes": (changes.revision_change_sizes, rs.REVISION_CHANGE_SIZES_SQL),
+    "story_word_changes": (changes.story_word_changes, rs.STORY_WORD_CHANGES_SQL),
     "stored_revisions": (sync.stored_revisions, rs.STORED_REVISIONS_SQL),
     "store_duplicates": (sync.store_duplicates, rs.STORE_DUPLICATES_SQL),
     "store_reconcile": (sync.store_reconcile, rs.STORE_RECONCILE_SQL),
