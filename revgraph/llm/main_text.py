@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revgraph.llm.tables import read_table
 
-LINKED_SHARE = 0.33
+#: Blocks with more linked text are lists of links; sentences of an article may hold many links.
+LINKED_SHARE, LINKED_IN_ARTICLE = 0.33, 0.8
 SHORT_CHARS = 70
 STOP_WORD_SHARE, FEW_STOP_WORDS = 0.12, 0.05
 
@@ -43,7 +44,7 @@ option p pre section select summary table tbody td tfoot th thead title tr ul
 
 #: Elements whose text never belongs to the article.
 LEFT_OUT = frozenset("""
-aside button dialog footer form head menu nav select title
+aside button dialog footer head menu nav select title
 """.split())
 
 #: Words in class, id or role that mark a part beside the article.
@@ -76,6 +77,7 @@ class Block:
     """The text of one block, and how many of its characters are linked."""
 
     in_article: bool
+    in_form: bool = False
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -101,7 +103,7 @@ def text_blocks(html: str, by_name: bool = True) -> list[Block]:
     Without ``by_name`` only tags and hidden parts are left out, whatever parts are called.
     """
     blocks = [Block(False)]
-    articles = links = 0
+    articles = links = forms = 0
     left_out, depth = None, 0
 
     def add(text: str) -> None:
@@ -131,13 +133,15 @@ def text_blocks(html: str, by_name: bool = True) -> list[Block]:
                 continue
         if tag in ("article", "main"):
             articles = max(0, articles + (-1 if closing else 1))
+        elif tag == "form":
+            forms = max(0, forms + (-1 if closing else 1))
         elif tag == "a":
             links = 0 if closing else 1
         elif tag == "br":
             add(" ")
         if tag in BLOCK_TAGS:
             links = 0
-            blocks.append(Block(articles > 0))
+            blocks.append(Block(articles > 0, forms > 0))
             rest = found["rest"]
             if not closing and (
                     tag in LEFT_OUT or tag == "header" and not articles
@@ -153,7 +157,7 @@ def text_blocks(html: str, by_name: bool = True) -> list[Block]:
 
 def judge(block: Block) -> bool | None:
     """First pass: whether a block is main text, or None where that is open."""
-    if block.linked > LINKED_SHARE * len(block.text):
+    if block.linked > (LINKED_IN_ARTICLE if block.in_article else LINKED_SHARE) * len(block.text):
         return False
     if len(block.text) < SHORT_CHARS:
         return None
@@ -174,7 +178,16 @@ def main_text(html: str | None) -> str:
 
 
 def chosen_text(blocks: list[Block]) -> str:
-    """The blocks that both passes take for main text."""
+    """The blocks that both passes take for main text.
+
+    Forms are left out, except where they hold most of the page's running text: some sites
+    wrap a whole page in one.
+    """
+    running = [0, 0]
+    for block in blocks:
+        running[block.in_form] += len(block.text) if judge(block) else 0
+    if running[False] >= running[True]:
+        blocks = [b for b in blocks if not b.in_form]
     if any(b.in_article for b in blocks):
         blocks = [b for b in blocks if b.in_article]
     first = [judge(b) for b in blocks]

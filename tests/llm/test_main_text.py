@@ -21,6 +21,12 @@ MORE = "There is more to say on the matter, so here is a second one with all tha
     (f"<div class='layout no-sidebar'><p>{LONG}</p></div><p>{MORE}</p>", f"{LONG} {MORE}"),
     (f"<article><h2 id='social-impact'>Impact</h2><p>{LONG}</p><section id='related-work'><p>{MORE}</p>"
      "</section></article>", f"Impact {LONG} {MORE}"),
+    (f"<form><div><a href=x>Home</a></div><p>{LONG}</p><input><p>{MORE}</p></form>", f"{LONG} {MORE}"),
+    (f"<p>{LONG}</p><form><p>{MORE}</p><label>Name</label></form><p>{MORE}</p>", f"{LONG} {MORE}"),
+    (f"<article><p>{LONG}</p><form><label>Your mail</label></form></article>", LONG),
+    (f"<article><p>{LONG}</p><p>It is on <a>the list of all that there is to know</a> and on more of them."
+     f"</p><p><a>{MORE}</a></p></article>",
+     f"{LONG} It is on the list of all that there is to know and on more of them."),
     (f"<div class='widget'><p>{LONG}</p></div>", LONG),
     (f"<p>{LONG}</p><div class='box related-posts'><p>{MORE}</p></div>", LONG),
 ])
