@@ -19,7 +19,7 @@ toxic piece.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 from unicodedata import normalize
@@ -27,7 +27,7 @@ from unicodedata import normalize
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -35,7 +35,7 @@ from revgraph.llm.tables import read_table, small_batches
 
 #: Bounds of the training sample: documents, and bytes of text for each label.
 MOST_TOXIC, MOST_CLEAN = 700, 1000
-MOST_BYTES = 4_000_000
+MOST_BYTES, LONGEST_TEXT = 4_000_000, 50_000
 LANDMARKS = 256
 ROUNDS = 4
 THRESHOLD = 0.7
@@ -336,32 +336,44 @@ def in_training(doc_id: Column) -> Column:
 
 
 def training_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and ``toxic`` of a bounded sample of labelled documents.
+    """``doc_id``, ``text`` and ``toxic`` of a bounded number of labelled documents.
 
     At most ``MOST_TOXIC`` toxic and ``MOST_CLEAN`` other documents are used, those
-    with the smallest hashes of their ids, and of each kind as many of those as hold
-    ``MOST_BYTES`` of text together.  Rows without id, text or label and held-out
-    documents are left out; a repeated id counts once, with its smallest text.
+    with the smallest hashes of their ids.  Rows without id, text or label, held-out
+    documents and texts above ``LONGEST_TEXT`` bytes are left out.
     """
     marked = (labels.select("doc_id", "toxic").where("toxic IN (0, 1)")
               .where(in_training(F.col("doc_id")))
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     chosen = [marked.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
               for k, most in ((1, MOST_TOXIC), (0, MOST_CLEAN))]
-    # The window sees no more than the documents chosen above.
-    so_far = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    return (docs.select("doc_id", "text").where("text IS NOT NULL")
-            .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-            .groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-            .withColumn("_bytes", F.sum(F.octet_length("text")).over(so_far))
-            .where(F.col("_bytes") <= MOST_BYTES).select("doc_id", "text", "toxic"))
+    return (docs.select("doc_id", "text").where(F.octet_length("text") <= LONGEST_TEXT)
+            .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id"))
+
+
+def within_bounds(rows: Iterable[tuple[int, str, int]]) -> list[tuple[str, int]]:
+    """Texts and labels of a sample, up to ``MOST_BYTES`` of text for each label.
+
+    A repeated id counts once, with its smallest text, however many rows it has.
+    """
+    texts: dict[tuple[int, int], str] = {}
+    for doc_id, text, toxic in rows:
+        key = (doc_id, toxic)
+        texts[key] = min(text, texts.get(key, text))
+    left, found = [MOST_BYTES, MOST_BYTES], []
+    for (_, toxic), text in sorted(texts.items()):
+        left[toxic] -= len(text.encode())
+        if left[toxic] >= 0:
+            found.append((text, toxic))
+    return found
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Train on a bounded sample (see :func:`training_sample`), in one task of its own."""
+    """Train on a bounded sample (see :func:`training_sample`), in a task of its own."""
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = sorted((r["doc_id"], r["text"], r["toxic"]) for b in batches for r in b.to_pylist())
-        model = train([text for _, text, _ in rows], [toxic for *_, toxic in rows])
+        columns = (map(pa.Array.to_pylist, batch.columns) for batch in batches)
+        rows = within_bounds(row for batch in columns for row in zip(*batch))
+        model = train([text for text, _ in rows], [toxic for _, toxic in rows])
         yield pa.RecordBatch.from_pylist([{
             "index": model.index.tolist(), "weight": model.weight.tolist(), "bias": model.bias,
             "slope": model.slope, "offset": model.offset}], pa.schema({

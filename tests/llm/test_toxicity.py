@@ -1,7 +1,8 @@
 import random
 
 from revgraph.llm import toxicity
-from revgraph.llm.toxicity import fit_toxicity, score_toxicity, train, training_sample
+from revgraph.llm.toxicity import (
+    fit_toxicity, score_toxicity, train, training_sample, within_bounds)
 
 #: Made-up insults and harmless words.
 INSULTS = ["snorbag", "flimwit", "grubnose"]
@@ -88,9 +89,10 @@ def test_learns_from_a_bounded_number_of_bytes(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "MOST_BYTES", 5000)
     docs = spark.createDataFrame([(k, "é" * 500) for k in range(60)] * 2, "doc_id bigint, text string")
     labels = spark.createDataFrame([(k, k % 2) for k in range(60)], "doc_id bigint, toxic int")
+    docs = docs.union(spark.createDataFrame([(61, "a" * 60_000), (62, None)], docs.schema))
     sample = training_sample(docs, labels).collect()
-    assert sorted(r["toxic"] for r in sample) == [0] * 5 + [1] * 5
-    assert len({r["doc_id"] for r in sample}) == 10
+    assert {r["doc_id"] for r in sample} <= set(range(60))
+    assert sorted(toxic for _, toxic in within_bounds(sample)) == [0] * 5 + [1] * 5
 
 
 def test_numbers_are_no_insults():
