@@ -37,7 +37,7 @@ JOINED = "\x01"
 #: Threads of each task; a task usually has one core, or few.
 THREADS = 2
 #: Words that a task remembers before it starts afresh.
-MOST_WORDS = 500_000
+MOST_WORDS = 150_000
 #: Words encoded at a time; the library keeps offsets and strings with each until then.
 WORD_BATCH = 5_000
 #: Piece types and model types of the message.
