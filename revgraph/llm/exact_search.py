@@ -25,18 +25,21 @@ SCALE = 64
 QUERY_BLOCK, CANDIDATE_BLOCK = 2048, 8192
 #: Bin widths of the histograms; the last must be 1.
 WIDTHS = (1024, 1)
-_NONE = np.iinfo(np.int64).min
-#: No score lies as far from 0.
-FARTHEST = 1 << 62
+#: The range of scores.
+LEAST, MOST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
 def whole_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``v``, the components as integers floor(64 x), of all usable rows."""
+    """``row``, ``vec_id`` and ``v``, the components as integers floor(64 x), of all usable rows.
+
+    ``row`` numbers the rows, as ids may repeat; it is fixed once the result is written.
+    """
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x)
                       & (F.abs(x.cast("double")) < F.lit(float("inf"))))
     return (vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & usable)
-            .select(F.col("vec_id").cast("bigint"), F.transform(
-                "embedding", lambda x: F.floor(x.cast("double") * SCALE)).alias("v")))
+            .select(F.monotonically_increasing_id().alias("row"), F.col("vec_id").cast("bigint"),
+                    F.transform(
+                        "embedding", lambda x: F.floor(x.cast("double") * SCALE)).alias("v")))
 
 
 def matrix(rows: pd.Series) -> np.ndarray:
@@ -50,8 +53,11 @@ def matrix(rows: pd.Series) -> np.ndarray:
     return full
 
 
-def block_scores(queries: pd.DataFrame, candidates: pd.DataFrame) -> np.ndarray:
-    """Scores of all candidates for all queries; a query does not meet its own id."""
+def block_scores(queries: pd.DataFrame, candidates: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Scores of all candidates for all queries, and which count: a query does not meet its own row.
+
+    Those that do not count have the least score.
+    """
     q, c = matrix(queries["v"]), matrix(candidates["v"])
     width = min(q.shape[1], c.shape[1])
     q, c = q[:, :width], c[:, :width]
@@ -59,30 +65,30 @@ def block_scores(queries: pd.DataFrame, candidates: pd.DataFrame) -> np.ndarray:
     # Floating-point products are fast, and exact while sums stay below the mantissa.
     kind = np.float32 if bound < 1 << 24 else np.float64 if bound < 1 << 53 else np.int64
     scores = (q.astype(kind) @ c.T.astype(kind)).astype(np.int64)
-    scores[queries["vec_id"].to_numpy()[:, None] == candidates["vec_id"].to_numpy()] = _NONE
-    return scores
+    other = queries["row"].to_numpy()[:, None] != candidates["row"].to_numpy()
+    scores[~other] = LEAST
+    return scores, other
 
 
 def local_floor(scores: np.ndarray, k: int) -> np.ndarray:
     """Each query's k-th best score in this block; nothing below it can matter."""
     if scores.shape[1] <= k:
-        return np.full(len(scores), _NONE + 1)
-    return np.maximum(np.partition(scores, -k, axis=1)[:, -k], _NONE + 1)
+        return np.full(len(scores), LEAST)
+    return np.partition(scores, -k, axis=1)[:, -k]
 
 
 def histogram(width: int, k: int):
     """Counts scores in bins of ``width``, for the part of each query's range that can matter."""
     def count(asked: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or block.empty:
-            return pd.DataFrame({"vec_id": [], "bin": [], "n": []}, dtype=np.int64)
-        scores = block_scores(asked, block)
+            return pd.DataFrame({"row": [], "bin": [], "n": []}, dtype=np.int64)
+        scores, other = block_scores(asked, block)
         low = np.maximum(local_floor(scores, k) // width * width, asked["low"].to_numpy(np.int64))
         high = asked["high"].to_numpy(np.int64)
-        row, column = np.nonzero((scores >= low[:, None]) & (scores < high[:, None])
-                                 & (scores != _NONE))
-        found = pd.DataFrame({"vec_id": asked["vec_id"].to_numpy()[row],
+        row, column = np.nonzero((scores >= low[:, None]) & (scores <= high[:, None]) & other)
+        found = pd.DataFrame({"row": asked["row"].to_numpy()[row],
                               "bin": scores[row, column] // width})
-        return found.groupby(["vec_id", "bin"], as_index=False).size().rename(
+        return found.groupby(["row", "bin"], as_index=False).size().rename(
             columns={"size": "n"})
     return count
 
@@ -93,57 +99,59 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFrame:
     ``is_query`` is a condition on ``vec_id``; every other usable row is a candidate.
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the
     smaller id, and a query with fewer candidates has fewer rows.  Vectors that are
-    null or hold null or non-finite components take no part.  Of a query's repeated ids
-    the smallest vector asks.
+    null or hold null or non-finite components take no part.  Where an id repeats, each of its
+    rows is a query and a candidate of its own.
     """
     rows = keep(whole_vectors(vectors), "whole-vectors")
-    queries = keep(rows.where(is_query).groupBy("vec_id").agg(F.min("v").alias("v")), "queries")
+    queries = rows.where(is_query)
     blocks_q = -(-max(1, queries.count()) // QUERY_BLOCK)
     blocks_c = -(-max(1, rows.count()) // CANDIDATE_BLOCK)
-    spread = F.xxhash64("vec_id", "v")
-    candidates = rows.select("*", F.pmod(spread, F.lit(blocks_c)).alias("c"),
-                             F.explode(F.sequence(F.lit(0), F.lit(blocks_q - 1))).alias("q"))
+    # Block numbers need one type on both sides: equal numbers of two types hash differently,
+    # and the blocks would meet only where all of them happen to be in one partition.
+    own_block = lambda blocks: F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int")
+    every_block = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    candidates = rows.select("*", own_block(blocks_c).alias("c"), every_block(blocks_q).alias("q"))
 
     def passes(state: DataFrame, work, schema: str) -> DataFrame:
-        asked = state.select("*", F.pmod(spread, F.lit(blocks_q)).alias("q"),
-                             F.explode(F.sequence(F.lit(0), F.lit(blocks_c - 1))).alias("c"))
+        asked = state.select("*", own_block(blocks_q).alias("q"), every_block(blocks_c).alias("c"))
         return (asked.groupBy("q", "c").cogroup(candidates.groupBy("q", "c"))
                 .applyInPandas(work, schema))
 
-    # The k-th best score of a query lies in [low, high), below ``above`` better ones.
-    state = queries.select("*", F.lit(-FARTHEST).alias("low"), F.lit(FARTHEST).alias("high"),
+    # The k-th best score of a query lies from low to high, below ``above`` better ones.
+    state = queries.select("*", F.lit(int(LEAST)).alias("low"), F.lit(int(MOST)).alias("high"),
                            F.lit(0).alias("above"))
     for width in WIDTHS:
-        better = Window.partitionBy("vec_id").orderBy(F.desc("bin"))
-        bins = (passes(state, histogram(width, k), "vec_id bigint, bin bigint, n bigint")
-                .groupBy("vec_id", "bin").agg(F.sum("n").alias("n"))
-                .join(state.select("vec_id", "above"), "vec_id")
+        better = Window.partitionBy("row").orderBy(F.desc("bin"))
+        bins = (passes(state, histogram(width, k), "row bigint, bin bigint, n bigint")
+                .groupBy("row", "bin").agg(F.sum("n").alias("n"))
+                .join(state.select("row", "above"), "row")
                 .withColumn("through", F.col("above") + F.sum("n").over(better)))
         # The best bin that reaches k, or the lowest of a query with too few candidates.
         bin_and_above = F.struct("bin", (F.col("through") - F.col("n")).alias("above"))
-        held = bins.groupBy("vec_id").agg(F.coalesce(
+        held = bins.groupBy("row").agg(F.coalesce(
             F.max(F.when(F.col("through") >= k, bin_and_above)), F.min(bin_and_above)).alias("at"))
         state = keep(queries.join(held.select(
-            "vec_id", (F.col("at.bin") * F.lit(width)).alias("low"),
-            ((F.col("at.bin") + 1) * F.lit(width)).alias("high"),
-            F.col("at.above").alias("above")), "vec_id"), "kth-scores")
+            "row", (F.col("at.bin") * F.lit(width)).alias("low"),
+            (F.col("at.bin") * F.lit(width) + F.lit(width - 1)).alias("high"),
+            F.col("at.above").alias("above")), "row"), "kth-scores")
 
     def select(asked: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or block.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
+            return pd.DataFrame({"row": [], "query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
         block = block.sort_values("vec_id", kind="stable")
-        scores = block_scores(asked, block)
+        scores, other = block_scores(asked, block)
         kth = asked["low"].to_numpy(np.int64)[:, None]
         room = k - asked["above"].to_numpy(np.int64)[:, None]
-        tied = scores == kth
+        tied = (scores == kth) & other
         kept = (scores > kth) | (tied & (np.cumsum(tied, axis=1) <= room))
         row, column = np.nonzero(kept)
-        return pd.DataFrame({"query_id": asked["vec_id"].to_numpy()[row],
+        return pd.DataFrame({"row": asked["row"].to_numpy()[row],
+                             "query_id": asked["vec_id"].to_numpy()[row],
                              "vec_id": block["vec_id"].to_numpy()[column],
                              "score": scores[row, column]})
 
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (passes(state, select, "query_id bigint, vec_id bigint, score bigint")
+    order = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
+    return (passes(state, select, "row bigint, query_id bigint, vec_id bigint, score bigint")
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 

@@ -24,6 +24,29 @@ def test_equals_brute_force_with_ties_and_odd_vectors(spark):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_blocks_meet_whatever_the_number_of_partitions(spark):
+    rows = [(k, [float(k), 1.0]) for k in range(30)]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.shuffle.partitions": "23"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = nearest(df, F.col("vec_id") == 20, k=2).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(map(tuple, found)) == [(20, 1, 29, 64 * 64 * 581), (20, 2, 28, 64 * 64 * 561)]
+
+
+def test_each_row_of_a_repeated_id_asks_and_is_found(spark):
+    df = spark.createDataFrame([(0, [1.0]), (0, [1.0]), (1, [0.5])],
+                               "vec_id bigint, embedding array<float>")
+    found = nearest(df, F.col("vec_id") == 0)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 0, 4096)] * 2 + [(0, 2, 1, 2048)] * 2
+
+
 def test_fewer_candidates_than_asked_and_no_rows(spark):
     schema = "vec_id bigint, embedding array<float>"
     few = nearest(spark.createDataFrame([(0, [1.0]), (1, [0.5]), (2, [-1.0])], schema),
