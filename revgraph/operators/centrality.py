@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revgraph.operators.hubs import PART_EDGES, DealtEdges
+from revgraph.operators.hubs import PART_EDGES, DealtEdges, moved
 from revgraph.session import write_step
 
 DAMPING = 0.85
@@ -71,13 +71,13 @@ def network_influence(edges: DataFrame, damping: float = DAMPING, tolerance: flo
     while moved is None or moved > tolerance:
         for side in SIDES:
             giver = _other(side)
-            shares = ranks[giver].join(strengths[giver], giver).select(
+            shares = ranks[giver].join(moved(strengths[giver]), giver).select(
                 giver, (F.col("influence") / F.col("strength")).alias("share"))
             new = (dealt[giver].meet(shares).groupBy(side)
                    .agg((F.sum(F.col("weight") * F.col("share")) * damping + base)
                         .alias("influence")))
             if side == "editor":
-                new = new.join(ranks[side].withColumnRenamed("influence", "last"), side)
+                new = new.join(moved(ranks[side].withColumnRenamed("influence", "last")), side)
             ranks[side] = write_step(new)
         moved = ranks["editor"].agg(F.max(F.abs(F.col("influence") / F.col("last") - 1))).first()[0] or 0
         ranks["editor"] = ranks["editor"].drop("last")
@@ -106,7 +106,7 @@ def network_core(edges: DataFrame, part_edges: int = PART_EDGES) -> DataFrame:
             at_least = Window.partitionBy(side).orderBy(F.desc("k"))
             reached = (seen.withColumn("above", F.sum("n").over(at_least))
                        .groupBy(side).agg(F.max(F.least("k", "above")).alias("reached")))
-            new = write_step(cores[side].join(reached, side).select(
+            new = write_step(cores[side].join(moved(reached), side).select(
                 side, F.least("core", "reached").alias("core"), (F.col("reached") < F.col("core"))
                 .alias("lower")))
             changed |= not new.where("lower").isEmpty()

@@ -44,3 +44,11 @@ def test_components_with_hubs_equal_plain_search(spark):
     found = {r["vertex"]: (r["component"], r["size"]) for r in connected_components(df, 5).collect()}
     sizes = [*label.values()]
     assert found == {None: (None, 1)} | {v: (c, sizes.count(c)) for v, c in label.items()}
+
+
+def test_values_of_a_step_are_not_gathered_to_be_copied_to_all_tasks(spark):
+    edges = spark.createDataFrame([("p", "u"), ("p", "v")], "page string, editor string")
+    values = spark.createDataFrame([("p", 1)], "page string, value int")
+    met = DealtEdges(edges, "page", "editor").meet(values)
+    assert sorted(map(tuple, met.select("editor", "value").collect())) == [("u", 1), ("v", 1)]
+    assert "SortMergeJoin" in met._jdf.queryExecution().executedPlan().toString()
