@@ -67,8 +67,8 @@ def network_influence(edges: DataFrame, damping: float = DAMPING, tolerance: flo
 
     ranks = {"editor": strengths["editor"].select(
         "editor", (F.col("strength") * total / weight).alias("influence"))}
-    moved = None
-    while moved is None or moved > tolerance:
+    change = None
+    while change is None or change > tolerance:
         for side in SIDES:
             giver = _other(side)
             shares = ranks[giver].join(moved(strengths[giver]), giver).select(
@@ -79,7 +79,7 @@ def network_influence(edges: DataFrame, damping: float = DAMPING, tolerance: flo
             if side == "editor":
                 new = new.join(moved(ranks[side].withColumnRenamed("influence", "last")), side)
             ranks[side] = write_step(new)
-        moved = ranks["editor"].agg(F.max(F.abs(F.col("influence") / F.col("last") - 1))).first()[0] or 0
+        change = ranks["editor"].agg(F.max(F.abs(F.col("influence") / F.col("last") - 1))).first()[0] or 0
         ranks["editor"] = ranks["editor"].drop("last")
     return _with_lone_pages(edges, ranks, "influence", F.lit(base))
 
