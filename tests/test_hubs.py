@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from revgraph.operators.hubs import DealtEdges, meet
-from revgraph.operators.network import connected_components
+from revgraph.operators.network import coedit_edges, connected_components
 
 SCHEMA = "page string, editor string"
 
@@ -52,3 +52,12 @@ def test_values_of_a_step_are_not_gathered_to_be_copied_to_all_tasks(spark):
     met = DealtEdges(edges, "page", "editor").meet(values)
     assert sorted(map(tuple, met.select("editor", "value").collect())) == [("u", 1), ("v", 1)]
     assert "SortMergeJoin" in met._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pairs_are_counted_where_they_meet(spark):
+    edges = spark.createDataFrame([("p", "u", 1, "registered"), ("p", "v", 2, "registered")],
+                                  "page string, editor string, weight int, editor_kind string")
+    pairs = coedit_edges(edges)
+    assert [tuple(r) for r in pairs.collect()] == [("u", "v", 1, 1)]
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")
