@@ -17,7 +17,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revgraph.operators.hubs import PART_EDGES, DealtEdges
+from revgraph.operators.hubs import PART_EDGES, DealtEdges, moved
 from revgraph.session import write_step
 
 _WHOLE = "decimal(38, 0)"
@@ -42,7 +42,7 @@ class Network:
 
     def sizes(self, side: str, groups: DataFrame) -> DataFrame:
         """``(group, size)``: the strength of each group's members on one side."""
-        return (self.strength[side].join(groups, side).groupBy("group")
+        return (self.strength[side].join(moved(groups), side).groupBy("group")
                 .agg(F.sum("strength").cast(_WHOLE).alias("size")))
 
     def choose(self, side: str, other: str, groups: DataFrame) -> tuple[DataFrame, Decimal]:
@@ -53,7 +53,8 @@ class Network:
         score = F.col("weight") * F.lit(self.total) - F.col("strength") * F.col("size")
         toward = (self.dealt[other].meet(groups).groupBy(side, "group")
                   .agg(F.sum("weight").cast(_WHOLE).alias("weight"))
-                  .join(self.sizes(other, groups), "group").join(self.strength[side], side)
+                  .join(moved(self.sizes(other, groups)), "group")
+                  .join(moved(self.strength[side]), side)
                   .select(side, "group", score.cast(_WHOLE).alias("score")))
         chosen = write_step(toward.groupBy(side).agg(_best("group", F.col("score")).alias("group"),
                                                       F.max("score").alias("score")))
@@ -70,18 +71,20 @@ class Network:
         """
         between = (self.dealt["page"].meet(groups["page"].withColumnRenamed("group", "a"))
                    .groupBy("editor", "a").agg(F.sum("weight").alias("weight"))
-                   .join(groups["editor"].withColumnRenamed("group", "b"), "editor").where("a != b"))
+                   .join(moved(groups["editor"].withColumnRenamed("group", "b")), "editor")
+                   .where("a != b"))
         links = (between.select("a", "b", "weight")
                  .unionByName(between.select(F.col("b").alias("a"), F.col("a").alias("b"), "weight"))
                  .groupBy("a", "b").agg(F.sum("weight").cast(_WHOLE).alias("weight")))
         sizes = write_step(self.sizes("page", groups["page"]).withColumnRenamed("size", "pages").join(
-            self.sizes("editor", groups["editor"]).withColumnRenamed("size", "editors"), "group", "full")
+            moved(self.sizes("editor", groups["editor"]).withColumnRenamed("size", "editors")),
+            "group", "full")
             .fillna(0))
         of = lambda end: sizes.toDF(end, f"pages_{end}", f"editors_{end}")
         gain = (F.col("weight") * F.lit(self.total) - F.col("pages_a") * F.col("editors_b")
                 - F.col("pages_b") * F.col("editors_a"))
         rank = lambda end: F.struct(F.col(f"pages_{end}") + F.col(f"editors_{end}"), F.col(end))
-        gains = (links.join(of("a"), "a").join(of("b"), "b").withColumn("gain", gain.cast(_WHOLE))
+        gains = (links.join(moved(of("a")), "a").join(moved(of("b")), "b").withColumn("gain", gain.cast(_WHOLE))
                  .withColumn("moves", rank("a") < rank("b")).where("gain > 0"))
         partner = F.struct("b", "gain", "moves", "pages_a", "editors_a").alias("partner")
         wishes = write_step(gains.groupBy("a").agg(F.min_by(partner, F.struct(-F.col("gain"), "b"))
@@ -92,13 +95,13 @@ class Network:
         before = lambda name: F.coalesce(F.sum(name).over(earlier), F.lit(0)).cast(_WHOLE)
         charged = (F.col("gain") - F.col("pages_a") * before("editors_a")
                    - F.col("editors_a") * before("pages_a"))
-        moves = write_step(wishes.where("moves").join(centres, "b")
+        moves = write_step(wishes.where("moves").join(moved(centres), "b")
                            .withColumn("gained", charged.cast(_WHOLE)).where("gained > 0")
                            .select(F.col("a").alias("group"), F.col("b").alias("into"), "gained"))
         gained = moves.agg(F.sum("gained")).first()[0] or Decimal(0)
         if not gained:
             return groups, gained
-        return {side: write_step(found.join(moves, "group", "left").select(
+        return {side: write_step(found.join(moved(moves), "group", "left").select(
             side, F.coalesce("into", "group").alias("group"))) for side, found in groups.items()}, gained
 
 
