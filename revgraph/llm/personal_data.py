@@ -51,8 +51,6 @@ PHONE_NAMED = r"(?:^|[^\p{L}])(?:tel|tele(?:ph|f)one?|phone|mobile?|handy|call|f
 CARD_NAMED = r"(?:card|karte|carte|tarjeta)(?: number| no)?[.:]* *$"
 DATE = r"^(?:(?:19|20)[0-9]{2}[./-][0-9]{1,2}[./-]|[0-9]{1,2}[./-][0-9]{1,2}[./-](?:19|20)[0-9]{2})"
 
-#: Bounds of training: documents looked at, and proposals used.
-TRAIN_DOCS, TRAIN_SPANS = 4000, 20_000
 TREES, DEPTH = 12, 3
 #: No proposal below this probability counts, whatever the held-out ones say.
 LEAST_PROBABILITY = 0.9
@@ -255,7 +253,7 @@ def read_tree(node):
             read_tree(node.leftChild()), read_tree(node.rightChild()))
 
 
-def least_probability(scored: list[tuple[float, int, int]]) -> float:
+def least_probability(scored: list[tuple[float, float, float]]) -> float:
     """The lowest threshold that keeps ``PRECISION``, from (probability, cases, right ones).
 
     Without any right case no wrong one may pass.
@@ -271,33 +269,33 @@ def least_probability(scored: list[tuple[float, int, int]]) -> float:
 
 
 def fit_span_model(docs: DataFrame) -> SpanModel:
-    """Train the trees on at most ``TRAIN_DOCS`` documents and ``TRAIN_SPANS`` proposals.
+    """Train the trees on the proposals of all documents.
 
-    The documents are those with the smallest hashes of their ids.  What is written like
-    personal data is a positive case, but the trees do not see the rule for that: they have to
-    find it again in the format and the context, and the held-out cases tell how well they do.
+    Proposals with the same features are one case with their number as its weight.
+    What is written like personal data is a positive case, but the trees do not see the rule
+    for that: they have to find it again in the format and the context, and the held-out
+    documents tell how well they do.
     Without positive cases the model accepts nothing, and without negative ones everything.
     """
-    order = F.xxhash64("doc_id")
-    chosen = F.broadcast(docs.select("doc_id").where("doc_id IS NOT NULL").distinct()
-                         .orderBy(order, "doc_id").limit(TRAIN_DOCS))
-    spans = (docs.select("doc_id", "text").where("text IS NOT NULL").join(chosen, "doc_id")
+    spans = (docs.select("doc_id", "text").where("text IS NOT NULL")
              .withColumn("certain", certain_spans(F.col("text")))
-             .select("doc_id", F.inline(proposals(F.col("text"), F.col("certain"))))
-             .orderBy(order, "doc_id", "start").limit(TRAIN_SPANS))
-    rows = keep(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
-        spans.withColumn("label", (F.col("sure") | F.col("typical")).cast("double"))
-        .withColumn("held_out", F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(4)) == 0))
-        .select("kind", "sure", "label", "held_out", "features"), "span-features")
+             .select("doc_id", F.inline(proposals(F.col("text"), F.col("certain")))))
+    cases = (spans.withColumn("label", (F.col("sure") | F.col("typical")).cast("double"))
+             .withColumn("held_out", F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(4)) == 0)
+             .groupBy("kind", "sure", "label", "held_out", *FEATURES)
+             .agg(F.count("*").cast("double").alias("n")))
+    rows = keep(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(cases)
+                .select("kind", "sure", "label", "held_out", "n", "features"), "span-features")
     labels = {r[0] for r in rows.where("NOT held_out").select("label").distinct().collect()}
     if labels == {1.0}:
         return SpanModel([5.0], [1.0], dict.fromkeys(KINDS, LEAST_PROBABILITY))
     if len(labels) < 2:
         return SpanModel([], [], {})
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=5).fit(rows.where("NOT held_out"))
+    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=5, weightCol="n").fit(
+        rows.where("NOT held_out"))
     scored = (model.transform(rows.where("held_out AND NOT sure"))
               .groupBy("kind", vector_to_array("probability")[1].alias("p"))
-              .agg(F.count("*"), F.sum("label")).collect())
+              .agg(F.sum("n"), F.sum(F.col("n") * F.col("label"))).collect())
     return SpanModel([read_tree(t._call_java("rootNode")) for t in model.trees],
                      list(model.treeWeights),
                      {k: least_probability([r[1:] for r in scored if r[0] == k]) for k in KINDS})

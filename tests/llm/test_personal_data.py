@@ -1,6 +1,8 @@
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from revgraph.llm.personal_data import (
     KINDS, SpanModel, find_personal_data, fit_span_model, redact_personal_data)
@@ -100,3 +102,14 @@ def test_texts_with_very_many_finds(spark, trained):
     assert [tuple(s) for s in found[1]["certain"]] == expected(text)
     assert found[2]["certain"] == found[1]["certain"]
     assert ("phone", len(text) + 5, len(text) + 21) in map(tuple, found[2]["spans"])
+
+
+def test_every_document_counts_in_training(spark):
+    # Invented addresses, only in the documents whose ids have the largest hashes of 6,000.
+    ids = spark.range(6000).select(F.col("id").alias("doc_id"), F.row_number().over(
+        Window.orderBy(F.xxhash64("id"))).alias("place"))
+    docs = ids.select("doc_id", F.when(F.col("place") > 5000, F.concat(
+        F.lit("write to name"), "doc_id", F.lit(" [at] host.org"))).otherwise("nothing").alias("text"))
+    model = fit_span_model(docs)
+    found = find_personal_data(docs.where("text != 'nothing'").limit(5), model)
+    assert [len(r["spans"]) for r in found.collect()] == [1] * 5
