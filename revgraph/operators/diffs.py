@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from revgraph.functions.timestamps import utc_date
 
@@ -52,7 +53,13 @@ def revision_line_diffs(landing: DataFrame) -> DataFrame:
     lines of both are counted, with a plus sign for the revision and a minus sign for its
     parent, and only changes leave that task; moves and order are ignored.  ``landing`` has one
     row per ``rev_id``.  Null content has no lines; an empty content is one empty line.
+
+    ``content`` may also hold an array of line digests.  Then ``line`` is a digest, and no text
+    moves.
     """
+    digested = isinstance(landing.schema["content"].dataType, ArrayType)
+    # A row without an id is left out on both sides, so that both read the same moved texts.
+    landing = landing.where("rev_id IS NOT NULL")
     # First revisions have no parent to meet; their own ids keep them spread over tasks.
     base = F.when(F.col("parent_id") > 0, F.col("parent_id")).otherwise(-F.col("rev_id"))
     children = landing.where("parent_id >= 0").select(
@@ -63,14 +70,26 @@ def revision_line_diffs(landing: DataFrame) -> DataFrame:
     met = (children.join(parents.hint("merge"), "_base", "left")
            .where(first | (F.col("page_id") == F.col("_page"))))
 
-    def signed(text: Column, sign: int) -> Column:
-        lines = F.transform(F.split(text, "\n", -1), lambda line: F.struct(
-            line.alias("line"), F.lit(sign).alias("n")))
-        return F.coalesce(lines, F.array().cast("array<struct<line: string, n: int>>"))
+    def sorted_lines(content: Column) -> Column:
+        lines = content if digested else F.split(content, "\n", -1)
+        return F.sort_array(F.coalesce(lines, F.array()))
+
+    def repeats(lines: Column) -> Column:
+        following = F.slice(lines, 2, F.size(lines))
+        return F.array_compact(F.zip_with(lines, following, lambda a, b: F.when(a == b, a)))
+
+    def signed(lines: Column, sign: int) -> Column:
+        return F.transform(lines, lambda line: F.struct(line.alias("line"), F.lit(sign).alias("n")))
 
-    lines = F.concat(signed(F.col("content"), 1), signed(F.when(~first, F.col("_before")), -1))
+    # Lines that stay are most of a text.  Where both texts have a line, one occurrence in each
+    # cancels out; so only lines of one text, and repeats, are left to be counted.
+    new, old = F.col("_new"), F.col("_old")
+    lines = F.concat(signed(F.array_except(new, old), 1), signed(repeats(new), 1),
+                     signed(F.array_except(old, new), -1), signed(repeats(old), -1))
     # Equal texts have no changes.
     return (met.where(first | ~F.equal_null("content", "_before"))
+            .select("_base", "page_id", "rev_id", sorted_lines(F.col("content")).alias("_new"),
+                    sorted_lines(F.when(~first, F.col("_before"))).alias("_old"))
             .select("_base", "page_id", "rev_id", F.inline(lines))
             .groupBy("_base", "page_id", "rev_id", "line")
             .agg(F.sum("n").cast("bigint").alias("delta"))

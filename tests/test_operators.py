@@ -238,6 +238,29 @@ def test_line_diffs_move_texts_not_lines(spark):
     assert plan.index("Generate") < plan.index("Exchange")
 
 
+def test_line_diffs_move_each_text_once_for_all_its_children(spark):
+    landing = land.revision_landing(raw(spark, [
+        dict(rev_id=1, parent_id=0, content="a\na\na\nb\n\n"), dict(rev_id=2, parent_id=1, content="a\nb\nb\n\n\n"),
+        dict(rev_id=3, parent_id=1, content="\na\nb\na\na\n")]), ["page_id", "rev_id", "parent_id", "content"])
+    found = diffs.revision_line_diffs(landing)
+    assert {(r.rev_id, r.line, r.delta) for r in found.collect()} == {
+        (1, "a", 3), (1, "b", 1), (1, "", 2), (2, "a", -2), (2, "b", 1), (2, "", 1)}
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_change_sizes_move_no_texts(spark, tmp_path):
+    from revgraph.plans import changes
+
+    raw(spark, [dict(rev_id=1, parent_id=0, content="a\na\nb", size=5), dict(rev_id=2, parent_id=1, content="b", size=1),
+                dict(rev_id=2, parent_id=1, content="b\nc\nc", size=1), dict(rev_id=3, parent_id=2, content=None),
+                dict(rev_id=4, parent_id=2, content="", size=0), dict(rev_id=5, parent_id=99, content="x")]
+        ).write.parquet(f"{tmp_path}/raw_revisions.parquet")
+    found = changes.revision_change_sizes(spark, str(tmp_path))
+    sizes = {r.rev_id: (r.lines_added, r.lines_removed) for r in found.collect()}
+    assert sizes == {1: (3, 0), 2: (2, 2), 3: (0, 3), 4: (1, 3)}
+    assert "split(" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_landing_digests_take_the_same_copies_and_move_no_texts(spark):
     df = raw(spark, [dict(rev_id=1, content="a"), dict(rev_id=1, content="b"), dict(rev_id=1, content=None),
                      dict(rev_id=2, content="c"), dict(rev_id=2, content="c"), dict(rev_id=3, content=None)])
