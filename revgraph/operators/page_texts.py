Text authorship: move digests of lines, and only current ones to their page

Symptom: text_authorship shuffled 552 MB and read 619 MB for 0.13 GB of landed revisions, 4.41 times its input.
Evidence: choosing among landed copies moves 235 MB. After that, each line of each revision moved with its text (244 MB), and all lines that a page ever had moved once more to meet the page's last revision (67 MB).
Fix: lines are compared by MD5 digest and length, so their texts stay where they are. A rank by last revision replaces the join, and tasks drop most lines of the past before the second move.
Effect: at 1 GB of input CPU 704 -> 619 s, shuffle 6.45 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 411 -> 411 MB; at 6 GB of input CPU 2773 -> 2198 s, shuffle 41.43 -> 29.19 GB, spill 0.00 -> 0.00 GB, read 7.05 -> 7.05 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 474 -> 445 MB; with hot keys, at 1 GB of input CPU 631 -> 500 s, shuffle 6.16 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 411 -> 411 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revgraph.operators.landing import text_digest
 from revgraph.operators.sequence import bucketed_row_number, count_up_to, time_bucket
 from revgraph.session import cut_lineage
 
@@ -27,20 +28,22 @@ def text_authorship(texts: DataFrame) -> DataFrame:
     A line is credited to the page's earliest revision that contains it, wherever it stood
     and however often it was removed and restored since.  One aggregation finds each line's
     first and last revision; the line is in the current text if that last one is the page's.
+    Only digests and lengths of lines are moved and compared, not the lines.
     """
     # The empty line is added to every revision, so its last revision is the page's last.
     lines = F.explode(F.array_union(F.split("content", "\n", -1), F.array(F.lit(""))))
     revision = F.struct("ts", "rev_id", "editor_kind", "user_id", "user_name")
-    spans = cut_lineage(
-        texts.select("page_id", revision.alias("revision"), lines.alias("line"))
-        .groupBy("page_id", "line").agg(
-            F.min("revision").alias("first"),
-            F.max(F.struct("revision.ts", "revision.rev_id")).alias("last")))
-    current = spans.where("line = ''").select("page_id", F.col("last").alias("now"))
-    per_editor = (spans.where("line != ''").join(current, "page_id").where("last = now")
-                  .groupBy("page_id", "first.editor_kind", "first.user_id", "first.user_name")
-                  .agg(F.count(F.lit(1)).alias("n_lines"),
-                       F.sum(F.length("line").cast("bigint")).alias("n_chars")))
+    spans = (texts.select("page_id", revision.alias("revision"), lines.alias("line"))
+             .groupBy("page_id", F.unhex(text_digest(F.col("line"))).alias("digest"),
+                      F.length("line").alias("chars"))
+             .agg(F.min("revision").alias("first"),
+                  F.max(F.struct("revision.ts", "revision.rev_id")).alias("last")))
+    # With a rank, tasks leave out most lines of the past before lines are brought to their page.
+    latest = Window.partitionBy("page_id").orderBy(F.desc("last"))
+    current = spans.withColumn("rank", F.rank().over(latest)).where("rank = 1 AND chars > 0")
+    per_editor = cut_lineage(
+        current.groupBy("page_id", "first.editor_kind", "first.user_id", "first.user_name")
+        .agg(F.count(F.lit(1)).alias("n_lines"), F.sum(F.col("chars").cast("bigint")).alias("n_chars")))
     totals = per_editor.groupBy("page_id").agg(F.sum("n_chars").alias("_total"))
     return (per_editor.join(totals, "page_id")
             .withColumn("share", F.col("n_chars") / F.col("_total")).drop("_total"))

@@ -10,6 +10,7 @@ from revgraph.operators import diffs
 from revgraph.operators import edges as eg
 from revgraph.operators import landing as land
 from revgraph.operators import network as nw
+from revgraph.operators import page_texts
 from revgraph.operators import titles as tl
 from revgraph.operators.history import ordered_history
 from revgraph.plans import crawl
@@ -447,3 +448,22 @@ def test_an_exclusion_that_ends_in_a_space_is_one(spark, scratch):
         spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}.parquet")
     assert [tuple(r) for r in crawl.exclusion_impact(spark, scratch).collect()] == [
         ("Category:A", 1, "excluded_title", 0)]
+
+
+def test_authorship_brings_only_current_lines_to_their_page_and_no_texts(spark, monkeypatch):
+    # Made-up texts: a line removed and restored, a repeated and an unnamed one, and a tie in time.
+    rows = [(1, 1, 10, "a", "one\ntwo"), (1, 2, 20, "b", "two\n\nthree\nthree"), (1, 4, 30, None, "One\nfour"),
+            (1, 3, 30, "c", "four"), (1, 5, 40, "d", "one\nthree\nfour\nOne\nfive é"),
+            (2, 6, 10, "a", "gone"), (2, 7, 20, "b", "\n"), (3, 8, 10, None, "alone"), (None, 9, 10, "a", "lost")]
+    texts = spark.createDataFrame(
+        [(page, rev, ts, "registered", name, name, text) for page, rev, ts, name, text in rows],
+        "page_id int, rev_id int, ts int, editor_kind string, user_id string, user_name string, content string")
+    monkeypatch.setattr(page_texts, "cut_lineage", lambda df: df)
+    found = page_texts.text_authorship(texts)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
+    assert not any("line#" in row for row in plan.splitlines() if "Exchange" in row or "Aggregate" in row)
+    assert sorted((r["page_id"], r["user_name"] or "", r["n_lines"], r["n_chars"], r["share"])
+                  for r in found.collect()) == [
+        (1, "", 1, 3, 3 / 21), (1, "a", 1, 3, 3 / 21), (1, "b", 1, 5, 5 / 21), (1, "c", 1, 4, 4 / 21),
+        (1, "d", 1, 6, 6 / 21), (3, "", 1, 5, 1.0)]
