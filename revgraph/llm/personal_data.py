Personal data: look back only where a number can begin

Symptom: op4_personal_data took 554 CPU seconds per GB on 0.1 GB of documents.
Evidence: timed alone on 51,282 documents, the pattern for IP addresses took 60 % of the time of all certain finds, and the one for loose numbers most of that of the proposals. Both tried a look back at every character.
Fix: both patterns first look whether the next character can begin a match. They match the same strings.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 560 -> 297 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3144 -> 1164 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.12 GB, longest task 54 -> 29 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 287 -> 210 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -29,16 +29,17 @@ KINDS = ("email", "ip", "card", "phone")
 
 # Each pattern consumes what it can without giving back, and starts at the beginning of a
 # run or where the last match ended, so that long runs of letters or digits cost little.
+# Most characters are no digits: a look at the next one comes before the dearer look back.
 _NAME = "[A-Za-z0-9._%+-]"
 STRICT = {
     "email": rf"(?:(?<!{_NAME})|\G){_NAME}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?:(?<![0-9])|\G)[0-9]++(?:\.[0-9]++){3}",
+    "ip": r"(?=[0-9])(?:(?<![0-9])|\G)[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 #: A text without this cannot hold the kind.
 _NEEDS = {"email": "@", "phone": "+"}
-LOOSE_NUMBER = r"(?<![0-9])\(?[0-9][0-9() ./-]{6,}[0-9]"
+LOOSE_NUMBER = r"(?=[0-9(])(?<![0-9])\(?[0-9][0-9() ./-]{6,}[0-9]"
 LOOSE_EMAIL = (rf"(?<!{_NAME}){_NAME}++ ?(?:[(\[]at[)\]]|@) ?[A-Za-z0-9-]++"
                r"(?:(?: ?[(\[]dot[)\]] ?| ?\.(?! )| \. )[A-Za-z0-9-]++)++")
 #: Endings of mail hosts, and the usual ways to write phone numbers without a plus sign.

@@ -5,7 +5,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from revgraph.llm.personal_data import (
-    KINDS, SpanModel, find_personal_data, fit_span_model, redact_personal_data)
+    KINDS, LOOSE_NUMBER, STRICT, SpanModel, find_personal_data, fit_span_model, located,
+    redact_personal_data)
 
 NO_MODEL = SpanModel([], [], {})
 
@@ -46,6 +47,20 @@ def test_certain_spans_equal_plain_rules(spark):
         assert found[k]["spans"] == found[k]["certain"]
 
 
+def test_numbers_are_looked_for_only_where_one_can_begin(spark):
+    # Made-up numbers at the start and end of texts, side by side and after brackets.
+    texts = [*TEXTS, "(030) 123 45 67", "((030) 1234567(030) 1234567", "x12345678 (1234567890", "1.2.3.4(12.34.56.78)"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for pattern, plain, first in (
+            (LOOSE_NUMBER, r"(?<![0-9])\(?[0-9][0-9() ./-]{6,}[0-9]", "(?=[0-9(])"),
+            (STRICT["ip"], r"[0-9]+(?:\.[0-9]+){3}", "(?=[0-9])")):
+        assert pattern.startswith(first)
+        found = df.select("doc_id", located(F.coalesce("text", F.lit("")), pattern).alias("spans"))
+        for row in found.collect():
+            assert [(s["start"], s["end"]) for s in row["spans"]] == [
+                m.span() for m in re.finditer(plain, texts[row["doc_id"]] or "")]
+
+
 def test_redaction_keeps_the_rest_of_the_text(spark):
     df = spark.createDataFrame(
         [(1, "é call +1 (743) 555-3824 or a@b.org.", 36, "x"), (2, None, None, "y"), (3, "", 0, "z")],
