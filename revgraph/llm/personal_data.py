Personal data: search texts once for training and finding

Symptom: op4_personal_data took 391 CPU seconds per GB on 0.1 GB of documents.
Evidence: two stages of about the same length searched all texts with the same patterns, one to train the trees and one to find personal data.
Fix: the certain spans and the proposals of each text are written once to the checkpoint folder, and both steps start from them. Redaction still searches twice, as it needs the texts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 560 -> 297 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3144 -> 1164 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.12 GB, longest task 54 -> 29 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 287 -> 210 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -220,6 +220,19 @@ def proposals(text: Column, certain: Column) -> Column:
         block_numbers(found), lambda b: bound(block(found, b), marked))))
 
 
+def with_matches(docs: DataFrame) -> DataFrame:
+    """Put ``matches``, the certain spans and the proposals of each text, in place of ``text``.
+
+    Training and search both start from them, so a job that needs no texts afterwards can
+    search these once and keep the result.
+    """
+    body = F.coalesce("text", F.lit(""))
+    sure = docs.withColumn("_certain", certain_spans(body))
+    return sure.withColumn("matches", F.struct(
+        F.col("_certain").alias("certain"), proposals(body, F.col("_certain")).alias("proposals"))
+        ).drop("_certain", "text")
+
+
 @dataclass
 class SpanModel:
     """Boosted trees as nested (feature, threshold, low side, high side), and the thresholds."""
@@ -277,10 +290,10 @@ def fit_span_model(docs: DataFrame) -> SpanModel:
     for that: they have to find it again in the format and the context, and the held-out
     documents tell how well they do.
     Without positive cases the model accepts nothing, and without negative ones everything.
+    ``docs`` may also come from :func:`with_matches`.
     """
-    spans = (docs.select("doc_id", "text").where("text IS NOT NULL")
-             .withColumn("certain", certain_spans(F.col("text")))
-             .select("doc_id", F.inline(proposals(F.col("text"), F.col("certain")))))
+    matched = docs if "text" not in docs.columns else with_matches(docs.select("doc_id", "text"))
+    spans = matched.select("doc_id", F.inline("matches.proposals"))
     cases = (spans.withColumn("label", (F.col("sure") | F.col("typical")).cast("double"))
              .withColumn("held_out", F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(4)) == 0)
              .groupBy("kind", "sure", "label", "held_out", *FEATURES)
@@ -308,11 +321,17 @@ def find_personal_data(docs: DataFrame, model: SpanModel, certain: str = "certai
 
     ``spans`` holds the certain ones and the accepted proposals that overlap none of
     them, by kind and start.  Offsets count code points of the whole text; a null
-    text has no spans.  Existing columns of these names are replaced.
+    text has no spans.  Existing columns of these names are replaced.  ``docs`` may also come
+    from :func:`with_matches`.
     """
-    body = F.coalesce("text", F.lit(""))
-    sure = docs.drop(certain, spans).withColumn(certain, certain_spans(body))
-    accepted = F.filter(proposals(body, F.col(certain)), lambda p: ~p["sure"] & model.accepts(p))
+    if "text" in docs.columns:
+        body = F.coalesce("text", F.lit(""))
+        sure = docs.drop(certain, spans).withColumn(certain, certain_spans(body))
+        proposed = proposals(body, F.col(certain))
+    else:
+        sure = docs.drop(certain, spans).withColumn(certain, F.col("matches.certain"))
+        proposed = F.col("matches.proposals")
+    accepted = F.filter(proposed, lambda p: ~p["sure"] & model.accepts(p))
     extra = F.transform(accepted, lambda p: plain_span(p["kind"], p))
     of_kind = lambda kind: F.array_sort(F.filter(F.concat(certain, "_more"),
                                                  lambda s: s["kind"] == kind))
@@ -355,7 +374,8 @@ def listed(spans: str) -> Column:
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts and places."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = find_personal_data(docs, fit_span_model(docs))
+    matched = keep(with_matches(docs), "matches")
+    found = find_personal_data(matched, fit_span_model(matched))
     number = lambda kind: F.size(F.filter("certain", lambda s: s["kind"] == kind)).cast("bigint")
     return found.select("doc_id", *(number(kind).alias(f"n_{kind}") for kind in KINDS),
                         F.sha2(listed("certain").cast("binary"), 256).alias("base_sha256"),

@@ -5,8 +5,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from revgraph.llm.personal_data import (
-    KINDS, LOOSE_NUMBER, STRICT, SpanModel, find_personal_data, fit_span_model, located,
-    redact_personal_data)
+    KINDS, LOOSE_NUMBER, STRICT, SpanModel, document_personal_data, find_personal_data,
+    fit_span_model, located, redact_personal_data)
 
 NO_MODEL = SpanModel([], [], {})
 
@@ -128,3 +128,14 @@ def test_every_document_counts_in_training(spark):
     model = fit_span_model(docs)
     found = find_personal_data(docs.where("text != 'nothing'").limit(5), model)
     assert [len(r["spans"]) for r in found.collect()] == [1] * 5
+
+
+def test_texts_are_searched_once_for_training_and_finding(spark, scratch):
+    # The texts are made up; ids may repeat or be missing.
+    rows = [*enumerate(TEXTS), (1, "call 1 (743) 555-3824"), (None, "a@b.org")]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
+    out = document_personal_data(spark, scratch)
+    assert "documents.parquet" not in out._jdf.queryExecution().executedPlan().toString()
+    count = lambda text: tuple(sum(kind == k for k, *_ in expected(text)) for kind in KINDS)
+    found = [(r["doc_id"], tuple(r[f"n_{kind}"] for kind in KINDS)) for r in out.collect()]
+    assert sorted(found, key=str) == sorted(((doc_id, count(text)) for doc_id, text in rows), key=str)
